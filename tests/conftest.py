@@ -62,33 +62,46 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        out[c] = out[c].map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v)
-    return out
+def _norm_value(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if v is pd.NaT or v is pd.NA:
+        return None
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        text = v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
+        return text[:10] if text.endswith(" 00:00:00") else text
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.item()
+    return v
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    cols = [[_norm_value(v) for v in df[c].astype(object).tolist()] for c in df.columns]
+    return list(zip(*cols)) if cols else []
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, float_tol: float = 1e-9) -> None:
-    """Compare a Spark result with an expected pandas frame, ignoring row order."""
+    """Compare a Spark result with an expected pandas frame, ignoring row order.
+
+    Dates and midnight timestamps compare equal; floats compare with a
+    relative and absolute tolerance.
+    """
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    got, expected = _norm(got), _norm(expected)
-    key = lambda r: tuple((v is None, str(v) if not isinstance(v, float) else round(v, 6)) for v in r)
-    g = sorted(got.itertuples(index=False, name=None), key=key)
-    e = sorted(expected.itertuples(index=False, name=None), key=key)
+
+    def key(r):
+        return tuple((v is None, round(float(v), 6) if isinstance(v, float) else str(v)) for v in r)
+
+    g = sorted(_rows(got), key=key)
+    e = sorted(_rows(expected), key=key)
     for a, b in zip(g, e):
         for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (a, b)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=float_tol, abs_tol=float_tol), (a, b)
+            if x is None or y is None:
+                assert x is None and y is None, (a, b)
+            elif isinstance(x, float) or isinstance(y, float):
+                assert math.isclose(float(x), float(y), rel_tol=float_tol, abs_tol=float_tol), (a, b)
+            elif isinstance(x, (int,)) or isinstance(y, (int,)):
+                assert float(x) == float(y), (a, b)
             else:
-                xs = x.isoformat() if hasattr(x, "isoformat") else x
-                ys = y.isoformat() if hasattr(y, "isoformat") else y
-                if hasattr(xs, "__int__") and hasattr(ys, "__int__") and not isinstance(xs, str):
-                    assert int(xs) == int(ys) and float(xs) == float(ys), (a, b)
-                else:
-                    assert str(xs) == str(ys), (a, b)
+                assert str(x) == str(y), (a, b)
