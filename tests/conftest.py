@@ -91,7 +91,12 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, float_tol: float = 1e-9)
     assert len(got) == len(expected), (len(got), len(expected))
 
     def key(r):
-        return tuple((v is None, round(float(v), 6) if isinstance(v, float) else str(v)) for v in r)
+        return tuple(
+            (True, 0, 0.0, "") if v is None
+            else (False, 0, round(float(v), 6), "") if isinstance(v, (int, float)) and not isinstance(v, bool)
+            else (False, 1, 0.0, str(v))
+            for v in r
+        )
 
     g = sorted(_rows(got), key=key)
     e = sorted(_rows(expected), key=key)
