@@ -64,9 +64,16 @@ def key_count_lines(df: DataFrame, key: str | Column, count: str | Column) -> Da
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
+    partitions present in ``df`` (dynamic partition overwrite).
+
+    A rebalance on the partition column first gathers each partition value's
+    rows into few tasks, so a day gets a few files instead of one per input
+    task; adaptive execution still splits a value that is too large for one
+    task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
