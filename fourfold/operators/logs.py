@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
+from fourfold.functions.timecols import wall_micros
 from fourfold.operators.keyed import top_k, top_k_per_group
 
 # Short descriptions of the common HTTP statuses; any other status is
@@ -270,13 +271,13 @@ def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
     """
     gap_us = gap_minutes * 60 * 1_000_000
     timed = with_written_time(parsed).where(F.col("t").isNotNull())
-    t_us = F.unix_micros(F.col("t").cast("timestamp"))  # session zone is irrelevant: only differences are used
+    t_us = wall_micros("t")
     buckets = timed.groupBy("ip", F.floor(t_us / gap_us).alias("bucket")).agg(
         F.min("t").alias("first"), F.max("t").alias("last"), _count().alias("n")
     )
     w = Window.partitionBy("ip").orderBy("bucket")
     prev_last = F.lag("last").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev_last, F.col("first"))
+    gap = wall_micros("first") - wall_micros(prev_last)
     flagged = buckets.withColumn("new", F.when(prev_last.isNull() | (gap > gap_us), 1).otherwise(0))
     numbered = flagged.withColumn(
         "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

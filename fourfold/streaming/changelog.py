@@ -1,0 +1,89 @@
+"""Exactly-once sink tables for streaming aggregations.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, the new
+value of every key that changed. ``ChangelogTable`` stores those rows in a
+Parquet table partitioned by batch id. Writing a batch replaces only its
+own partition, so when Spark replays a batch after a failure the table ends
+up the same; the current value of a key is its row from the newest batch.
+Progress (source offsets and aggregation state) lives in the query's
+checkpoint folder, so a stopped job resumes where it left off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
+
+BATCH_COL = "_batch_id"
+
+
+class ChangelogTable:
+    """A sink table of keyed values kept current by a streaming query."""
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path
+        self.keys = list(keys)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch of updated rows (idempotent per batch id)."""
+        (
+            batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COL)
+            .parquet(self.path)
+        )
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The current row of every key: its row from the newest batch.
+
+        ``schema`` (a DDL string of the value columns and keys) gives the
+        result's columns when no batch has been written yet.
+        """
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
+        values = [c for c in log.columns if c not in self.keys and c != BATCH_COL]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def file_stream(spark: SparkSession, source_dir: str, schema: str, pattern: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files appended to ``source_dir``.
+
+    ``pattern`` keeps only matching file names; ``max_files_per_trigger``
+    caps the files read per micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(source_dir)
+
+
+def start_update_stream(aggregated: DataFrame, sink: ChangelogTable, checkpoint_dir: str,
+                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Run a streaming aggregation into ``sink`` in update mode.
+
+    With ``available_now`` the query processes everything present and stops;
+    otherwise it keeps running with the given ``processing_time`` trigger.
+    """
+    writer = (
+        aggregated.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(sink.write_batch)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
