@@ -29,7 +29,6 @@ _NS = f"[^{WHITESPACE_CLASS}]"
 STRICT_PATTERN = (
     rf'^({_NS}+) - - \[([^\]]*)\] "({_NS}+) ({_NS}+) ({_NS}+)" ([0-9]+) ([0-9]+)'
 )
-STRICT_FIELDS = ("ip", "ts_raw", "method", "url", "protocol", "status", "size")
 
 # Lenient extractions, each applied on its own.
 LENIENT_IP = rf"^({_NS}+)"
@@ -101,27 +100,53 @@ def strict_match(value: Column | str) -> Column:
     return _col(value).rlike(STRICT_PATTERN)
 
 
+def strict_parts(value: Column | str = "value") -> dict[str, Column]:
+    """The seven strict fields as text, for lines that match ``strict_match``.
+
+    A matching line has a fixed shape, so its fields are cut out with plain
+    string functions instead of one regular-expression pass per field: the
+    client has no spaces, so the first `` - - [`` follows it; the time field
+    ends at the first ``]``; method, URL, protocol-and-quote and status are
+    single-space-separated tokens; the size is the leading digits of the
+    rest. On a line that does not match, the values are meaningless.
+    """
+    v = _col(value)
+    after_open = F.substring(v, F.instr(v, " - - [") + 6, 1 << 30)
+    ts_raw = F.substring_index(after_open, "]", 1)
+    request = F.substring(after_open, F.length(ts_raw) + 4, 1 << 30)  # after '] "'
+    tokens = F.split(request, " ", 5)
+    proto_quote = tokens[2]
+    return {
+        "ip": F.substring_index(v, " ", 1),
+        "ts_raw": ts_raw,
+        "method": tokens[0],
+        "url": tokens[1],
+        "protocol": F.substring(proto_quote, 1, F.length(proto_quote) - 1),
+        "status": tokens[3],
+        "size": F.regexp_extract(tokens[4], "^[0-9]+", 0),
+    }
+
+
 def strict_field(value: Column | str, name: str) -> Column:
-    """One group of the strict pattern, as text."""
-    return F.regexp_extract(_col(value), STRICT_PATTERN, STRICT_FIELDS.index(name) + 1)
+    """One strict field, as text (see ``strict_parts``)."""
+    return strict_parts(value)[name]
 
 
 def strict_fields(value: Column | str = "value") -> list[Column]:
     """All strict fields, typed, plus ``hour``; apply to matching lines only.
 
-    Column pruning keeps only the extractions a query uses.
+    Column pruning keeps only the fields a query uses.
     """
-    v = _col(value)
-    ts_raw = strict_field(v, "ts_raw")
+    parts = strict_parts(value)
     return [
-        strict_field(v, "ip").alias("ip"),
-        ts_raw.alias("ts_raw"),
-        strict_field(v, "method").alias("method"),
-        strict_field(v, "url").alias("url"),
-        strict_field(v, "protocol").alias("protocol"),
-        strict_field(v, "status").try_cast("int").alias("status"),
-        strict_field(v, "size").try_cast("bigint").alias("size"),
-        F.hour(written_time(ts_raw)).alias("hour"),
+        parts["ip"].alias("ip"),
+        parts["ts_raw"].alias("ts_raw"),
+        parts["method"].alias("method"),
+        parts["url"].alias("url"),
+        parts["protocol"].alias("protocol"),
+        parts["status"].try_cast("int").alias("status"),
+        parts["size"].try_cast("bigint").alias("size"),
+        F.hour(written_time(parts["ts_raw"])).alias("hour"),
     ]
 
 

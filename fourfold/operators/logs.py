@@ -5,6 +5,10 @@ plus optional ``host`` and ``received_at``) into typed records; every other
 function takes parsed records. All aggregations are hash aggregates with a
 map-side combine, so a client or URL that holds a large share of the traffic
 costs one partial row per task, not a hot reducer.
+
+Rows whose hour or time is unusable are dropped after aggregating (as the
+null group) rather than before: a filter on a parsed field would be pushed
+down to the scan and parse every line twice.
 """
 
 from __future__ import annotations
@@ -102,9 +106,9 @@ def top_ips(parsed: DataFrame, k: int = 5) -> DataFrame:
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """``(hour, count)`` for hours of day with traffic, hour ascending."""
     return (
-        parsed.where(F.col("hour").isNotNull())
-        .groupBy("hour")
+        parsed.groupBy("hour")
         .agg(_count().alias("count"))
+        .where(F.col("hour").isNotNull())
         .orderBy("hour")
     )
 
@@ -116,7 +120,7 @@ def hourly_unique_ips(parsed: DataFrame) -> DataFrame:
     pre-aggregated rows: one shuffle of at most one row per client and hour
     per task.
     """
-    per_ip = parsed.where(F.col("hour").isNotNull()).groupBy("hour", "ip").agg(_count().alias("n"))
+    per_ip = parsed.groupBy("hour", "ip").agg(_count().alias("n")).where(F.col("hour").isNotNull())
     return (
         per_ip.groupBy("hour")
         .agg(F.sum("n").cast("bigint").alias("total_accesses"), _count().alias("unique_ips"))
@@ -130,9 +134,9 @@ def approx_hourly_unique_ips(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     Memory per hour is one fixed-size sketch, however many clients exist.
     """
     return (
-        parsed.where(F.col("hour").isNotNull())
-        .groupBy("hour")
+        parsed.groupBy("hour")
         .agg(_count().alias("total_accesses"), F.approx_count_distinct("ip", rsd).alias("unique_ips_est"))
+        .where(F.col("hour").isNotNull())
         .orderBy("hour")
     )
 
@@ -149,9 +153,9 @@ def bandwidth_by_url(parsed: DataFrame) -> DataFrame:
 def hourly_error_rate(parsed: DataFrame) -> DataFrame:
     """``(hour, errors, total, error_rate)``; an error is a 4xx or 5xx status."""
     return (
-        parsed.where(F.col("hour").isNotNull())
-        .groupBy("hour")
+        parsed.groupBy("hour")
         .agg(F.count_if(lp.is_error("status")).alias("errors"), _count().alias("total"))
+        .where(F.col("hour").isNotNull())
         .withColumn("error_rate", F.col("errors") / F.col("total"))
         .orderBy("hour")
     )
@@ -173,12 +177,12 @@ def unique_ips(parsed: DataFrame) -> DataFrame:
 
 def daily_traffic(parsed: DataFrame) -> DataFrame:
     """Per written calendar day: requests, distinct clients, bytes, errors."""
-    timed = with_written_time(parsed).where(F.col("t").isNotNull()).withColumn("day", F.to_date("t"))
+    timed = with_written_time(parsed).withColumn("day", F.to_date("t"))
     per_ip = timed.groupBy("day", "ip").agg(
         _count().alias("n"),
         F.sum("size").alias("bytes"),
         F.count_if(lp.is_error("status")).alias("err"),
-    )
+    ).where(F.col("day").isNotNull())
     return (
         per_ip.groupBy("day")
         .agg(
@@ -210,7 +214,7 @@ def url_status_classes(parsed: DataFrame) -> DataFrame:
 
 def top_urls_per_hour(parsed: DataFrame, k: int = 3) -> DataFrame:
     """``(hour, rank, url, count)``: the ``k`` most requested URLs per hour."""
-    counts = parsed.where(F.col("hour").isNotNull()).groupBy("hour", "url").agg(_count().alias("count"))
+    counts = parsed.groupBy("hour", "url").agg(_count().alias("count")).where(F.col("hour").isNotNull())
     return top_k_per_group(counts, ["hour"], k, [F.desc("count"), F.asc("url")]).select(
         "hour", "rank", "url", "count"
     )
@@ -252,9 +256,11 @@ def client_activity_span(parsed: DataFrame) -> DataFrame:
 
 def peak_minutes(parsed: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, minute, count)``: the ``k`` busiest minutes of written time."""
-    timed = with_written_time(parsed).where(F.col("t").isNotNull())
-    counts = timed.groupBy(F.date_trunc("minute", "t").cast("timestamp_ntz").alias("minute")).agg(
-        _count().alias("count")
+    timed = with_written_time(parsed)
+    counts = (
+        timed.groupBy(F.date_trunc("minute", "t").cast("timestamp_ntz").alias("minute"))
+        .agg(_count().alias("count"))
+        .where(F.col("minute").isNotNull())
     )
     return top_k(counts, k, [F.desc("count"), F.asc("minute")]).select("rank", "minute", "count")
 
@@ -270,10 +276,12 @@ def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
     ``1440 / gap_minutes`` rows per client and day, whatever the traffic.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    timed = with_written_time(parsed).where(F.col("t").isNotNull())
+    timed = with_written_time(parsed)
     t_us = wall_micros("t")
-    buckets = timed.groupBy("ip", F.floor(t_us / gap_us).alias("bucket")).agg(
-        F.min("t").alias("first"), F.max("t").alias("last"), _count().alias("n")
+    buckets = (
+        timed.groupBy("ip", F.floor(t_us / gap_us).alias("bucket"))
+        .agg(F.min("t").alias("first"), F.max("t").alias("last"), _count().alias("n"))
+        .where(F.col("bucket").isNotNull())
     )
     w = Window.partitionBy("ip").orderBy("bucket")
     prev_last = F.lag("last").over(w)

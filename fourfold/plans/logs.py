@@ -326,7 +326,7 @@ def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.repeated_log_lines(read_table(spark, tables_dir, "access_lines", parallel=False))
+    return ops.repeated_log_lines(read_table(spark, tables_dir, "access_lines"))
 
 
 def log_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,19 +334,20 @@ def log_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- whole jobs
-def strict_report(lines: DataFrame, k_urls: int = 5, k_ips: int = 5) -> DataFrame:
-    """The four sections of the strict log report as (report, item, count, rank).
+def strict_report_counts(lines: DataFrame) -> DataFrame:
+    """``(report, item, count)`` for the four sections of the strict report.
 
     Each line is parsed once: it is turned into up to four (report, item)
     pairs and a single aggregation counts them all. 'status' items are the
     status digits as written; 'hourly' items are 'HH:00'.
     """
     v = F.col("value")
+    parts = lp.strict_parts(v)
     ok = lines.where(lp.strict_match(v)).select(
-        lp.strict_field(v, "url").alias("url"),
-        lp.strict_field(v, "status").alias("status"),
-        lp.strict_field(v, "ip").alias("ip"),
-        F.hour(lp.written_time(lp.strict_field(v, "ts_raw"))).alias("hour"),
+        parts["url"].alias("url"),
+        parts["status"].alias("status"),
+        parts["ip"].alias("ip"),
+        F.hour(lp.written_time(parts["ts_raw"])).alias("hour"),
     )
     pairs = ok.select(
         F.explode(
@@ -360,8 +361,14 @@ def strict_report(lines: DataFrame, k_urls: int = 5, k_ips: int = 5) -> DataFram
                 ),
             )
         ).alias("p")
-    ).select("p.report", "p.item").where(F.col("item").isNotNull())
+    ).select("p.report", "p.item")
     counts = pairs.groupBy("report", "item").agg(F.count(F.lit(1)).alias("count"))
+    return counts.where(F.col("item").isNotNull())
+
+
+def rank_report(counts: DataFrame, k_urls: int = 5, k_ips: int = 5) -> DataFrame:
+    """Rank the sections of ``strict_report_counts``: the top ``k`` URLs and
+    clients, every status (count descending), every hour (ascending)."""
     by_count = [F.desc("count"), F.asc("item")]
 
     def section(name: str, k: int | None, order) -> DataFrame:
@@ -380,6 +387,11 @@ def strict_report(lines: DataFrame, k_urls: int = 5, k_ips: int = 5) -> DataFram
     )
 
 
+def strict_report(lines: DataFrame, k_urls: int = 5, k_ips: int = 5) -> DataFrame:
+    """The four sections of the strict log report as (report, item, count, rank)."""
+    return rank_report(strict_report_counts(lines), k_urls, k_ips)
+
+
 def report_text(report: DataFrame) -> DataFrame:
     """The report as text lines: a heading per section, then 'item: count'."""
     sections = ["top_urls", "status", "top_ips", "hourly"]
@@ -404,7 +416,11 @@ def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     'item: count' line per row) and returns its rows.
     """
     out = work_dir(spark, "access_log_report")
-    report = materialize(strict_report(_lines(spark, tables_dir)), os.path.join(out, "rows"))
+    # The counts are written once, so the four sections read a small table
+    # instead of each re-parsing the log (their filters would otherwise be
+    # pushed below the shared aggregation).
+    counts = materialize(strict_report_counts(_lines(spark, tables_dir)), os.path.join(out, "counts"))
+    report = materialize(rank_report(counts), os.path.join(out, "rows"))
     write_lines(report_text(report).coalesce(1), os.path.join(out, "report"))
     return report
 

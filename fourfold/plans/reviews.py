@@ -137,7 +137,7 @@ def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.duplicate_reviews(read_table(spark, tables_dir, "reviews", parallel=False))
+    return ops.duplicate_reviews(read_table(spark, tables_dir, "reviews"))
 
 
 def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,

@@ -24,19 +24,17 @@ SCHEMAS = {
     ),
 }
 
-# Tables whose per-row work is regex-heavy. When such a table arrives in
-# fewer scan partitions than the cluster has cores (one large row group,
-# say) it is spread round-robin first; at scale the scan already yields
-# thousands of partitions and nothing is added.
-CPU_HEAVY = {"access_lines", "text_lines", "reviews"}
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cores when its scan has too few partitions."""
+    """Round-robin ``df`` over the cores when its scan has too few partitions.
+
+    Useful for a table stored as a few very large files. Filters on the
+    result are still pushed below the exchange by the optimizer, so it only
+    helps work that is not a filter (tokenising, say).
+    """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -44,18 +42,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool | None = None) -> DataFrame:
-    """Read one named Parquet table from ``tables_dir``.
+def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
+    """Read one named Parquet table from ``tables_dir``, projecting its columns.
 
-    ``parallel`` spreads a regex-heavy table over all cores when its files
-    give fewer partitions than cores (default: on for CPU-heavy tables).
+    ``parallel`` spreads the rows over all cores when the files give fewer
+    scan partitions than cores (see ``spread``).
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     if name in SCHEMAS:
         wanted = [f.strip().split(" ")[0] for f in SCHEMAS[name].split(",")]
         df = df.select(*wanted)
-    if parallel is None:
-        parallel = name in CPU_HEAVY
     return spread(df) if parallel else df
 
 
