@@ -64,16 +64,20 @@ def _month_number(abbrev: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), abbrev)
 
 
-def _wall_clock(ts: Column) -> Column:
+def _clock_parts(ts: Column) -> list[Column]:
     # Fixed positions of dd/Mon/yyyy:HH:mm:ss; callers check the shape first.
-    return F.try_make_timestamp_ntz(
+    return [
         F.substring(ts, 8, 4).cast("int"),
         _month_number(F.substring(ts, 4, 3)),
         F.substring(ts, 1, 2).cast("int"),
         F.substring(ts, 13, 2).cast("int"),
         F.substring(ts, 16, 2).cast("int"),
         F.substring(ts, 19, 2).cast("int"),
-    )
+    ]
+
+
+def _wall_clock(ts: Column) -> Column:
+    return F.try_make_timestamp_ntz(*_clock_parts(ts))
 
 
 def written_time(ts_raw: Column | str) -> Column:
@@ -86,6 +90,17 @@ def written_time(ts_raw: Column | str) -> Column:
     return F.when(ts.rlike(WITH_OFFSET_PATTERN), _wall_clock(ts))
 
 
+def written_instant(ts_raw: Column | str) -> Column:
+    """The strict written time as a TIMESTAMP that reads the wall clock as UTC.
+
+    Its epoch microseconds equal the written local time's, so differences
+    and fixed-width buckets of it are wall-clock arithmetic, with no session
+    time zone involved; Structured Streaming watermarks also accept it.
+    """
+    ts = _col(ts_raw)
+    return F.when(ts.rlike(WITH_OFFSET_PATTERN), F.try_make_timestamp(*_clock_parts(ts), F.lit("UTC")))
+
+
 def written_time_prefix(ts_raw: Column | str) -> Column:
     """Local date-time when the field starts with a real date-time, or null.
 

@@ -6,9 +6,9 @@ function takes parsed records. All aggregations are hash aggregates with a
 map-side combine, so a client or URL that holds a large share of the traffic
 costs one partial row per task, not a hot reducer.
 
-Rows whose hour or time is unusable are dropped after aggregating (as the
-null group) rather than before: a filter on a parsed field would be pushed
-down to the scan and parse every line twice.
+Rows whose hour or time is unusable are dropped after aggregating, as the
+null group (``drop_null_group``): a plain filter on a parsed field would be
+pushed down to the scan and parse every line twice.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
-from fourfold.functions.timecols import wall_micros
-from fourfold.operators.keyed import top_k, top_k_per_group
+from fourfold.functions.timecols import from_wall_micros
+from fourfold.operators.keyed import drop_null_group, top_k, top_k_per_group
 
 # Short descriptions of the common HTTP statuses; any other status is
 # described as UNKNOWN_STATUS.
@@ -105,12 +105,8 @@ def top_ips(parsed: DataFrame, k: int = 5) -> DataFrame:
 
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """``(hour, count)`` for hours of day with traffic, hour ascending."""
-    return (
-        parsed.groupBy("hour")
-        .agg(_count().alias("count"))
-        .where(F.col("hour").isNotNull())
-        .orderBy("hour")
-    )
+    counts = parsed.groupBy("hour").agg(_count().alias("count"))
+    return drop_null_group(counts, "hour", "count").orderBy("hour")
 
 
 def hourly_unique_ips(parsed: DataFrame) -> DataFrame:
@@ -120,7 +116,7 @@ def hourly_unique_ips(parsed: DataFrame) -> DataFrame:
     pre-aggregated rows: one shuffle of at most one row per client and hour
     per task.
     """
-    per_ip = parsed.groupBy("hour", "ip").agg(_count().alias("n")).where(F.col("hour").isNotNull())
+    per_ip = drop_null_group(parsed.groupBy("hour", "ip").agg(_count().alias("n")), "hour", "n")
     return (
         per_ip.groupBy("hour")
         .agg(F.sum("n").cast("bigint").alias("total_accesses"), _count().alias("unique_ips"))
@@ -133,12 +129,10 @@ def approx_hourly_unique_ips(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Memory per hour is one fixed-size sketch, however many clients exist.
     """
-    return (
-        parsed.groupBy("hour")
-        .agg(_count().alias("total_accesses"), F.approx_count_distinct("ip", rsd).alias("unique_ips_est"))
-        .where(F.col("hour").isNotNull())
-        .orderBy("hour")
+    est = parsed.groupBy("hour").agg(
+        _count().alias("total_accesses"), F.approx_count_distinct("ip", rsd).alias("unique_ips_est")
     )
+    return drop_null_group(est, "hour", "total_accesses").orderBy("hour")
 
 
 def bandwidth_by_url(parsed: DataFrame) -> DataFrame:
@@ -152,10 +146,9 @@ def bandwidth_by_url(parsed: DataFrame) -> DataFrame:
 
 def hourly_error_rate(parsed: DataFrame) -> DataFrame:
     """``(hour, errors, total, error_rate)``; an error is a 4xx or 5xx status."""
+    counts = parsed.groupBy("hour").agg(F.count_if(lp.is_error("status")).alias("errors"), _count().alias("total"))
     return (
-        parsed.groupBy("hour")
-        .agg(F.count_if(lp.is_error("status")).alias("errors"), _count().alias("total"))
-        .where(F.col("hour").isNotNull())
+        drop_null_group(counts, "hour", "total")
         .withColumn("error_rate", F.col("errors") / F.col("total"))
         .orderBy("hour")
     )
@@ -178,11 +171,15 @@ def unique_ips(parsed: DataFrame) -> DataFrame:
 def daily_traffic(parsed: DataFrame) -> DataFrame:
     """Per written calendar day: requests, distinct clients, bytes, errors."""
     timed = with_written_time(parsed).withColumn("day", F.to_date("t"))
-    per_ip = timed.groupBy("day", "ip").agg(
-        _count().alias("n"),
-        F.sum("size").alias("bytes"),
-        F.count_if(lp.is_error("status")).alias("err"),
-    ).where(F.col("day").isNotNull())
+    per_ip = drop_null_group(
+        timed.groupBy("day", "ip").agg(
+            _count().alias("n"),
+            F.sum("size").alias("bytes"),
+            F.count_if(lp.is_error("status")).alias("err"),
+        ),
+        "day",
+        "n",
+    )
     return (
         per_ip.groupBy("day")
         .agg(
@@ -214,7 +211,7 @@ def url_status_classes(parsed: DataFrame) -> DataFrame:
 
 def top_urls_per_hour(parsed: DataFrame, k: int = 3) -> DataFrame:
     """``(hour, rank, url, count)``: the ``k`` most requested URLs per hour."""
-    counts = parsed.groupBy("hour", "url").agg(_count().alias("count")).where(F.col("hour").isNotNull())
+    counts = drop_null_group(parsed.groupBy("hour", "url").agg(_count().alias("count")), "hour", "count")
     return top_k_per_group(counts, ["hour"], k, [F.desc("count"), F.asc("url")]).select(
         "hour", "rank", "url", "count"
     )
@@ -257,10 +254,10 @@ def client_activity_span(parsed: DataFrame) -> DataFrame:
 def peak_minutes(parsed: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, minute, count)``: the ``k`` busiest minutes of written time."""
     timed = with_written_time(parsed)
-    counts = (
-        timed.groupBy(F.date_trunc("minute", "t").cast("timestamp_ntz").alias("minute"))
-        .agg(_count().alias("count"))
-        .where(F.col("minute").isNotNull())
+    counts = drop_null_group(
+        timed.groupBy(F.date_trunc("minute", "t").cast("timestamp_ntz").alias("minute")).agg(_count().alias("count")),
+        "minute",
+        "count",
     )
     return top_k(counts, k, [F.desc("count"), F.asc("minute")]).select("rank", "minute", "count")
 
@@ -276,23 +273,26 @@ def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
     ``1440 / gap_minutes`` rows per client and day, whatever the traffic.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    timed = with_written_time(parsed)
-    t_us = wall_micros("t")
-    buckets = (
-        timed.groupBy("ip", F.floor(t_us / gap_us).alias("bucket"))
-        .agg(F.min("t").alias("first"), F.max("t").alias("last"), _count().alias("n"))
-        .where(F.col("bucket").isNotNull())
+    # the written time as an instant read in UTC: one parse per line, and
+    # microsecond arithmetic on it is wall-clock arithmetic
+    ev = parsed.select("ip", F.unix_micros(lp.written_instant(F.col("ts_raw"))).alias("us"))
+    buckets = drop_null_group(
+        ev.groupBy("ip", F.floor(F.col("us") / gap_us).alias("bucket"))
+        .agg(F.min("us").alias("first"), F.max("us").alias("last"), _count().alias("n")),
+        "bucket",
+        "n",
     )
     w = Window.partitionBy("ip").orderBy("bucket")
     prev_last = F.lag("last").over(w)
-    gap = wall_micros("first") - wall_micros(prev_last)
-    flagged = buckets.withColumn("new", F.when(prev_last.isNull() | (gap > gap_us), 1).otherwise(0))
+    flagged = buckets.withColumn(
+        "new", F.when(prev_last.isNull() | (F.col("first") - prev_last > gap_us), 1).otherwise(0)
+    )
     numbered = flagged.withColumn(
         "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return numbered.groupBy("ip", "session").agg(
-        F.min("first").alias("session_start"),
-        F.max("last").alias("session_end"),
+        from_wall_micros(F.min("first")).alias("session_start"),
+        from_wall_micros(F.max("last")).alias("session_end"),
         F.sum("n").cast("bigint").alias("requests"),
     ).drop("session")
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.functions.money import revenue_sum
-from fourfold.functions.timecols import as_event_time, event_time_to_wall
+from fourfold.functions.logparse import written_instant
+from fourfold.functions.timecols import event_time_to_wall
 from fourfold.functions.tokenize import alnum_tokens
 from fourfold.operators import logs as log_ops
 from fourfold.operators import reviews as review_ops
@@ -49,8 +50,8 @@ def url_window_updates(lines: DataFrame, minutes: int = 10, lateness: str = DEFA
     Spark drop the state of windows older than ``lateness`` behind the newest
     event, which bounds memory on an endless stream.
     """
-    parsed = log_ops.with_written_time(log_ops.parse_strict(lines.select("value")))
-    timed = parsed.where(F.col("t").isNotNull()).select("url", as_event_time("t").alias("ev"))
+    parsed = log_ops.parse_strict(lines.select("value"))
+    timed = parsed.select("url", written_instant(F.col("ts_raw")).alias("ev")).where(F.col("ev").isNotNull())
     return (
         timed.withWatermark("ev", lateness)
         .groupBy(F.window("ev", f"{int(minutes)} minutes").alias("w"), "url")
