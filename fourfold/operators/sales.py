@@ -145,7 +145,7 @@ def daily_revenue_moving_avg(sales: DataFrame, days: int = 7) -> DataFrame:
         .select(
             "day",
             F.col("rev").cast("double").alias("revenue"),
-            (F.sum("rev").over(w) / days).cast("double").alias("avg_7d"),
+            (F.sum("rev").over(w).cast("double") / days).alias("avg_7d"),
         )
         .orderBy("day")
     )

@@ -163,7 +163,7 @@ WITH s AS (SELECT ip, t FROM {_S} WHERE t IS NOT NULL),
 g AS (SELECT ip, t, CASE WHEN lag(t) OVER (PARTITION BY ip ORDER BY t) IS NULL
                           OR t - lag(t) OVER (PARTITION BY ip ORDER BY t) > INTERVAL 30 MINUTE
                          THEN 1 ELSE 0 END AS new FROM s),
-n AS (SELECT ip, t, sum(new) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+n AS (SELECT ip, t, sum(new) OVER (PARTITION BY ip ORDER BY t, new DESC ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS requests
 FROM n GROUP BY ip, sid
 """

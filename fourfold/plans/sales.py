@@ -111,7 +111,7 @@ SELECT seller_id AS key, sum(quantity)::BIGINT AS value FROM shop_sales WHERE se
 """
 
 REDUCE_BY_KEY_SQL = f"""
-SELECT category AS key, median({_LR})::DOUBLE AS value
+SELECT category AS key, median({_LR}::DOUBLE) AS value
 FROM shop_sales WHERE category IS NOT NULL AND {_LR} IS NOT NULL GROUP BY category
 """
 

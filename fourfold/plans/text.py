@@ -45,6 +45,11 @@ FROM (SELECT unnest(regexp_extract_all(regexp_replace(lower(value), '[^a-z \r\n]
 GROUP BY word
 """
 
+# The whole word-count jobs return their full count tables.
+WORD_COUNT_JOB_SQL = WORD_COUNT_SQL
+WORD_COUNT_LIGHT_JOB_SQL = LIGHT_WORD_COUNT_SQL
+WORD_COUNT_ALPHA_JOB_SQL = ALPHA_WORD_COUNT_SQL
+
 TOP_WORDS_SQL = f"""
 SELECT word, count, row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank
 FROM ({WORD_COUNT_SQL})
