@@ -472,3 +472,20 @@ def access_log_spark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def url_transition_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of URLs over consecutive requests of each client (damping 0.85)."""
+    from fourfold.operators import graph
+
+    parsed = _strict(spark, tables_dir)
+    edges = graph.transition_edges(parsed)
+    nodes = parsed.where(lp.written_instant(F.col("ts_raw")).isNotNull()).select("url")
+    return graph.pagerank(edges, nodes)
+
+
+def client_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients grouped into four traffic profiles by hourly shape and volume."""
+    from fourfold.operators import learn
+
+    return learn.client_traffic_clusters(_strict(spark, tables_dir), k=4)

@@ -203,3 +203,12 @@ def review_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_review_job(_reviews(spark, tables_dir), out).select(
         "product_id", "rating", "text", "score", "sentiment"
     )
+
+
+def review_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review labelled 'positive' or 'negative' by a text classifier
+    trained on the reviews' star ratings (4-5 favourable, 1-2 not)."""
+    from fourfold.operators import learn
+
+    reviews = _reviews(spark, tables_dir)
+    return learn.review_classifier(reviews).select("product_id", "rating", "text", "predicted")

@@ -313,3 +313,17 @@ def txn_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revenue_by_product_txn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.revenue_by_product(_txns(spark, tables_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers grouped into four segments by recency, frequency and spend."""
+    from fourfold.operators import learn
+
+    return learn.customer_segments(_sales(spark, tables_dir), k=4)
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: fitted daily revenue and a 28-day forecast."""
+    from fourfold.operators import learn
+
+    return learn.daily_revenue_forecast(_sales(spark, tables_dir), horizon=28)
