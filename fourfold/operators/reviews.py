@@ -68,13 +68,25 @@ def words_by_sentiment(scored: DataFrame) -> DataFrame:
     )
 
 
-def top_words_by_sentiment(scored: DataFrame, k: int = 5) -> DataFrame:
+def top_words_by_sentiment(scored: DataFrame, k: int = 5, order_col: str | None = None) -> DataFrame:
     """``(sentiment, rank, word, count)``: exactly ``k`` words per label
-    (fewer if the label has fewer), count descending then word ascending."""
-    counts = words_by_sentiment(scored)
-    return top_k_per_group(counts, ["sentiment"], k, [F.desc("count"), F.asc("word")]).select(
-        "sentiment", "rank", "word", "count"
-    )
+    (fewer if the label has fewer), count descending.
+
+    Ties break by word ascending, or, with ``order_col`` (a column giving the
+    reviews' input order), by first appearance: the review's order, then the
+    token's position in it. The first-appearance minimum is an extra
+    aggregate per (label, word), computed in the same hash aggregation.
+    """
+    if order_col is None:
+        counts = words_by_sentiment(scored)
+        order = [F.desc("count"), F.asc("word")]
+    else:
+        tokens = scored.select("sentiment", order_col, F.posexplode("tokens").alias("pos", "word"))
+        counts = tokens.groupBy("sentiment", "word").agg(
+            F.count(F.lit(1)).alias("count"), F.min(F.struct(order_col, "pos")).alias("first_seen")
+        )
+        order = [F.desc("count"), F.asc("first_seen")]
+    return top_k_per_group(counts, ["sentiment"], k, order).select("sentiment", "rank", "word", "count")
 
 
 def rating_agreement(scored: DataFrame) -> DataFrame:

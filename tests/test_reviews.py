@@ -63,6 +63,18 @@ def test_top_words_keep_five_per_label(scored):
     assert sorted(per["neutro"])[:2] == [(1, "nem", 2), (2, "produto", 2)]
 
 
+def test_top_words_with_first_seen_ties(spark):
+    rows = [(i,) + r for i, r in enumerate(TEN_REVIEWS)]
+    df = spark.createDataFrame(rows, "seq int, " + SCHEMA)
+    top = ops.top_words_by_sentiment(ops.score_reviews(df), 5, order_col="seq").orderBy("sentiment", "rank")
+    per = {}
+    for r in top.collect():
+        per.setdefault(r["sentiment"], []).append((r["word"], r["count"]))
+    assert per["positivo"] == [("produto", 1), ("excelente", 1), ("qualidade", 1), ("maravilhosa", 1), ("super", 1)]
+    assert per["negativo"] == [("decepcionante", 1), ("muitos", 1), ("defeitos", 1), ("e", 1), ("problemas", 1)]
+    assert per["neutro"] == [("produto", 2), ("nem", 2), ("péssimo", 1), ("qualidade", 1), ("horrível", 1)]
+
+
 @pytest.mark.parametrize(
     "text, score, label",
     [
