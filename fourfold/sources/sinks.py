@@ -14,22 +14,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared ``spark.checkpoint.dir``.
-
-    Jobs put streaming checkpoints, sink tables and intermediate results
-    there. On a local master with no checkpoint folder configured, a new
-    temporary folder is used; on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of an executor.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    On a local master with neither configured, a new temporary folder is
+    made and registered as the context's checkpoint folder; on a cluster the
+    setting is required, because a machine-local folder would not survive
+    the loss of an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         base = tempfile.mkdtemp(prefix="fourfold-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    return os.path.join(base, "fourfold", *parts, uuid.uuid4().hex)
+        spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under ``checkpoint_base`` for one run of a job.
+
+    Jobs put streaming checkpoints, sink tables and intermediate results
+    there.
+    """
+    return os.path.join(checkpoint_base(spark), "fourfold", *parts, uuid.uuid4().hex)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -90,6 +99,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     the plan, which keeps iterative jobs from growing ever longer plans.
     """
     spark = df.sparkSession
+    checkpoint_base(spark)
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return materialize(df, work_dir(spark, name))
