@@ -169,8 +169,9 @@ def run_word_count_job(lines: DataFrame, out_dir: str, mode: str = "alnum", top:
 
     Counts words under ``mode``, writes the counts as ``word: count`` text
     lines (count descending) and/or as Parquet under ``out_dir``, replacing
-    older output, and returns the counts (read back from Parquet), the
-    ``top`` most frequent words and the corpus totals.
+    older output, writes the ``top`` most frequent words (``top``) and the
+    corpus totals (``totals``) as text, and returns the counts (read back
+    from Parquet), the top words and the totals.
     """
     counts = ops.word_count(lines, mode, ordered=False)
     parquet_path = os.path.join(out_dir, "counts")
@@ -182,7 +183,15 @@ def run_word_count_job(lines: DataFrame, out_dir: str, mode: str = "alnum", top:
         F.count(F.lit(1)).alias("unique_words"),
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total_words"),
     )
-    return {"counts": ordered, "top": ops.top_words(saved, top), "totals": totals}
+    top_words = ops.top_words(saved, top)
+    # small reports: the top words (at most ``top`` lines) and one totals line
+    write_lines(key_count_lines(top_words.orderBy("rank"), "word", "count").coalesce(1), os.path.join(out_dir, "top"))
+    write_lines(
+        totals.select(F.format_string("unique_words: %d, total_words: %d", "unique_words", "total_words")
+                      .alias("value")).coalesce(1),
+        os.path.join(out_dir, "totals"),
+    )
+    return {"counts": ordered, "top": top_words, "totals": totals}
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

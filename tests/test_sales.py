@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,13 @@ def test_generators_do_not_depend_on_partitioning(spark):
     stats = s.agg(F.min("quantity"), F.max("quantity"), F.min("price"), F.max("price"), F.countDistinct("region")).first()
     assert stats[0] >= 1 and stats[1] <= 10 and stats[2] >= 10 and stats[3] <= 500 and stats[4] <= 4
     assert s.where("transaction_id = 'T2'").first()["timestamp"] == dt.datetime(2025, 1, 1, 0, 2)
+
+
+def test_reduce_by_key_accepts_a_grouped_pandas_reducer(spark, sales):
+    @F.pandas_udf("double")
+    def middle(v: pd.Series) -> float:
+        return float(v.astype(float).median())
+
+    got = {r["key"]: r["value"] for r in keyed.reduce_by_key(
+        ops.with_line_revenue(sales), "category", "line_revenue", middle).collect()}
+    assert got == {"X": pytest.approx(0.3), "Y": pytest.approx(-4.0)}

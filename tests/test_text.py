@@ -133,3 +133,31 @@ def test_approx_distinct_words_within_bound(spark, sf0001):
     assert est.keys() == exact.keys()
     for f, n in exact.items():
         assert abs(est[f] - n) <= max(0.05 * n, 2), (f, est[f], n)
+
+
+def test_whole_job_reads_text_files_and_writes_reports(spark, tmp_path):
+    import os
+
+    from fourfold.plans.text import run_word_count_job
+    from fourfold.sources.tables import read_lines
+
+    src = tmp_path / "in"
+    src.mkdir()
+    lines = []
+    for _ in range(50):
+        lines += ["    " + s + "." for s in FIVE_SENTENCES] + ["   "]
+    (src / "a.txt").write_text("\n".join(lines[:150]) + "\n", encoding="utf-8")
+    (src / "b.txt").write_text("\n".join(lines[150:]) + "\n", encoding="utf-8")
+    df = read_lines(spark, str(src), with_file=True)
+    assert df.select("file_name").distinct().count() == 2
+    out = run_word_count_job(df.select("value"), str(tmp_path / "out"), "alnum", 15)
+    assert [tuple(r) for r in out["totals"].collect()] == [(18, 1600)]
+
+    def read(folder):
+        d = tmp_path / "out" / folder
+        return [ln for f in sorted(os.listdir(d)) if f.startswith("part")
+                for ln in (d / f).read_text(encoding="utf-8").splitlines()]
+
+    assert read("text")[:3] == ["data: 300", "big: 250", "is: 150"]
+    assert len(read("top")) == 15 and read("top")[0] == "data: 300"
+    assert read("totals") == ["unique_words: 18, total_words: 1600"]
