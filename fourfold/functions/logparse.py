@@ -90,6 +90,28 @@ def written_time(ts_raw: Column | str) -> Column:
     return F.when(ts.rlike(WITH_OFFSET_PATTERN), _wall_clock(ts))
 
 
+def _real_date_time(ts: Column, shape: str) -> Column:
+    """True when ``ts`` has the ``shape`` and names a real calendar date.
+
+    Days 1-28 exist in every month, so only days 29-31 need the calendar
+    check, which builds a timestamp; most lines skip it.
+    """
+    day = F.substring(ts, 1, 2).cast("int")
+    return ts.rlike(shape) & F.when(day <= 28, F.lit(True)).otherwise(_wall_clock(ts).isNotNull())
+
+
+def written_hour(ts_raw: Column | str) -> Column:
+    """The hour written in a strict time field, or null (see ``written_time``)."""
+    ts = _col(ts_raw)
+    return F.when(_real_date_time(ts, WITH_OFFSET_PATTERN), F.substring(ts, 13, 2).cast("int"))
+
+
+def written_hour_prefix(ts_raw: Column | str) -> Column:
+    """The hour when the field starts with a real date-time, or null."""
+    ts = _col(ts_raw)
+    return F.when(_real_date_time(ts, PREFIX_PATTERN), F.substring(ts, 13, 2).cast("int"))
+
+
 def written_instant(ts_raw: Column | str) -> Column:
     """The strict written time as a TIMESTAMP that reads the wall clock as UTC.
 
@@ -161,7 +183,7 @@ def strict_fields(value: Column | str = "value") -> list[Column]:
         parts["protocol"].alias("protocol"),
         parts["status"].try_cast("int").alias("status"),
         parts["size"].try_cast("bigint").alias("size"),
-        F.hour(written_time(parts["ts_raw"])).alias("hour"),
+        written_hour(parts["ts_raw"]).alias("hour"),
     ]
 
 
@@ -176,7 +198,7 @@ def lenient_fields(value: Column | str = "value") -> list[Column]:
         F.regexp_extract(v, LENIENT_URL, 1).alias("url"),
         F.regexp_extract(v, LENIENT_STATUS, 1).try_cast("int").alias("status"),
         F.regexp_extract(v, LENIENT_SIZE, 1).try_cast("bigint").alias("size"),
-        F.hour(written_time_prefix(ts_raw)).alias("hour"),
+        written_hour_prefix(ts_raw).alias("hour"),
     ]
 
 

@@ -355,7 +355,7 @@ def log_parse_quality(lines: DataFrame) -> DataFrame:
     """Per host: lines, strictly parsed, with a usable hour, empty, rejected."""
     v = F.col("value")
     ok = F.coalesce(lp.strict_match(v), F.lit(False))
-    hour = F.hour(lp.written_time(lp.strict_field(v, "ts_raw")))
+    hour = lp.written_hour(lp.strict_field(v, "ts_raw"))
     return (
         lines.groupBy("host")
         .agg(

@@ -347,7 +347,7 @@ def strict_report_counts(lines: DataFrame) -> DataFrame:
         parts["url"].alias("url"),
         parts["status"].alias("status"),
         parts["ip"].alias("ip"),
-        F.hour(lp.written_time(parts["ts_raw"])).alias("hour"),
+        lp.written_hour(parts["ts_raw"]).alias("hour"),
     )
     pairs = ok.select(
         F.explode(
@@ -406,7 +406,8 @@ def report_text(report: DataFrame) -> DataFrame:
         F.lit(0).alias("r"),
         F.concat(F.lit("== "), F.col("report"), F.lit(" ==")).alias("value"),
     )
-    return body.unionByName(heads).orderBy("s", "r").select("value")
+    # a few dozen rows: sorted inside one partition, no range shuffle
+    return body.unionByName(heads).coalesce(1).sortWithinPartitions("s", "r").select("value")
 
 
 def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,7 +422,7 @@ def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     # pushed below the shared aggregation).
     counts = materialize(strict_report_counts(_lines(spark, tables_dir)), os.path.join(out, "counts"))
     report = materialize(rank_report(counts), os.path.join(out, "rows"))
-    write_lines(report_text(report).coalesce(1), os.path.join(out, "report"))
+    write_lines(report_text(report), os.path.join(out, "report"))
     return report
 
 

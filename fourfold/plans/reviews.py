@@ -159,9 +159,11 @@ def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
     write_csv(scored.drop("tokens"), os.path.join(out_dir, "scored_csv"))
 
     dist = ops.sentiment_distribution(scored)
+    # the three small reports are sorted inside one partition: no range shuffle
     write_lines(
-        dist.select(F.format_string("%s: %d (%s%%)", "sentiment", "count", F.format_number("pct", 1)).alias("value"))
-        .coalesce(1),
+        dist.coalesce(1)
+        .sortWithinPartitions("sentiment")
+        .select(F.format_string("%s: %d (%s%%)", "sentiment", "count", F.format_number("pct", 1)).alias("value")),
         os.path.join(out_dir, "sentiment_distribution.txt"),
     )
     profiles = ops.product_profiles(ops.sentiment_by_product(scored))
@@ -180,14 +182,16 @@ def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
     lines = top.select("sentiment", "rank", F.format_string("%s: %d", "word", "count").alias("value"))
     write_lines(
         lines.unionByName(heads)
-        .orderBy(F.coalesce(F.try_element_at(order, F.col("sentiment")), F.lit(9)), "sentiment", "rank")
-        .select("value")
-        .coalesce(1),
+        .coalesce(1)
+        .sortWithinPartitions(F.coalesce(F.try_element_at(order, F.col("sentiment")), F.lit(9)), "sentiment", "rank")
+        .select("value"),
         os.path.join(out_dir, "top_words.txt"),
     )
     agreement = ops.rating_agreement(scored)
     write_lines(
-        agreement.orderBy("agreement").select(F.format_string("%s: %d", "agreement", "count").alias("value")).coalesce(1),
+        agreement.coalesce(1)
+        .sortWithinPartitions("agreement")
+        .select(F.format_string("%s: %d", "agreement", "count").alias("value")),
         os.path.join(out_dir, "rating_agreement.txt"),
     )
     return scored.drop("tokens")

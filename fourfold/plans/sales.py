@@ -291,9 +291,10 @@ def run_category_revenue_job(txns: DataFrame, out_dir: str) -> DataFrame:
     header ``Categoria,Receita_Total`` (``category_revenue``)."""
     write_parquet(tx.quarantine(txns), os.path.join(out_dir, "quarantine"))
     result = materialize(tx.category_revenue(txns), os.path.join(out_dir, "category_revenue_parquet"))
-    ordered = result.orderBy(F.desc("Receita_Total"), F.asc("Categoria"))
-    write_csv(ordered.coalesce(1), os.path.join(out_dir, "category_revenue"))  # one row per category
-    return ordered
+    order = [F.desc("Receita_Total"), F.asc("Categoria")]
+    # one row per category: sorted inside a single partition, no range shuffle
+    write_csv(result.coalesce(1).sortWithinPartitions(*order), os.path.join(out_dir, "category_revenue"))
+    return result.orderBy(*order)
 
 
 def category_revenue_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
