@@ -123,15 +123,6 @@ def written_instant(ts_raw: Column | str) -> Column:
     return F.when(ts.rlike(WITH_OFFSET_PATTERN), F.try_make_timestamp(*_clock_parts(ts), F.lit("UTC")))
 
 
-def written_time_prefix(ts_raw: Column | str) -> Column:
-    """Local date-time when the field starts with a real date-time, or null.
-
-    Any offset, or none, may follow.
-    """
-    ts = _col(ts_raw)
-    return F.when(ts.rlike(PREFIX_PATTERN), _wall_clock(ts))
-
-
 def strict_match(value: Column | str) -> Column:
     """True when the line matches the strict pattern from its first character."""
     return _col(value).rlike(STRICT_PATTERN)

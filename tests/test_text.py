@@ -46,7 +46,9 @@ def test_empty_blank_and_null_give_no_tokens(spark):
 
 
 def test_five_sentences_golden(spark):
-    lines = spark.createDataFrame([(s,) for s in FIVE_SENTENCES], "value string")
+    from fourfold.sources.tables import lines_from_strings
+
+    lines = lines_from_strings(spark, FIVE_SENTENCES)
     counts = {r["word"]: r["count"] for r in ops.word_count(lines, "alnum").collect()}
     assert counts["data"] == 6 and counts["big"] == 5 and counts["is"] == 3
     assert counts["the"] == counts["future"] == counts["analytics"] == 2
