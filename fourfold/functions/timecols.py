@@ -46,3 +46,14 @@ def as_event_time(t: Column | str) -> Column:
 def event_time_to_wall(ts: Column | str) -> Column:
     """Inverse of ``as_event_time``."""
     return from_wall_micros(F.unix_micros(_col(ts)))
+
+
+def truncate_to_minute(t: Column | str) -> Column:
+    """A wall-clock time with its seconds dropped.
+
+    ``date_trunc`` would pass a TIMESTAMP_NTZ through the session time zone,
+    which moves times inside a daylight-saving gap; this rebuilds the value
+    from its own fields instead.
+    """
+    ts = _col(t)
+    return F.try_make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
-from fourfold.functions.timecols import from_wall_micros
+from fourfold.functions.timecols import from_wall_micros, truncate_to_minute
 from fourfold.operators.keyed import drop_null_group, top_k, top_k_per_group
 
 # Short descriptions of the common HTTP statuses; any other status is
@@ -255,7 +255,7 @@ def peak_minutes(parsed: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, minute, count)``: the ``k`` busiest minutes of written time."""
     timed = with_written_time(parsed)
     counts = drop_null_group(
-        timed.groupBy(F.date_trunc("minute", "t").cast("timestamp_ntz").alias("minute")).agg(_count().alias("count")),
+        timed.groupBy(truncate_to_minute("t").alias("minute")).agg(_count().alias("count")),
         "minute",
         "count",
     )
