@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
+from fourfold.operators import graph, learn
 from fourfold.operators import logs as ops
 from fourfold.operators.keyed import top_k
 from fourfold.sources.sinks import materialize, work_dir, write_lines, write_parquet
@@ -477,8 +478,6 @@ def access_log_spark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_transition_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of URLs over consecutive requests of each client (damping 0.85)."""
-    from fourfold.operators import graph
-
     parsed = _strict(spark, tables_dir)
     edges = graph.transition_edges(parsed)
     nodes = parsed.where(lp.written_instant(F.col("ts_raw")).isNotNull()).select("url")
@@ -487,6 +486,4 @@ def url_transition_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients grouped into four traffic profiles by hourly shape and volume."""
-    from fourfold.operators import learn
-
     return learn.client_traffic_clusters(_strict(spark, tables_dir), k=4)

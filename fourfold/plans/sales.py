@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators import keyed
+from fourfold.operators import keyed, learn
 from fourfold.operators import sales as ops
 from fourfold.operators import transactions as tx
 from fourfold.sources.sinks import materialize, work_dir, write_csv, write_parquet, write_partitioned
-from fourfold.sources.tables import read_csv_typed, read_table
+from fourfold.sources.tables import read_csv_text, read_csv_typed, read_table
 
 # ---------------------------------------------------------------- DuckDB SQL
 _LR = "(quantity::DECIMAL(10,0) * price::DECIMAL(17,2))"
@@ -299,8 +299,6 @@ def run_category_revenue_job(txns: DataFrame, out_dir: str) -> DataFrame:
 
 def category_revenue_from_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """The category-revenue job over a transactions CSV read as text."""
-    from fourfold.sources.tables import read_csv_text
-
     return run_category_revenue_job(read_csv_text(spark, csv_path, list(tx.TXN_COLUMNS)), out_dir)
 
 
@@ -318,13 +316,9 @@ def revenue_by_product_txn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers grouped into four segments by recency, frequency and spend."""
-    from fourfold.operators import learn
-
     return learn.customer_segments(_sales(spark, tables_dir), k=4)
 
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: fitted daily revenue and a 28-day forecast."""
-    from fourfold.operators import learn
-
     return learn.daily_revenue_forecast(_sales(spark, tables_dir), horizon=28)
