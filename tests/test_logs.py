@@ -163,3 +163,22 @@ def test_approx_queries_within_bounds(spark, sf0001):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, (col, v)
             assert min(abs(k - q * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_lines_without_offset(spark):
+    three = [
+        '10.0.0.1 - - [15/Jan/2025:10:00:00] "GET /home HTTP/1.1" 200 512',
+        '10.0.0.2 - - [15/Jan/2025:11:00:00] "GET /missing HTTP/1.1" 404 128',
+        '10.0.0.3 - - [15/Jan/2025:12:00:00] "POST /api HTTP/1.1" 500 64',
+    ]
+    df = spark.createDataFrame([(s,) for s in three * 20], "value string")
+    lenient = ops.parse_lenient(df)
+    assert sorted(rows(lenient.groupBy("url", "status", "hour").count(), "url", "status", "hour", "count")) == [
+        ("/api", 500, 12, 20), ("/home", 200, 10, 20), ("/missing", 404, 11, 20)
+    ]
+    assert rows(ops.hourly_unique_ips(lenient), "hour", "total_accesses", "unique_ips") == [
+        (10, 20, 1), (11, 20, 1), (12, 20, 1)
+    ]
+    strict = ops.parse_strict(df)
+    assert strict.count() == 60
+    assert ops.hourly_traffic(strict).count() == 0
