@@ -2,9 +2,8 @@
 
 A review's score is (positive tokens - negative tokens) / all tokens, where a
 token matches a lexicon word only when it is exactly equal (accents matter,
-repeats count each time). The label follows from fixed thresholds. The whole
-computation is one higher-order ``aggregate`` over the token array, so it
-stays in the JVM and needs no shuffle.
+repeats count each time). The label follows from fixed thresholds. Everything
+is built-in expressions evaluated in generated code, with no shuffle.
 """
 
 from __future__ import annotations
@@ -75,9 +74,44 @@ def label(score_col: Column | str) -> Column:
     )
 
 
-def text_score(text: Column | str, positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS) -> Column:
-    """Score of a raw text under the Unicode tokeniser."""
-    return score(unicode_tokens(text), positive, negative)
+_TOKEN_CHAR = r"[\p{L}\p{N}_]"
+
+
+def _single_token_words(words) -> list[str]:
+    # An entry with a space or any other non-token character can never equal
+    # one token, so it can never match.
+    return [w for w in words if w and all(ch.isalnum() or ch == "_" for ch in w)]
+
+
+def exact_token_pattern(words) -> str:
+    """A regex matching any of ``words`` as a whole token of lower-cased text.
+
+    A token is a maximal run of Unicode letters, digits and ``_``, so a word
+    equals a token exactly where it occurs with no such character on either
+    side.
+    """
+    single = _single_token_words(words)
+    if not single:
+        return "(?!)"
+    alternatives = "|".join(r"\Q" + w + r"\E" for w in single)
+    return rf"(?<!{_TOKEN_CHAR})(?:{alternatives})(?!{_TOKEN_CHAR})"
+
+
+def text_score(text: Column | str, positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS,
+               token_count: Column | None = None) -> Column:
+    """Score of a raw text under the Unicode tokeniser.
+
+    Counts whole-token lexicon matches with two ``regexp_count`` passes over
+    the lower-cased text instead of a higher-order function over the token
+    array, which keeps the expression in generated code. ``token_count`` may
+    pass an already computed ``size(tokens)``.
+    """
+    low = F.lower(_col(text))
+    n = token_count if token_count is not None else F.size(unicode_tokens(text))
+    pos = F.regexp_count(low, F.lit(exact_token_pattern(positive)))
+    neg = F.regexp_count(low, F.lit(exact_token_pattern(negative)))
+    ratio = F.try_divide((pos - neg).cast("double"), n.cast("double"))
+    return F.coalesce(ratio, F.lit(0.0))
 
 
 def agreement(rating: Column | str, sentiment: Column | str) -> Column:

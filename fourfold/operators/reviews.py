@@ -23,9 +23,8 @@ def score_reviews(reviews: DataFrame, positive=sx.POSITIVE_WORDS, negative=sx.NE
     Null or empty text has no tokens and scores 0.0 (neutral).
     """
     with_tokens = reviews.withColumn("tokens", unicode_tokens(F.col(text_col)))
-    scored = with_tokens.withColumn("score", sx.score("tokens", positive, negative)).withColumn(
-        "sentiment", sx.label("score")
-    )
+    score = sx.text_score(F.col(text_col), positive, negative, token_count=F.size("tokens"))
+    scored = with_tokens.withColumn("score", score).withColumn("sentiment", sx.label("score"))
     return scored if keep_tokens else scored.drop("tokens")
 
 

@@ -140,3 +140,20 @@ def test_one_in_sixteen_prints_as_six_point_two(spark):
 
     df = spark.createDataFrame([(1 / 16 * 100,)], "pct double")
     assert df.select(F.format_number("pct", 1)).first()[0] == "6.2"
+
+
+def test_regex_score_equals_token_array_score(spark, odd):
+    from pyspark.sql import functions as F
+
+    from fourfold.functions import sentiment as sx
+    from fourfold.functions.tokenize import unicode_tokens
+    from fourfold.sources.tables import read_table
+
+    reviews = read_table(spark, odd, "reviews")
+    # a made-up lexicon with an accent, a multi-word entry and a hyphenated one
+    pos = ("bom", "ótimo", "não recomendo", "super-bom", "top")
+    neg = ("ruim", "péssimo", "lixo")
+    both = reviews.select(
+        sx.score(unicode_tokens("text"), pos, neg).alias("a"), sx.text_score("text", pos, neg).alias("b")
+    )
+    assert both.where(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
