@@ -7,11 +7,10 @@ buckets instead, and each bucket's first request is linked to the previous
 bucket's last one through per-bucket summaries, which are small (one row per
 client and hour).
 
-The iteration joins the rank vector to the edge list, which is partitioned by
-source once. Each step's flow table is cached and summed in one action, so
-plans stay one step deep; every few steps the ranks are saved with a reliable
-checkpoint, which bounds recomputation after a lost executor and gives the
-convergence check.
+The iteration needs no per-step global sum (see ``pagerank``), so steps are
+chained lazily and saved with a reliable checkpoint every few steps, which
+bounds both the plan size and the recomputation after a lost executor, and
+gives the convergence check.
 """
 
 from __future__ import annotations
@@ -56,6 +55,13 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     weight; nodes without out-edges spread theirs evenly over all nodes; the
     rest is a uniform teleport. Iterates until the L1 change over
     ``check_every`` steps is below ``tol`` (or ``max_iter`` steps).
+
+    Every node's rank is ``base + w(node)``, where the uniform ``base``
+    (teleport plus spread dangling rank) is carried by one extra row with a
+    null key. The transition table gets edges from that row to every node
+    (weight: the node's total in-probability) and edges from every dangling
+    node into it, so one join and one aggregation per step move both the
+    edge flow and the dangling mass; no step needs a separate global sum.
     """
     spark = edges.sparkSession
     nodes = cut_lineage(nodes.select("url").distinct(), "pagerank_nodes")
@@ -63,46 +69,53 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     if n == 0:
         return spark.createDataFrame([], "url string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    transitions = cut_lineage(
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-        .repartition("src"),
-        "pagerank_edges",
+    moves = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    moves = cut_lineage(moves, "pagerank_moves")
+    into = moves.groupBy("dst").agg(F.sum("p").alias("p")).select(
+        F.lit(None).cast("string").alias("src"), "dst", "p"
     )
-    ranks = nodes.select("url", F.lit(1.0 / n).alias("rank"))
-    previous = ranks
-    held = None
-    for step in range(1, max_iter + 1):
-        flow = (
-            ranks.join(transitions, ranks["url"] == transitions["src"])
+    dangling = nodes.join(out_w.select(F.col("src").alias("url")), "url", "left_anti")
+    n_dangling = dangling.count()
+    to_mass = dangling.select(F.col("url").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p"))
+    mass_loop = spark.createDataFrame([(None, None, float(n_dangling))], "src string, dst string, p double")
+    transitions = cut_lineage(moves.unionByName(into).unionByName(to_mass).unionByName(mass_loop), "pagerank_edges")
+
+    def step(w: DataFrame) -> DataFrame:
+        # w: (node, w); node null holds base. Output w for the next step:
+        # damping x inflow for real nodes, the new base for the null row.
+        inflow = (
+            w.join(transitions, w["node"].eqNullSafe(transitions["src"]))
             .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("flow"))
-            .persist()
+            .agg(F.sum(F.col("w") * F.col("p")).alias("inflow"))
         )
-        # One action per step: it fills the cache and returns the rank that
-        # flowed along edges; nodes without out-edges held the rest. Reading
-        # the cached flow keeps every step's plan short.
-        moved = flow.agg(F.coalesce(F.sum("flow"), F.lit(0.0))).first()[0]
-        if held is not None:
-            held.unpersist()
-        held = flow
-        dangling = 1.0 - moved
-        ranks = nodes.join(flow, nodes["url"] == flow["dst"], "left").select(
-            "url",
-            (F.lit((1.0 - damping) / n + damping * dangling / n) + damping * F.coalesce(F.col("flow"), F.lit(0.0)))
-            .alias("rank"),
+        return inflow.select(
+            F.col("dst").alias("node"),
+            F.when(F.col("dst").isNull(), F.lit((1.0 - damping) / n) + damping * F.col("inflow") / n)
+            .otherwise(damping * F.col("inflow"))
+            .alias("w"),
         )
-        if step % check_every == 0 or step == max_iter:
-            ranks = cut_lineage(ranks, "pagerank_ranks")
-            delta = (
-                ranks.alias("a").join(previous.alias("b"), "url")
-                .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
-                .first()["d"]
+
+    w = spark.createDataFrame([(None, 1.0 / n)], "node string, w double")
+    previous = w
+    for k in range(1, max_iter + 1):
+        w = step(w)
+        if k % check_every == 0 or k == max_iter:
+            w = cut_lineage(w, "pagerank_state")
+            change = (
+                w.alias("a").join(previous.alias("b"), F.col("a.node").eqNullSafe(F.col("b.node")), "full_outer")
+                .select(
+                    F.abs(F.coalesce(F.col("a.w"), F.lit(0.0)) - F.coalesce(F.col("b.w"), F.lit(0.0))).alias("d"),
+                    (F.col("a.node").isNull() & F.col("b.node").isNull()).alias("is_base"),
+                )
+                .agg(F.sum("d").alias("d"), F.sum(F.when(F.col("is_base"), F.col("d"))).alias("base_d"))
+                .first()
             )
-            previous = ranks
-            if delta is not None and delta < tol:
+            previous = w
+            # every node moves by the base change plus its own change
+            if change["d"] is not None and change["d"] + (n - 1) * (change["base_d"] or 0.0) < tol:
                 break
-    if held is not None:
-        ranks = cut_lineage(ranks, "pagerank_ranks")
-        held.unpersist()
-    return ranks
+    base = w.where(F.col("node").isNull()).select("w")
+    ranks = nodes.join(w.where(F.col("node").isNotNull()), nodes["url"] == w["node"], "left").select(
+        "url", (F.coalesce(F.col("w"), F.lit(0.0)) + base.scalar()).alias("rank")
+    )
+    return cut_lineage(ranks, "pagerank_ranks")
