@@ -427,49 +427,75 @@ def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-def lenient_reports(parsed: DataFrame, k_urls: int = 10) -> dict[str, DataFrame]:
-    """The four reports of the lenient log job, through SQL over the view ``logs``.
+LENIENT_COUNTS_SPARK_SQL = """
+SELECT url, status, hour, ip, count(*) AS n, grouping_id(url, status, hour, ip) AS g
+FROM logs
+GROUP BY GROUPING SETS ((url), (status), (hour), (hour, ip))
+"""
+
+
+def lenient_report_counts(parsed: DataFrame) -> DataFrame:
+    """One pass over the parsed lines, exposed as the SQL view ``logs``: row
+    counts per URL, per status, per hour and per (hour, client).
 
-    Each is (report, item, count, rank); status items are the digits (null
-    status is one row with a null item), hour items the hour number.
+    Grouping sets make this a single scan and a single shuffle; the result
+    is small (distinct URLs, statuses, hours and hour-client pairs), and the
+    four reports are cut from it.
     """
-    spark = parsed.sparkSession
     parsed.createOrReplaceTempView("logs")
-    url_counts = spark.sql("""
-        SELECT 'top_urls' AS report, url AS item, count(*) AS count
-        FROM logs WHERE url != '' GROUP BY url""")
+    return parsed.sparkSession.sql(LENIENT_COUNTS_SPARK_SQL)
+
+
+def lenient_reports(counts: DataFrame, k_urls: int = 10) -> dict[str, DataFrame]:
+    """The four reports of the lenient log job from ``lenient_report_counts``.
+
+    Each is (report, item, count, rank): the ``k_urls`` most requested
+    non-empty URLs; every status (digits; a null status is one row with a
+    null item); requests per hour; distinct clients per hour. Hour items are
+    the hour number and are ranked by hour.
+    """
+    # grouping_id bits follow (url, status, hour, ip): 1 marks a column left out
+    url_counts = counts.where((F.col("g") == 0b0111) & (F.col("url") != "")).select(
+        F.lit("top_urls").alias("report"), F.col("url").alias("item"), F.col("n").alias("count")
+    )
     top = top_k(url_counts, k_urls, [F.desc("count"), F.asc("item")])
-    status = spark.sql("""
-        SELECT 'status' AS report, CAST(status AS STRING) AS item, count(*) AS count,
-               row_number() OVER (ORDER BY count(*) DESC, CAST(status AS STRING) ASC NULLS LAST) AS rank
-        FROM logs GROUP BY status""")
-    hourly = spark.sql("""
-        SELECT 'hourly' AS report, CAST(hour AS STRING) AS item, count(*) AS count,
-               row_number() OVER (ORDER BY hour) AS rank
-        FROM logs WHERE hour IS NOT NULL GROUP BY hour""")
-    unique = spark.sql("""
-        SELECT 'hourly_unique_ips' AS report, CAST(hour AS STRING) AS item, count(DISTINCT ip) AS count,
-               row_number() OVER (ORDER BY hour) AS rank
-        FROM logs WHERE hour IS NOT NULL GROUP BY hour""")
-    cast = lambda df: df.select("report", "item", F.col("count").cast("bigint"), F.col("rank").cast("int"))
-    return {"top_urls": cast(top), "status": cast(status), "hourly": cast(hourly), "hourly_unique_ips": cast(unique)}
+    by_count = Window.orderBy(F.desc("count"), F.asc_nulls_last("item"))  # at most 1000 statuses
+    status = counts.where(F.col("g") == 0b1011).select(
+        F.lit("status").alias("report"), F.col("status").cast("string").alias("item"), F.col("n").alias("count")
+    ).withColumn("rank", F.row_number().over(by_count))
+    by_hour = Window.orderBy("hour")  # at most 24 hours
+    hourly = counts.where((F.col("g") == 0b1101) & F.col("hour").isNotNull()).select(
+        F.lit("hourly").alias("report"), F.col("hour").cast("string").alias("item"), F.col("n").alias("count"),
+        F.row_number().over(by_hour).alias("rank"),
+    )
+    unique = (
+        counts.where((F.col("g") == 0b1100) & F.col("hour").isNotNull())
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(
+            F.lit("hourly_unique_ips").alias("report"), F.col("hour").cast("string").alias("item"), "count",
+            F.row_number().over(by_hour).alias("rank"),
+        )
+    )
+
+    def typed(df: DataFrame) -> DataFrame:
+        return df.select("report", "item", F.col("count").cast("bigint"), F.col("rank").cast("int"))
+
+    return {"top_urls": typed(top), "status": typed(status), "hourly": typed(hourly),
+            "hourly_unique_ips": typed(unique)}
 
 
 def access_log_spark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole lenient log job: parse, expose as a view, write four Parquet reports.
+    """Whole lenient log job: parse every line, expose the parsed lines as
+    the SQL view ``logs``, count them in one pass and write the four reports
+    as their own Parquet folders (replacing old output).
 
-    The parsed lines (four narrow columns) are persisted because four
-    reports read them. Returns the union of the reports, read back from the
-    written folders.
+    Returns the union of the reports, read back from the written folders.
     """
     out = work_dir(spark, "access_log_spark_report")
-    parsed = ops.parse_lenient(_lines(spark, tables_dir)).select("ip", "url", "status", "hour").persist()
-    try:
-        parts = []
-        for name, df in lenient_reports(parsed).items():
-            parts.append(materialize(df, os.path.join(out, name)))
-    finally:
-        parsed.unpersist()
+    parsed = ops.parse_lenient(_lines(spark, tables_dir)).select("ip", "url", "status", "hour")
+    counts = materialize(lenient_report_counts(parsed), os.path.join(out, "counts"))
+    parts = [materialize(df, os.path.join(out, name)) for name, df in lenient_reports(counts).items()]
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
