@@ -40,7 +40,7 @@ def test_strict_report_text_has_four_sections(spark, sf0001):
 def test_lenient_job_writes_four_parquet_reports(spark, sf0001):
     result = logs.access_log_spark_report(spark, sf0001)
     folder = _latest(_base(spark), "access_log_spark_report")
-    assert sorted(os.listdir(folder)) == ["hourly", "hourly_unique_ips", "status", "top_urls"]
+    assert sorted(os.listdir(folder)) == ["counts", "hourly", "hourly_unique_ips", "status", "top_urls"]
     counts = {r["report"]: r["n"] for r in result.groupBy("report").count().withColumnRenamed("count", "n").collect()}
     assert counts["top_urls"] == 10 and counts["hourly"] <= 24
 
