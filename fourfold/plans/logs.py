@@ -251,86 +251,107 @@ def top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per HTTP status with a short description, count descending."""
     return ops.status_distribution(_strict(spark, tables_dir))
 
 
 def top_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 clients with the most strictly parsed requests, ranked from 1."""
     return ops.top_ips(_strict(spark, tables_dir), 5).select("ip", "count", "rank")
 
 
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per written hour of day (0-23), pooled over all dates."""
     return ops.hourly_traffic(_strict(spark, tables_dir))
 
 
 def hourly_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written hour: requests and exact number of distinct clients."""
     return ops.hourly_unique_ips(_strict(spark, tables_dir))
 
 
 def approx_hourly_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written hour: requests and a HyperLogLog++ estimate of distinct clients."""
     return ops.approx_hourly_unique_ips(_strict(spark, tables_dir))
 
 
 def bandwidth_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL: total response bytes (64-bit) and requests."""
     return ops.bandwidth_by_url(_strict(spark, tables_dir))
 
 
 def hourly_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written hour: 4xx/5xx requests, all requests and their ratio."""
     return ops.hourly_error_rate(_strict(spark, tables_dir))
 
 
 def method_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per HTTP method as written (case kept)."""
     return ops.method_distribution(_strict(spark, tables_dir))
 
 
 def unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: all strictly parsed requests and exact distinct clients."""
     return ops.unique_ips(_strict(spark, tables_dir))
 
 
 def daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written calendar day: requests, distinct clients, bytes and errors."""
     return ops.daily_traffic(_strict(spark, tables_dir))
 
 
 def url_status_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL: requests in the 2xx, 3xx, 4xx, 5xx and other status classes, and in total."""
     return ops.url_status_classes(_strict(spark, tables_dir))
 
 
 def top_urls_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3 most requested URLs of each written hour."""
     return ops.top_urls_per_hour(_strict(spark, tables_dir), 3)
 
 
 def url_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL with errors: error requests, all requests and their ratio."""
     return ops.url_error_rate(_strict(spark, tables_dir))
 
 
 def status_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (method, status) pair."""
     return ops.status_by_method(_strict(spark, tables_dir))
 
 
 def client_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: requests, first and last written time, and active days."""
     return ops.client_activity_span(_strict(spark, tables_dir))
 
 
 def peak_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 busiest minutes of written time, ranked from 1."""
     return ops.peak_minutes(_strict(spark, tables_dir), 10)
 
 
 def ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each client: requests split by more than 30 minutes of inactivity."""
     return ops.ip_sessions(_strict(spark, tables_dir))
 
 
 def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most requested URLs with counts estimated from 64-bit URL hashes."""
     return ops.approx_top_urls(_strict(spark, tables_dir), 10)
 
 
 def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per status: requests and approximate median, 90th and 99th percentile size."""
     return ops.approx_size_quantiles(_strict(spark, tables_dir))
 
 
 def repeated_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log rows delivered more than once, with their number of copies."""
     return ops.repeated_log_lines(read_table(spark, tables_dir, "access_lines"))
 
 
 def log_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: lines, strictly parsed lines, lines with a usable hour, empty lines, rejects."""
     return ops.log_parse_quality(_lines(spark, tables_dir))
 
 

@@ -106,38 +106,47 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and their percentage per sentiment label."""
     return ops.sentiment_distribution(_scored(spark, tables_dir))
 
 
 def sentiment_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews and share of each sentiment label present."""
     return ops.sentiment_by_product(_scored(spark, tables_dir))
 
 
 def words_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts within each sentiment label."""
     return ops.words_by_sentiment(_scored(spark, tables_dir))
 
 
 def top_words_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most frequent tokens of each sentiment label."""
     return ops.top_words_by_sentiment(_scored(spark, tables_dir), 5)
 
 
 def rating_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the lexicon label agrees with the star rating."""
     return ops.rating_agreement(_scored(spark, tables_dir))
 
 
 def rating_sentiment_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per (star rating, sentiment label) pair."""
     return ops.rating_sentiment_crosstab(_scored(spark, tables_dir))
 
 
 def product_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: reviews, rated reviews, mean rating and mean score."""
     return ops.product_rating_summary(_scored(spark, tables_dir))
 
 
 def lexicon_word_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lexicon word: its polarity, occurrences and reviews holding it."""
     return ops.lexicon_word_hits(_reviews(spark, tables_dir))
 
 
 def duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review records found more than once, with their number of copies."""
     return ops.duplicate_reviews(read_table(spark, tables_dir, "reviews"))
 
 
@@ -199,6 +208,7 @@ def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
 
 
 def score_for_job(reviews: DataFrame, positive=sx.POSITIVE_WORDS, negative=sx.NEGATIVE_WORDS) -> DataFrame:
+    """The three review columns with tokens, score and label added."""
     return ops.score_reviews(reviews.select("product_id", "rating", "text"), positive, negative)
 
 

@@ -154,62 +154,77 @@ def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ queries
 def sales_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per category, revenue descending."""
     return ops.revenue_by(_sales(spark, tables_dir), "category")
 
 
 def revenue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per customer, revenue descending."""
     return ops.revenue_by(_sales(spark, tables_dir), "customer_id")
 
 
 def revenue_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per region as stored."""
     return ops.revenue_by(_sales(spark, tables_dir), "region")
 
 
 def revenue_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per seller."""
     return ops.revenue_by(_sales(spark, tables_dir), "seller_id")
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and sale lines per calendar month of the sale time."""
     return ops.monthly_revenue(_sales(spark, tables_dir))
 
 
 def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by category and region with per-category, per-region and grand totals."""
     return ops.revenue_cube(_sales(spark, tables_dir))
 
 
 def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 3 product names with the most revenue in each category."""
     return ops.top_products_per_category(_sales(spark, tables_dir), 3)
 
 
 def seller_rank_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense rank of every seller by revenue within each region."""
     return ops.seller_rank_by_region(_sales(spark, tables_dir))
 
 
 def daily_revenue_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sale date and its running total."""
     return ops.daily_revenue_running_total(_sales(spark, tables_dir))
 
 
 def daily_revenue_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sale date and the trailing seven-day average."""
     return ops.daily_revenue_moving_avg(_sales(spark, tables_dir), 7)
 
 
 def revenue_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's revenue and share of all revenue in percent."""
     return ops.revenue_share_by_category(_sales(spark, tables_dir))
 
 
 def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids on two or more rows, with their rows and distinct rows."""
     return ops.duplicate_transactions(_sales(spark, tables_dir))
 
 
 def customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: sale lines, first and last purchase, revenue."""
     return ops.customer_purchase_summary(_sales(spark, tables_dir))
 
 
 def approx_median_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: sale lines and approximate median and 95th percentile line revenue."""
     return ops.approx_median_line_value(_sales(spark, tables_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: sale lines and a HyperLogLog++ estimate of distinct customers."""
     return ops.approx_distinct_customers(_sales(spark, tables_dir))
 
 
@@ -242,6 +257,7 @@ def load_partitioned(sales: DataFrame, path: str) -> DataFrame:
 
 
 def sales_load_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales with sale date and line revenue, written partitioned by date."""
     return load_partitioned(_sales(spark, tables_dir), work_dir(spark, "sales_load_partitioned"))
 
 
@@ -281,6 +297,7 @@ def top_products_from_csv(spark: SparkSession, csv_path: str, out_dir: str, k: i
 
 
 def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole top-products job: revenue view, SQL top 10 product names, Parquet output."""
     return run_top_products_job(_sales(spark, tables_dir), work_dir(spark, "top_products_job"), 10)
 
 
@@ -303,14 +320,17 @@ def category_revenue_from_csv(spark: SparkSession, csv_path: str, out_dir: str)
 
 
 def category_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole transactions job: validate, set rejects aside, revenue per category as CSV."""
     return run_category_revenue_job(_txns(spark, tables_dir), work_dir(spark, "category_revenue_job"))
 
 
 def txn_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose quantity or price is not a number, with the reason."""
     return tx.quarantine(_txns(spark, tables_dir))
 
 
 def revenue_by_product_txn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact units and revenue per product from valid transactions."""
     return tx.revenue_by_product(_txns(spark, tables_dir))
 
 
