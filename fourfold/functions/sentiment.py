@@ -3,7 +3,7 @@
 A review's score is (positive tokens - negative tokens) / all tokens, where a
 token matches a lexicon word only when it is exactly equal (accents matter,
 repeats count each time). The label follows from fixed thresholds. Everything
-is built-in expressions evaluated in generated code, with no shuffle.
+is built-in expressions evaluated in the JVM, with no shuffle.
 """
 
 from __future__ import annotations
@@ -99,12 +99,12 @@ def exact_token_pattern(words) -> str:
 
 def text_score(text: Column | str, positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS,
                token_count: Column | None = None) -> Column:
-    """Score of a raw text under the Unicode tokeniser.
+    """Score of a raw text under the Unicode tokeniser, without a token array.
 
     Counts whole-token lexicon matches with two ``regexp_count`` passes over
-    the lower-cased text instead of a higher-order function over the token
-    array, which keeps the expression in generated code. ``token_count`` may
-    pass an already computed ``size(tokens)``.
+    the lower-cased text; it equals ``score(unicode_tokens(text))``. When the
+    token array is needed anyway, ``score`` on it is cheaper. ``token_count``
+    may pass an already computed ``size(tokens)``.
     """
     low = F.lower(_col(text))
     n = token_count if token_count is not None else F.size(unicode_tokens(text))

@@ -22,8 +22,11 @@ def score_reviews(reviews: DataFrame, positive=sx.POSITIVE_WORDS, negative=sx.NE
 
     Null or empty text has no tokens and scores 0.0 (neutral).
     """
+    # the token array is needed for the word reports anyway; scoring it with
+    # one pass of a higher-order aggregate measured faster than re-scanning
+    # the text with lexicon regular expressions
     with_tokens = reviews.withColumn("tokens", unicode_tokens(F.col(text_col)))
-    score = sx.text_score(F.col(text_col), positive, negative, token_count=F.size("tokens"))
+    score = sx.score("tokens", positive, negative)
     scored = with_tokens.withColumn("score", score).withColumn("sentiment", sx.label("score"))
     return scored if keep_tokens else scored.drop("tokens")
 
