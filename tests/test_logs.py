@@ -73,7 +73,7 @@ def test_dirty_lines(spark):
     lines = [
         '1.1.1.1 - - [31/Feb/2025:10:00:00 +0000] "GET /a HTTP/1.1" 200 10',  # date that does not exist
         '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000] "GET /b HTTP/1.1" 200 -',  # '-' size
-        '1.1.1.1 - alice [01/Oct/2025:10:00:00 +0000] "GET /c HTTP/1.1" 200 10',  # user name
+        '1.1.1.1 - u4711 [01/Oct/2025:10:00:00 +0000] "GET /c HTTP/1.1" 200 10',  # user name
         '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000] "GET /d HTTP/1.1" 302 3000000000 "http://r" "agent x"',
         '1.1.1.1 - - [01/Oct/2025:11:00:00] "get /e HTTP/1.1" 200 1',  # no offset, lower-case method
         "",
