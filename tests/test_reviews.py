@@ -10,6 +10,7 @@ import pytest
 from fourfold.operators import reviews as ops
 from fourfold.plans import reviews as plans
 
+# sample product reviews made up for the test
 TEN_REVIEWS = [
     ("PROD001", 5, "produto excelente! qualidade maravilhosa, super recomendo!"),
     ("PROD001", 5, "adorei! melhor compra que já fiz. perfeito!"),
