@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fourfold.plans import logs as log_plans
 from fourfold.plans import reviews as review_plans
+from fourfold.plans import text as text_plans
 from fourfold.sources.sinks import work_dir
 from fourfold.streaming import counts, merge
 
-WORD_COUNT_STREAM_SQL = """
-SELECT word, count(*)::BIGINT AS count
-FROM (SELECT unnest(regexp_extract_all(lower(regexp_replace(value,
-        '[^a-zA-Z0-9\\t-\\r\\x{1c}-\\x{1f}\\x{85}\\p{Z}]', '', 'g')), '[a-z0-9]+')) AS word FROM text_lines)
-GROUP BY word
-"""
+WORD_COUNT_STREAM_SQL = text_plans.WORD_COUNT_SQL
 LOG_STREAM_HOURLY_COUNTS_SQL = log_plans.HOURLY_TRAFFIC_SQL
 LOG_STREAM_URL_WINDOWS_SQL = f"""
 SELECT time_bucket(INTERVAL 10 MINUTE, t) AS window_start,
