@@ -184,3 +184,35 @@ def test_lines_without_offset(spark):
     strict = ops.parse_strict(df)
     assert strict.count() == 60
     assert ops.hourly_traffic(strict).count() == 0
+
+
+def test_string_cut_fields_equal_regex_groups(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from fourfold.functions import logparse as lp
+
+    rnd = random.Random(11)
+    nonspace = 'ab[]"/?=-.:%é'
+
+    def run(k=None):
+        return "".join(rnd.choice(nonspace) for _ in range(k or rnd.randint(1, 6)))
+
+    # random lines made up for the test: quotes, brackets and spaces in awkward places
+    lines = []
+    for _ in range(400):
+        ts = "".join(rnd.choice("01/Oct:+ [x") for _ in range(rnd.randint(0, 12))).replace("]", "")
+        tail = rnd.choice(["", " ", ' "ref" "ua x"', "abc", " 12 34"])
+        lines.append(f'{run()} - - [{ts}] "{run()} {run()} {run()}" {rnd.randint(0, 999)} {rnd.randint(0, 10**6)}{tail}')
+    df = spark.createDataFrame([(s,) for s in lines], "value string").where(lp.strict_match("value"))
+    parts = lp.strict_parts("value")
+    names = ["ip", "ts_raw", "method", "url", "protocol", "status", "size"]
+    cols = []
+    for i, name in enumerate(names, start=1):
+        cols += [parts[name].alias("cut_" + name), F.regexp_extract("value", lp.STRICT_PATTERN, i).alias("re_" + name)]
+    rows = df.select(*cols).collect()
+    assert len(rows) > 100
+    for r in rows:
+        for name in names:
+            assert r["cut_" + name] == r["re_" + name], (name, r)
