@@ -163,3 +163,25 @@ def test_whole_job_reads_text_files_and_writes_reports(spark, tmp_path):
     assert read("text")[:3] == ["data: 300", "big: 250", "is: 150"]
     assert len(read("top")) == 15 and read("top")[0] == "data: 300"
     assert read("totals") == ["unique_words: 18, total_words: 1600"]
+
+
+def test_tokenisers_match_python_definitions_on_random_text(spark):
+    import random
+    import re
+
+    rnd = random.Random(5)
+    pool = list("abcXYZ019 ._,'-!éÉç\t\r\n  　\u001c\u0085_ü") + ["😀"]
+    # random strings made up for the test
+    texts = ["".join(rnd.choice(pool) for _ in range(rnd.randint(0, 40))) for _ in range(300)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    got = {r["i"]: r for r in df.select(
+        "i", *[tokens("value", m).alias(m) for m in ("alnum", "light", "alpha", "unicode")]).collect()}
+    for i, t in enumerate(texts):
+        want = {
+            "alnum": re.sub(r"[^a-zA-Z0-9\s]", "", t).lower().split(),
+            "light": t.lower().replace(".", "").replace(",", "").split(),
+            "alpha": re.findall(r"[a-z]+", re.sub(r"[^a-z \r\n]", "", t.lower())),
+            "unicode": re.findall(r"[^\W]+", t.lower()),
+        }
+        for mode, toks in want.items():
+            assert list(got[i][mode]) == toks, (mode, repr(t))
