@@ -83,16 +83,15 @@ def tfidf_top_terms(lines: DataFrame, k: int = 10, mode: str = "alnum") -> DataF
     per_file = word_count_by_file(lines, mode)
     # N as a scalar subquery: evaluated once, then inlined as a literal.
     n_files = lines.agg(F.count_distinct("file_name")).scalar()
-    file_tokens = per_file.groupBy("file_name").agg(F.sum("count").alias("file_tokens"))
-    df = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    scored = (
-        per_file.join(file_tokens, "file_name")
-        .join(df, "word")
-        .select(
-            "file_name",
-            "word",
-            ((F.col("count") / F.col("file_tokens")) * F.log(n_files / F.col("df"))).alias("tf_idf"),
-        )
+    # Document frequency and file length as window aggregates over the
+    # (file, word) counts: one exchange by word, then one by file that the
+    # ranking reuses, instead of joining the counts with two aggregates.
+    with_df = per_file.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    by_file = Window.partitionBy("file_name")
+    scored = with_df.select(
+        "file_name",
+        "word",
+        ((F.col("count") / F.sum("count").over(by_file)) * F.log(n_files / F.col("df"))).alias("tf_idf"),
     )
     w = Window.partitionBy("file_name").orderBy(F.desc("tf_idf"), F.asc("word"))
     return (
