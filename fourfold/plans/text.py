@@ -226,11 +226,14 @@ def alpha_word_count_sql(lines: DataFrame, view: str = "documents") -> DataFrame
 def word_count_alpha_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole alpha-rule word count through the DataFrame and SQL interfaces.
 
-    Both forms are written as Parquet (``dataframe`` and ``sql`` folders); the
-    DataFrame form is returned, count descending.
+    Both forms are written as Parquet (``dataframe`` and ``sql`` folders) and
+    the 20 most frequent words as text (``top``); the DataFrame form is
+    returned, count descending.
     """
     out = work_dir(spark, "word_count_alpha_job")
     lines = _lines(spark, tables_dir)
     df_counts = materialize(ops.word_count(lines, "alpha", ordered=False), os.path.join(out, "dataframe"))
     write_parquet(alpha_word_count_sql(lines), os.path.join(out, "sql"))
+    top = ops.top_words(df_counts, 20).orderBy("rank")
+    write_lines(key_count_lines(top, "word", "count").coalesce(1), os.path.join(out, "top"))
     return df_counts.orderBy(F.desc("count"), F.asc("word"))
