@@ -86,3 +86,29 @@ def test_merge_is_additive_and_idempotent(spark, sf0001, tmp_path):
     want = sales_ops.daily_category_revenue(sales).select(
         "day", "category", F.col("revenue").cast("double"), "lines")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_changelog_replay_of_a_batch_replaces_it(spark, tmp_path):
+    from fourfold.streaming.changelog import ChangelogTable
+
+    table = ChangelogTable(str(tmp_path / "t"), ["k"])
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
+    # batch 1 replayed after a failure, with the values a retry computes
+    table.write_batch(spark.createDataFrame([("a", 6)], "k string, n bigint"), 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
+    empty = ChangelogTable(str(tmp_path / "none"), ["k"]).read(spark, "k string, n bigint")
+    assert empty.count() == 0
+
+
+def test_merge_stream_resumes_after_a_stop(spark, sf0001, tmp_path):
+    sales = read_table(spark, sf0001, "shop_sales")
+    files = _split_into_files(sales, str(tmp_path), 3)
+    source, target, ckpt = (str(tmp_path / n) for n in ("source", "target", "ckpt"))
+    _arrive(files[:2], source)
+    merge.merge_stream(spark, source, target, ckpt, max_files_per_trigger=1)
+    _arrive(files[2:], source)
+    got = merge.merge_stream(spark, source, target, ckpt, max_files_per_trigger=1)
+    want = sales_ops.daily_category_revenue(sales).select(
+        "day", "category", F.col("revenue").cast("double"), "lines")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
