@@ -161,3 +161,27 @@ def test_reduce_by_key_accepts_a_grouped_pandas_reducer(spark, sales):
     got = {r["key"]: r["value"] for r in keyed.reduce_by_key(
         ops.with_line_revenue(sales), "category", "line_revenue", middle).collect()}
     assert got == {"X": pytest.approx(0.3), "Y": pytest.approx(-4.0)}
+
+
+def test_category_revenue_matches_python_decimal_on_random_rows(spark):
+    import random
+    import re
+    from decimal import ROUND_HALF_UP
+
+    rnd = random.Random(3)
+    qty = ["1", "2", " 3 ", "2.5", "-1", "", "dois", "1O", "0.125", "10"]
+    price = ["189.90", "0.05", "9.99", "1", "N/A", "189,90", "", " 12.345 ", "-0.01", "1000.005"]
+    cats = ["Casa", "casa", "Casa ", "Móveis"]
+    # transaction rows made up for the test
+    rows = [(f"T{i}", "p", rnd.choice(cats), rnd.choice(qty), rnd.choice(price)) for i in range(400)]
+    df = spark.createDataFrame(rows, "transaction_id string, product string, category string, quantity string, "
+                                     "price string")
+    number = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+    want = {}
+    for _, _, c, q, p in rows:
+        q, p = q.strip(" "), p.strip(" ")
+        if number.fullmatch(q) and number.fullmatch(p):
+            want[c] = want.get(c, Decimal(0)) + Decimal(q) * Decimal(p)
+    want = {c: v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for c, v in want.items()}
+    got = {r["Categoria"]: r["Receita_Total"] for r in tx.category_revenue(df).collect()}
+    assert got == want
