@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.llm import bpe, language, personal, quality, rules
+from fourfold.llm import bpe, jaccard, language, personal, quality, rules
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(written(usual), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share most of their five-word shingles."""
+    return jaccard.similar_texts(table(spark, tables_dir, "documents"))
