@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.llm import bpe, jaccard, language, personal, quality, rules
+from fourfold.llm import bpe, jaccard, language, leaks, personal, quality, rules, warc
+from fourfold.sources.sinks import work_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +79,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share most of their five-word shingles."""
     return jaccard.similar_texts(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the place and similarity of each."""
+    return leaks.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page in WARC files and list what the files hold."""
+    folder = work_dir(spark, "warc")
+    files = warc.write_archives(table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(files, folder).drop("url")
