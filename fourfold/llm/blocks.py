@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21
 SPACES = b" \t\n\v\f\r"
-_ODD = 0x9E3779B97F4A7C15
-_ODD_INVERSE = pow(_ODD, -1, 1 << 64)
+ODD = 0x9E3779B97F4A7C15
+ODD_INVERSE = pow(ODD, -1, 1 << 64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -39,11 +39,11 @@ def byte_table(members: bytes) -> np.ndarray:
 
 
 WORD_BYTE = ~byte_table(SPACES)
-BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD))
 #: The same with A-Z taken as a-z.
 FOLDED_CODE = BYTE_CODE.copy()
 FOLDED_CODE[65:91] = BYTE_CODE[97:123]
-_powers = {_ODD: np.ones(1, np.uint64), _ODD_INVERSE: np.ones(1, np.uint64)}
+_powers = {ODD: np.ones(1, np.uint64), ODD_INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -110,7 +110,7 @@ def running_hash(data: np.ndarray, code: np.ndarray = BYTE_CODE) -> np.ndarray:
     """Prefix sums from which ``span_hash`` reads the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     terms = code[data]
-    terms *= powers(_ODD, len(data))
+    terms *= powers(ODD, len(data))
     np.cumsum(terms, out=sums[1:])
     return sums
 
@@ -118,7 +118,7 @@ def running_hash(data: np.ndarray, code: np.ndarray = BYTE_CODE) -> np.ndarray:
 def span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes give equal hashes anywhere."""
     values = sums[end] - sums[start]
-    values *= powers(_ODD_INVERSE, len(sums))[start]
+    values *= powers(ODD_INVERSE, len(sums))[start]
     return mix(values)
 
 

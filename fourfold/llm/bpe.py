@@ -217,42 +217,42 @@ def text_groups(batch: pa.RecordBatch, limit: int = 1 << 22) -> Iterator[pa.Reco
         row = last
 
 
-def encode(texts: DataFrame, ranks_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(texts: DataFrame, ranks_file: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Token ids of every whole text.
 
-    Returns ``id_col`` and ``token_ids`` (binary: little-endian unsigned
-    32-bit ids). ``ranks_file`` is the content of a .tiktoken rank file. Null
+    Returns ``id_col``, ``token_ids`` (binary: little-endian unsigned 32-bit
+    ids) and the columns named in ``keep``. ``ranks_file`` is the content of a .tiktoken rank file. Null
     and empty texts give no ids; repeated rows are encoded like any other;
     further input columns are ignored.
     """
     shared = texts.sparkSession.sparkContext.broadcast(ranks_file)
-    rows = texts.select(texts[id_col].alias("id"), texts[text_col].alias("text"))
+    rows = texts.select(texts[id_col].alias("id"), texts[text_col].alias("text"), *[texts[c] for c in keep])
+    more = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary(shared.value))
         for batch in batches:
             for part in text_groups(batch):
                 ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=[id_col, "token_ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), *part.columns[2:]], names=[id_col, "token_ids", *keep])
 
-    return rows.mapInArrow(run, f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, token_ids binary")
+    return rows.mapInArrow(run, f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, token_ids binary{more}")
 
 
-def decode(encoded: DataFrame, ranks_file: bytes, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
-    """Bytes of every row's token ids: ``id_col`` and ``decoded`` (binary).
+def decode(encoded: DataFrame, ranks_file: bytes, id_col: str = "doc_id", ids_col: str = "token_ids", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bytes of every row's token ids: ``id_col``, ``decoded`` (binary) and the columns in ``keep``.
 
     Null ids give empty bytes; an id outside the vocabulary is an error.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(ranks_file)
-    rows = encoded.select(encoded[id_col].alias("id"), encoded[ids_col].alias("ids"), *[c for c in encoded.columns if c not in (id_col, ids_col, "decoded")])
-    kept = [f for f in rows.schema.fields[2:]]
-    schema = ", ".join([f"`{id_col}` {rows.schema['id'].dataType.simpleString()}", "decoded binary", *[f"`{f.name}` {f.dataType.simpleString()}" for f in kept]])
+    rows = encoded.select(encoded[id_col].alias("id"), encoded[ids_col].alias("ids"), *[encoded[c] for c in keep])
+    more = "".join(f", `{c}` {encoded.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary(shared.value).tokens.__getitem__
         for batch in batches:
             for part in text_groups(batch):
                 texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary()), *part.columns[2:]], names=[id_col, "decoded", *[f.name for f in kept]])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary()), *part.columns[2:]], names=[id_col, "decoded", *keep])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, f"`{id_col}` {encoded.schema[id_col].dataType.simpleString()}, decoded binary{more}")

@@ -155,8 +155,9 @@ def likely_copies(percent: int) -> Callable:
                 signatures.append(None)
                 kept.append(None)
                 continue
-            own = grams[a:b][np.lexsort((grams[a:b], ranks[a:b]))]
-            signatures.append(hashlib.blake2b(np.sort(own).tobytes(), digest_size=16).hexdigest() if b - a == total else str(text))
+            own, at = np.unique(grams[a:b], return_index=True)
+            own = own[np.argsort(ranks[a:b][at], kind="stable")]
+            signatures.append(hashlib.blake2b(np.sort(own).tobytes(), digest_size=16).hexdigest() if len(own) == total else str(text))
             kept.append(own.tobytes())
         return pa.table({"id": runs[first, 0], "n": runs[first, 1], "signature": pa.array(signatures, pa.string()), "grams": pa.array(kept, pa.binary())})
 
@@ -333,7 +334,8 @@ def similar_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``id_col`` (long), ``n_shingles`` (size of the set) and
     ``component_id`` (smallest id reachable by links, itself included) for
-    every row. Ids must be distinct integers. A text with fewer than
+    every row. Ids must be distinct integers; rows without one are left out,
+    and a repeated row counts once. A text with fewer than
     ``words`` words has all of them as its one n-gram; null, empty and blank
     texts have none and are linked with nothing. Further input columns are
     ignored.
@@ -343,7 +345,7 @@ def similar_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     similar is compared.
     """
     spark = texts.sparkSession
-    rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_FRAGMENTS, -(-size // FRAGMENT_BYTES))
     known = (

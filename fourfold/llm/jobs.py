@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.llm import bpe, jaccard, language, leaks, personal, quality, rules, warc
+from fourfold.llm import bpe, jaccard, language, leaks, pages, passages, personal, quality, rules, warc
 from fourfold.sources.sinks import work_dir
 
 
@@ -26,7 +26,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = token_ranks()
     ids = bpe.encode(table(spark, tables_dir, "documents"), ranks)
     measured = ids.select("*", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"))
-    return bpe.decode(measured, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.decode(measured, ranks, keep=("n_tokens", "ids_sha256")).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def fold(parts: int) -> Column:
@@ -91,3 +91,14 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "warc")
     files = warc.write_archives(table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(files, folder).drop("url")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return pages.page_text(table(spark, tables_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut passages of 200 bytes or more that occur again out of every document."""
+    cut = passages.remove_repeats(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

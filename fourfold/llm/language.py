@@ -25,6 +25,8 @@ PER_LANGUAGE = 600
 RIDGE = 1e-2
 ROWS = 128
 UNKNOWN = "und"
+#: Below this score a text is like none of the languages; 0.5 is undecided.
+LEAST_SCORE = 0.25
 
 #: ASCII bytes that are no letters all count as a space.
 LETTERS = np.arange(256, dtype=np.uint32)
@@ -113,6 +115,26 @@ def identify(texts: DataFrame, model: LanguageModel, id_col: str = "doc_id", tex
     return rows.mapInArrow(run, f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, lang_pred string, score double")
 
 
+def keep_known(texts: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE, text_col: str = "text") -> DataFrame:
+    """The rows in a language of the model, with all their columns.
+
+    Texts without letters go, and those that are like no language. A model
+    without languages can only tell the former.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    at = texts.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if shared.value.languages:
+                kept = pa.array(predict(shared.value, batch.column(at))[1] >= least_score)
+            else:
+                kept = pc.match_substring_regex(pc.fill_null(batch.column(at), ""), r"\pL")
+            yield batch.filter(kept)
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def train(labels: DataFrame, texts: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``per_language`` rows of each label; see ``labelled_sample``."""
     return fit(labelled_sample(labels, texts, per_language))

@@ -78,13 +78,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     The payload is the page's text in UTF-8; null counts as empty, and so
     does a null URL. Of the pages with equal payloads of at least
     ``min_bytes``, the one with the largest id is stored, and the others
-    refer to it. Ids are unique integers. Further columns are ignored.
+    refer to it. Ids are unique
+    integers; pages without one are left out. Further columns are ignored.
 
     ``folder`` is a path or URI that all executors can write. Each attempt
     of a task writes a file of its own, so only the returned files count.
     """
     spark = pages.sparkSession
-    rows = pages.select(F.col(id_col).cast("long").alias("page"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"))
+    rows = pages.select(F.col(id_col).cast("long").alias("page"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload")).where("page is not null")
     keyed = rows.withColumn("same", F.when(F.length("payload") >= min_bytes, F.sha1("payload")).otherwise(F.concat(F.lit("page "), F.col("page"))))
     first = keyed.groupBy("same").agg(F.max("page").alias("first"), F.count("*").alias("copies"))
     copies = keyed.select("page", "same").join(first.where("copies > 1"), "same").where("page < first").select("page", "first")
