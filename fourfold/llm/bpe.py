@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from fourfold.llm.blocks import text_groups
+
 #: The split pattern published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longer pieces are merged with a heap, as padding them would be quadratic.
@@ -206,17 +207,6 @@ class Encoder:
         return out
 
 
-def text_groups(batch: pa.RecordBatch, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch (id, text or bytes) with about ``limit`` bytes each."""
-    size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-    row = 0
-    while row < batch.num_rows:
-        last = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
-        yield batch.slice(row, last - row)
-        row = last
-
-
 def encode(texts: DataFrame, ranks_file: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Token ids of every whole text.
 
