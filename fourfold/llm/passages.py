@@ -71,7 +71,8 @@ def segments(block: blocks.Block, length: int) -> tuple[np.ndarray, ...]:
     cuts = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
     first, many = strings[cuts], np.diff(np.append(cuts, len(strings)))
     at = anchor[cuts]
-    return owner[cuts], first, many, blocks.span_hash(sums, at, at + GRAM), blocks.span_hash(sums, first, first + many + length - 1)
+    # Anchors have the least hashes, so these are mixed again before they deal out work.
+    return owner[cuts], first, many, blocks.mix(blocks.span_hash(sums, at, at + GRAM) ^ np.uint64(GRAM)), blocks.span_hash(sums, first, first + many + length - 1)
 
 
 def cut_segments(length: int, parts: int):
@@ -84,7 +85,7 @@ def cut_segments(length: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for block in blocks.text_blocks(batch.column(1), 4 * blocks.BLOCK_BYTES):
+            for block in blocks.text_blocks(batch.column(1)):
                 text, first, many, anchor, whole = segments(block, length)
                 if not len(text):
                     continue
@@ -158,7 +159,7 @@ def send_texts(length: int, parts: int):
                         texts.append(data[first : first + many + length - 1])
                         runs.append((own, place, anchor))
                         held += len(texts[-1])
-                if held > 8 * blocks.BLOCK_BYTES:
+                if held > 2 * blocks.BLOCK_BYTES:
                     yield text_packets(runs, texts, parts)
                     runs, texts, held = [], [], 0
             if runs:
