@@ -27,6 +27,8 @@ PERCENT = 75
 FRAGMENT_BYTES = 32 << 20
 FRAGMENT_GRAMS = 2 << 20
 LEAST_FRAGMENTS = 64
+#: Bytes of text whose n-grams are packed at a time.
+PACKED_BYTES = 4 << 20
 PACKET = "part int, runs binary, sizes binary, grams binary, ranks binary"
 
 
@@ -100,7 +102,7 @@ def cut_texts(words: int, parts: int) -> Callable:
     """Send each text's n-grams to their fragments, and its size to its home."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in blocks.text_groups(whole, PACKED_BYTES)):
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             own = list(grams_of(batch.column(1), words))
             sizes = np.fromiter(map(len, own), np.int64, len(own))
