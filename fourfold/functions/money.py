@@ -17,11 +17,11 @@ PRICE_TYPE = "decimal(17,2)"
 
 # A number written as digits with an optional leading '-' and an optional
 # fraction, once leading and trailing spaces are removed.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-# Exact type for validated transaction numbers: up to 12 integer and 6
-# fractional digits each, so quantity × price is decimal(37,12) and stays
-# exact without Spark trimming its scale.
-NUMBER_TEXT_TYPE = "decimal(18,6)"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+# Validated transaction numbers have up to 18 integer and 9 fractional digits.
+# A longer one stops the job, as it could be neither kept nor rounded in silence.
+EXACT_PATTERN = r"^-?0*[0-9]{1,18}(\.[0-9]{1,9}0*)?\z"
+NUMBER_TEXT_TYPE = "decimal(27,9)"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,6 +47,25 @@ def is_number_text(text: Column | str) -> Column:
 
 
 def number_text(text: Column | str) -> Column:
-    """Trimmed number text as an exact decimal; null when not a number."""
+    """Trimmed number text as an exact decimal; null when not a number.
+
+    A number with more digits than ``NUMBER_TEXT_TYPE`` holds is an error.
+    """
     t = F.trim(_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(NUMBER_TEXT_TYPE))
+    too_long = F.raise_error(F.concat(F.lit("number with too many digits to be exact: "), t)).cast(NUMBER_TEXT_TYPE)
+    return F.when(t.rlike(EXACT_PATTERN), t.cast(NUMBER_TEXT_TYPE)).when(t.rlike(NUMBER_PATTERN), too_long)
+
+
+def exact_product(a: Column | str, b: Column | str) -> Column:
+    """The product of two validated numbers without rounding, as decimal(38,18).
+
+    A direct product would need more than 38 digits, so whole and fractional
+    parts are multiplied apart.
+    """
+    parts = []
+    for number in (_col(a), _col(b)):
+        whole = F.floor(number).cast("decimal(19,0)")
+        parts.append((whole, (number - whole).cast("decimal(9,9)")))
+    (a1, a2), (b1, b2) = parts
+    terms = [(x * y).cast("decimal(36,18)") for x, y in ((a1, b1), (a1, b2), (a2, b1), (a2, b2))]
+    return (terms[0] + terms[1] + terms[2] + terms[3]).cast("decimal(38,18)")

@@ -54,7 +54,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     passes ``damping`` of its rank along its out-edges in proportion to their
     weight; nodes without out-edges spread theirs evenly over all nodes; the
     rest is a uniform teleport. Iterates until the L1 change over
-    ``check_every`` steps is below ``tol`` (or ``max_iter`` steps).
+    ``check_every`` steps is below ``tol``; not getting there in ``max_iter`` steps is an error.
 
     Every node's rank is ``base + w(node)``, where the uniform ``base``
     (teleport plus spread dangling rank) is carried by one extra row with a
@@ -114,6 +114,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
             # every node moves by the base change plus its own change
             if change["d"] is not None and change["d"] + (n - 1) * (change["base_d"] or 0.0) < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} steps")
     base = w.where(F.col("node").isNull()).select("w")
     ranks = nodes.join(w.where(F.col("node").isNotNull()), nodes["url"] == w["node"], "left").select(
         "url", (F.coalesce(F.col("w"), F.lit(0.0)) + base.scalar()).alias("rank")

@@ -44,16 +44,15 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: Sequence
     return df.withColumn(rank_col, fn.over(w)).where(F.col(rank_col) <= k)
 
 
-def drop_null_group(aggregated: DataFrame, key: str, measure: str) -> DataFrame:
-    """Remove the group whose ``key`` is null from an aggregated table.
+def drop_null_group(aggregated: DataFrame, measure: str) -> DataFrame:
+    """Remove the group whose key is null from an aggregated table.
 
-    The predicate also reads the aggregate ``measure``, so the optimizer
-    keeps it after the aggregation. A plain ``key IS NOT NULL`` would be
+    ``measure`` counts the key's values (``count(key)``), so it is 0 for the
+    null group only, and the filter can't move below the aggregation. A plain ``key IS NOT NULL`` would be
     pushed down to the scan, where an expensive key (a parsed time, say)
     would be computed a second time for every input row.
     """
-    keep = F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col(measure).isNotNull())
-    return aggregated.where(keep)
+    return aggregated.where(F.col(measure) > 0)
 
 
 def share_of_total(df: DataFrame, value: str, pct_col: str = "pct", group: Sequence[str] = ()) -> DataFrame:

@@ -105,8 +105,8 @@ def top_ips(parsed: DataFrame, k: int = 5) -> DataFrame:
 
 def hourly_traffic(parsed: DataFrame) -> DataFrame:
     """``(hour, count)`` for hours of day with traffic, hour ascending."""
-    counts = parsed.groupBy("hour").agg(_count().alias("count"))
-    return drop_null_group(counts, "hour", "count").orderBy("hour")
+    counts = parsed.groupBy("hour").agg(F.count("hour").alias("count"))
+    return drop_null_group(counts, "count").orderBy("hour")
 
 
 def hourly_unique_ips(parsed: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def hourly_unique_ips(parsed: DataFrame) -> DataFrame:
     pre-aggregated rows: one shuffle of at most one row per client and hour
     per task.
     """
-    per_ip = drop_null_group(parsed.groupBy("hour", "ip").agg(_count().alias("n")), "hour", "n")
+    per_ip = drop_null_group(parsed.groupBy("hour", "ip").agg(F.count("hour").alias("n")), "n")
     return (
         per_ip.groupBy("hour")
         .agg(F.sum("n").cast("bigint").alias("total_accesses"), _count().alias("unique_ips"))
@@ -130,9 +130,9 @@ def approx_hourly_unique_ips(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     Memory per hour is one fixed-size sketch, however many clients exist.
     """
     est = parsed.groupBy("hour").agg(
-        _count().alias("total_accesses"), F.approx_count_distinct("ip", rsd).alias("unique_ips_est")
+        F.count("hour").alias("total_accesses"), F.approx_count_distinct("ip", rsd).alias("unique_ips_est")
     )
-    return drop_null_group(est, "hour", "total_accesses").orderBy("hour")
+    return drop_null_group(est, "total_accesses").orderBy("hour")
 
 
 def bandwidth_by_url(parsed: DataFrame) -> DataFrame:
@@ -146,9 +146,9 @@ def bandwidth_by_url(parsed: DataFrame) -> DataFrame:
 
 def hourly_error_rate(parsed: DataFrame) -> DataFrame:
     """``(hour, errors, total, error_rate)``; an error is a 4xx or 5xx status."""
-    counts = parsed.groupBy("hour").agg(F.count_if(lp.is_error("status")).alias("errors"), _count().alias("total"))
+    counts = parsed.groupBy("hour").agg(F.count_if(lp.is_error("status")).alias("errors"), F.count("hour").alias("total"))
     return (
-        drop_null_group(counts, "hour", "total")
+        drop_null_group(counts, "total")
         .withColumn("error_rate", F.col("errors") / F.col("total"))
         .orderBy("hour")
     )
@@ -173,11 +173,10 @@ def daily_traffic(parsed: DataFrame) -> DataFrame:
     timed = with_written_time(parsed).withColumn("day", F.to_date("t"))
     per_ip = drop_null_group(
         timed.groupBy("day", "ip").agg(
-            _count().alias("n"),
+            F.count("day").alias("n"),
             F.sum("size").alias("bytes"),
             F.count_if(lp.is_error("status")).alias("err"),
         ),
-        "day",
         "n",
     )
     return (
@@ -211,7 +210,7 @@ def url_status_classes(parsed: DataFrame) -> DataFrame:
 
 def top_urls_per_hour(parsed: DataFrame, k: int = 3) -> DataFrame:
     """``(hour, rank, url, count)``: the ``k`` most requested URLs per hour."""
-    counts = drop_null_group(parsed.groupBy("hour", "url").agg(_count().alias("count")), "hour", "count")
+    counts = drop_null_group(parsed.groupBy("hour", "url").agg(F.count("hour").alias("count")), "count")
     return top_k_per_group(counts, ["hour"], k, [F.desc("count"), F.asc("url")]).select(
         "hour", "rank", "url", "count"
     )
@@ -255,8 +254,7 @@ def peak_minutes(parsed: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, minute, count)``: the ``k`` busiest minutes of written time."""
     timed = with_written_time(parsed)
     counts = drop_null_group(
-        timed.groupBy(truncate_to_minute("t").alias("minute")).agg(_count().alias("count")),
-        "minute",
+        timed.groupBy(truncate_to_minute("t").alias("minute")).agg(F.count("t").alias("count")),
         "count",
     )
     return top_k(counts, k, [F.desc("count"), F.asc("minute")]).select("rank", "minute", "count")
@@ -278,8 +276,7 @@ def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
     ev = parsed.select("ip", F.unix_micros(lp.written_instant(F.col("ts_raw"))).alias("us"))
     buckets = drop_null_group(
         ev.groupBy("ip", F.floor(F.col("us") / gap_us).alias("bucket"))
-        .agg(F.min("us").alias("first"), F.max("us").alias("last"), _count().alias("n")),
-        "bucket",
+        .agg(F.min("us").alias("first"), F.max("us").alias("last"), F.count("us").alias("n")),
         "n",
     )
     w = Window.partitionBy("ip").orderBy("bucket")
@@ -297,25 +294,15 @@ def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
     ).drop("session")
 
 
-def approx_top_urls(parsed: DataFrame, k: int = 10) -> DataFrame:
+def approx_top_urls(parsed: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """``(url, count_est)``: the ``k`` most requested URLs in small memory.
 
-    URLs can be thousands of characters long, so they are counted by a 64-bit
-    hash instead: the aggregation state is 16 bytes per URL whatever its
-    length. A hash collision can only merge counts, so an estimate never
-    falls below the true count and a collision between heavy URLs has
-    probability about n^2 / 2^64. The text of the ``k`` winners is found
-    again with a broadcast of ``k`` hashes.
+    A frequent-items sketch keeps at most ``tracked`` URLs in each task and
+    after merging, however many there are. A count is off by at most 3.5 /
+    ``tracked`` of all requests.
     """
-    hashed = parsed.select(F.xxhash64("url").alias("h"))
-    top = top_k(hashed.groupBy("h").agg(_count().alias("count_est")), k, [F.desc("count_est"), F.asc("h")])
-    names = (
-        parsed.select(F.xxhash64("url").alias("h"), "url")
-        .join(F.broadcast(top.select("h")), "h", "left_semi")
-        .groupBy("h")
-        .agg(F.min("url").alias("url"))
-    )
-    return top.join(names, "h").select("url", "count_est")
+    top = parsed.agg(F.expr(f"approx_top_k(url, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).toDF("url", "count_est")
 
 
 def approx_size_quantiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -362,7 +349,7 @@ def log_parse_quality(lines: DataFrame) -> DataFrame:
             _count().alias("lines"),
             F.count_if(ok).alias("strict_ok"),
             F.count_if(ok & hour.isNotNull()).alias("with_hour"),
-            F.count_if(v.rlike("^ *$")).alias("empty"),
+            F.count_if(v.rlike(r"^ *\z")).alias("empty"),
         )
         .withColumn("rejected", F.col("lines") - F.col("strict_ok"))
         .select("host", "lines", "strict_ok", "with_hour", "empty", "rejected")

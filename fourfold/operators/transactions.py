@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.functions.money import is_number_text, number_text
+from fourfold.functions.money import exact_product, is_number_text, number_text
 
 TXN_COLUMNS = ("transaction_id", "product", "category", "quantity", "price")
 
@@ -49,7 +49,7 @@ def valid(txns: DataFrame) -> DataFrame:
     return (
         with_validation(txns)
         .where(F.col("reason").isNull())
-        .withColumn("revenue", F.col("q") * F.col("p"))
+        .withColumn("revenue", exact_product("q", "p"))
     )
 
 

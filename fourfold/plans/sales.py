@@ -51,7 +51,7 @@ FROM shop_sales GROUP BY CUBE (category, region)
 """
 
 TOP_PRODUCTS_JOB_SQL = f"""
-SELECT row_number() OVER (ORDER BY sum({_LR}) DESC NULLS LAST, product_name)::INTEGER AS rank,
+SELECT row_number() OVER (ORDER BY coalesce(sum({_LR}), 0) DESC, product_name)::INTEGER AS rank,
        product_name, {_REV} AS revenue
 FROM shop_sales WHERE product_name IS NOT NULL GROUP BY product_name QUALIFY rank <= 10
 """
@@ -266,7 +266,7 @@ SELECT product_name, CAST(coalesce(sum(total_value), 0) AS DOUBLE) AS revenue
 FROM sales
 WHERE product_name IS NOT NULL
 GROUP BY product_name
-ORDER BY sum(total_value) DESC NULLS LAST, product_name
+ORDER BY coalesce(sum(total_value), 0) DESC, product_name
 LIMIT {k}
 """
 

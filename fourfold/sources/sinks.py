@@ -48,8 +48,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write UTF-8 CSV with a header; quotes are doubled as Python's csv does."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+    """Write UTF-8 CSV with a header; quotes are doubled as Python's csv does,
+    and spaces around a value stay."""
+    df.write.mode(mode).option("header", True).option("escape", '"').option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

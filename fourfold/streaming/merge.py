@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from fourfold.operators.sales import daily_category_revenue
 from fourfold.sources.tables import SCHEMAS
-from fourfold.streaming.changelog import file_stream
+from fourfold.streaming.totals import file_stream
 
 KEYS = ("day", "category")
 _LOG = "_merged_batches"
@@ -80,17 +80,18 @@ def merge_batch(sales_batch: DataFrame, target_dir: str, batch_key: str) -> bool
     return True
 
 
-def merge_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-                 pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge every micro-batch of sales arriving in ``source_dir``.
+def merge_stream(spark: SparkSession, source: str, target_dir: str, checkpoint_dir: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge every micro-batch of sales arriving in ``source``.
 
-    Each micro-batch is one merge keyed by its batch id, so a batch that Spark
-    replays after a failure is recognised and skipped. Returns the target.
+    Each micro-batch is one merge keyed by its source, checkpoint and batch
+    id, so a batch that Spark replays after a failure is recognised and
+    skipped, and several sources can feed one target. Returns the target.
     """
-    stream = file_stream(spark, source_dir, SCHEMAS["shop_sales"], pattern, max_files_per_trigger)
+    stream = file_stream(spark, source, SCHEMAS["shop_sales"], max_files_per_trigger)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: merge_batch(df, target_dir, f"stream-{batch_id}"))
+        .foreachBatch(lambda df, batch_id: merge_batch(df, target_dir, f"{source} {checkpoint_dir} {batch_id}"))
         .trigger(availableNow=True)
         .start()
     )

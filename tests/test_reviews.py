@@ -10,48 +10,44 @@ import pytest
 from fourfold.operators import reviews as ops
 from fourfold.plans import reviews as plans
 
-# sample product reviews made up for the test
-TEN_REVIEWS = [
-    ("PROD001", 5, "produto excelente! qualidade maravilhosa, super recomendo!"),
-    ("PROD001", 5, "adorei! melhor compra que já fiz. perfeito!"),
-    ("PROD001", 4, "muito bom, atendeu minhas expectativas"),
-    ("PROD002", 1, "péssimo produto, qualidade horrível. não recomendo!"),
-    ("PROD002", 2, "decepcionante. muitos defeitos e problemas."),
-    ("PROD002", 5, "apesar dos reviews ruins, achei ótimo!"),
-    ("PROD003", 3, "produto normal, nada de especial"),
-    ("PROD003", 3, "nem bom nem ruim, mediano"),
-    ("PROD004", 5, "incrível! fantástico! top demais!"),
-    ("PROD004", 1, "pior compra da minha vida. horrível!"),
+# opinions on three invented products, made up for the test
+REVIEWS = [
+    ("CHA-1", 5, "chá excelente, aroma ótimo"),
+    ("CHA-1", 4, "bom, e chegou cedo"),
+    ("CHA-1", 2, "lata com defeito"),
+    ("VASO-2", 1, "vaso rachado"),
+    ("VASO-2", 5, "recomendo o vaso"),
+    ("VASO-2", 1, "terrível, virou lixo"),
+    ("VASO-2", 3, "o vaso é comum"),
+    ("LUVA-3", 4, "nunca serviu"),
 ]
 SCHEMA = "product_id string, rating int, text string"
 
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    return ops.score_reviews(spark.createDataFrame(TEN_REVIEWS, SCHEMA))
+    return ops.score_reviews(spark.createDataFrame(REVIEWS, SCHEMA))
 
 
-def test_labels_of_the_ten_reviews(scored):
+def test_labels(scored):
     labels = [r["sentiment"] for r in scored.collect()]
-    assert labels == ["positivo", "positivo", "positivo", "neutro", "negativo",
-                      "positivo", "neutro", "neutro", "positivo", "negativo"]
+    assert labels == ["positivo", "positivo", "negativo", "neutro", "positivo", "negativo", "neutro", "negativo"]
 
 
-def test_distribution_and_agreement_goldens(scored):
-    dist = {r["sentiment"]: (r["count"], round(r["pct"], 6)) for r in ops.sentiment_distribution(scored).collect()}
-    assert dist == {"negativo": (2, 20.0), "neutro": (3, 30.0), "positivo": (5, 50.0)}
+def test_distribution_and_agreement(scored):
+    dist = {r["sentiment"]: (r["count"], r["pct"]) for r in ops.sentiment_distribution(scored).collect()}
+    assert dist == {"negativo": (3, 37.5), "neutro": (2, 25.0), "positivo": (3, 37.5)}
     agree = {r["agreement"]: r["count"] for r in ops.rating_agreement(scored).collect()}
-    assert agree == {"match": 7, "mismatch": 3}
+    assert agree == {"match": 5, "mismatch": 3}
 
 
-def test_by_product_golden(scored):
+def test_by_product(scored):
     got = {(r["product_id"], r["sentiment"]): (r["count"], r["total_reviews"]) for r in
            ops.sentiment_by_product(scored).collect()}
     assert got == {
-        ("PROD001", "positivo"): (3, 3),
-        ("PROD002", "neutro"): (1, 3), ("PROD002", "negativo"): (1, 3), ("PROD002", "positivo"): (1, 3),
-        ("PROD003", "neutro"): (2, 2),
-        ("PROD004", "positivo"): (1, 2), ("PROD004", "negativo"): (1, 2),
+        ("CHA-1", "positivo"): (2, 3), ("CHA-1", "negativo"): (1, 3),
+        ("VASO-2", "neutro"): (2, 4), ("VASO-2", "positivo"): (1, 4), ("VASO-2", "negativo"): (1, 4),
+        ("LUVA-3", "negativo"): (1, 1),
     }
 
 
@@ -61,19 +57,19 @@ def test_top_words_keep_five_per_label(scored):
     for r in top:
         per.setdefault(r["sentiment"], []).append((r["rank"], r["word"], r["count"]))
     assert {k: len(v) for k, v in per.items()} == {"positivo": 5, "negativo": 5, "neutro": 5}
-    assert sorted(per["neutro"])[:2] == [(1, "nem", 2), (2, "produto", 2)]
+    assert sorted(per["neutro"])[:2] == [(1, "vaso", 2), (2, "comum", 1)]
 
 
 def test_top_words_with_first_seen_ties(spark):
-    rows = [(i,) + r for i, r in enumerate(TEN_REVIEWS)]
+    rows = [(i,) + r for i, r in enumerate(REVIEWS)]
     df = spark.createDataFrame(rows, "seq int, " + SCHEMA)
     top = ops.top_words_by_sentiment(ops.score_reviews(df), 5, order_col="seq").orderBy("sentiment", "rank")
     per = {}
     for r in top.collect():
         per.setdefault(r["sentiment"], []).append((r["word"], r["count"]))
-    assert per["positivo"] == [("produto", 1), ("excelente", 1), ("qualidade", 1), ("maravilhosa", 1), ("super", 1)]
-    assert per["negativo"] == [("decepcionante", 1), ("muitos", 1), ("defeitos", 1), ("e", 1), ("problemas", 1)]
-    assert per["neutro"] == [("produto", 2), ("nem", 2), ("péssimo", 1), ("qualidade", 1), ("horrível", 1)]
+    assert per["positivo"] == [("chá", 1), ("excelente", 1), ("aroma", 1), ("ótimo", 1), ("bom", 1)]
+    assert per["negativo"] == [("lata", 1), ("com", 1), ("defeito", 1), ("terrível", 1), ("virou", 1)]
+    assert per["neutro"] == [("vaso", 2), ("rachado", 1), ("o", 1), ("é", 1), ("comum", 1)]
 
 
 @pytest.mark.parametrize(
@@ -119,13 +115,14 @@ def test_review_job_round_trips_quotes_commas_and_newlines(spark, tmp_path):
         ("P1", 5, 'diz "ótimo", e mais'),
         ("P1", 1, "linha um\nlinha dois, ruim"),
         ("P2", None, "café ☕ top\r\nfim"),
+        ("P2", 4, "  bom dia  "),
     ]
-    df = spark.createDataFrame(TEN_REVIEWS + tricky, SCHEMA)
+    df = spark.createDataFrame(REVIEWS + tricky, SCHEMA)
     out = str(tmp_path / "job")
     scored = plans.run_review_job(df, out)
-    assert scored.count() == 13
+    assert scored.count() == 12
     back = read_csv_text(spark, os.path.join(out, "scored_csv"), ["product_id", "rating", "text"], multiline=True)
-    assert sorted(r["text"] for r in back.collect()) == sorted(t for _, _, t in TEN_REVIEWS + tricky)
+    assert sorted(r["text"] for r in back.collect()) == sorted(t for _, _, t in REVIEWS + tricky)
     dist_dir = os.path.join(out, "sentiment_distribution.txt")
     lines = [line for f in sorted(os.listdir(dist_dir)) if f.startswith("part")
              for line in open(os.path.join(dist_dir, f), encoding="utf-8").read().splitlines()]

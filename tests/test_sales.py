@@ -185,3 +185,53 @@ def test_category_revenue_matches_python_decimal_on_random_rows(spark):
     want = {c: v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for c, v in want.items()}
     got = {r["Categoria"]: r["Receita_Total"] for r in tx.category_revenue(df).collect()}
     assert got == want
+
+
+def test_long_numbers_stay_exact(spark):
+    from fourfold.operators import transactions as txns
+
+    # invented amounts at the edges of what is exact
+    rows = [("1", "1234567890123.00", "a"), ("0.0000001", "10000000.00", "b"), ("-2.5", "0.000000001", "c"), ("1", "5.00\r", "d"), ("1", "5.00\n", "d")]
+    table = spark.createDataFrame([("t", "p", c, q, p) for q, p, c in rows], "transaction_id string, product string, category string, quantity string, price string")
+    got = {r["category"]: r["revenue"] for r in txns.valid(table).collect()}
+    assert got == {"a": Decimal("1234567890123"), "b": Decimal(1), "c": Decimal("-0.0000000025")}
+    assert txns.quarantine(table).count() == 2
+    too_long = table.limit(1).withColumn("price", F.lit("0.0000000000001"))
+    with pytest.raises(Exception, match="too many digits"):
+        txns.valid(too_long).collect()
+
+
+def test_unpriced_product_ranks_above_a_negative_one(spark, tmp_path):
+    from fourfold.plans.sales import run_top_products_job
+
+    rows = [("returned", -1, 5.0), ("unpriced", 1, None), ("sold", 1, 2.0)]
+    sales = spark.createDataFrame(rows, "product_name string, quantity int, price double")
+    assert [r["product_name"] for r in run_top_products_job(sales, str(tmp_path)).orderBy("rank").collect()] == ["sold", "unpriced", "returned"]
+
+
+def test_forecast_counts_days_without_sales_and_starts_after_the_last_day(spark):
+    import datetime as dt
+
+    from fourfold.operators.learn import daily_revenue_forecast
+
+    start = dt.datetime(2025, 1, 6)
+    rows = [("weekly", 1, 70.0, start + dt.timedelta(days=7 * k)) for k in range(8)]
+    rows += [("daily", 1, 10.0, start + dt.timedelta(days=k)) for k in range(63)]
+    sales = spark.createDataFrame(rows, "category string, quantity int, price double, sold_at timestamp_ntz")
+    ahead = daily_revenue_forecast(sales, 7).where("kind = 'forecast'").collect()
+    assert {r["day"] for r in ahead} == {dt.date(2025, 3, 10) + dt.timedelta(days=k) for k in range(7)}
+    assert 40 < sum(r["forecast_revenue"] for r in ahead if r["category"] == "weekly") < 90
+
+
+def test_approximate_sales_figures_within_bounds(spark, sf0001):
+    from fourfold.plans import sales as plans
+
+    table = plans._sales(spark, sf0001)
+    exact = {r["region"]: r["n"] for r in table.groupBy("region").agg(F.countDistinct("customer_id").alias("n")).collect()}
+    for row in plans.approx_distinct_customers(spark, sf0001).collect():
+        assert abs(row["customers_est"] - exact[row["region"]]) <= max(2, 0.05 * exact[row["region"]])
+    medians = plans.approx_median_line_value(spark, sf0001).collect()
+    lines = table.selectExpr("category", "quantity * price AS v").where("v is not null")
+    for row in medians:
+        own = sorted(r["v"] for r in lines.where(F.col("category").eqNullSafe(row["category"])).collect())
+        assert own[int(0.47 * len(own))] - 0.01 <= row["p50"] <= own[min(len(own) - 1, int(0.53 * len(own)) + 1)] + 0.01

@@ -88,17 +88,42 @@ def test_merge_is_additive_and_idempotent(spark, sf0001, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_changelog_replay_of_a_batch_replaces_it(spark, tmp_path):
-    from fourfold.streaming.changelog import ChangelogTable
-
-    table = ChangelogTable(str(tmp_path / "t"), ["k"])
-    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint"), 0)
-    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
-    # batch 1 replayed after a failure, with the values a retry computes
-    table.write_batch(spark.createDataFrame([("a", 6)], "k string, n bigint"), 1)
-    assert sorted(map(tuple, table.read(spark).collect())) == [("a", 6), ("b", 2)]
-    empty = ChangelogTable(str(tmp_path / "none"), ["k"]).read(spark, "k string, n bigint")
-    assert empty.count() == 0
+def test_replayed_batch_counts_once_and_totals_are_summed_up(spark, tmp_path):
+    from fourfold.streaming.totals import BatchTotals
+
+    table = BatchTotals(str(tmp_path / "t"), ["k"], summed_every=3)
+    for batch_id in (0, 1, 1, 2, 2, 3, 4, 4):
+        table.write_batch(spark.createDataFrame([("a", 10**batch_id), ("b", 1)], "k string, n bigint"), batch_id)
+    assert sorted(map(tuple, table.read(spark, "k string, n bigint").collect())) == [("a", 11111), ("b", 5)]
+    assert BatchTotals(str(tmp_path / "none"), ["k"]).read(spark, "k string, n bigint").count() == 0
+
+
+def _log_table(spark, folder, lines):
+    rows = spark.createDataFrame([("h", None, s) for s in lines], "host string, received_at timestamp_ntz, value string")
+    rows.write.mode("append").parquet(os.path.join(folder, "access_lines.parquet"))
+
+
+def test_registered_stream_reads_a_folder_table_and_resumes(spark, tmp_path):
+    from fourfold.plans import streams
+
+    # a line from the far future must not shut out those that come weeks late
+    line = '10.0.0.1 - - [{}:10:05:00 +0000] "GET /x HTTP/1.1" 200 1'
+    tables, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _log_table(spark, tables, [line.format("01/Oct/2025"), line.format("01/Jan/2099")])
+    assert streams.log_stream_url_windows(spark, tables, state).count() == 2
+    _log_table(spark, tables, [line.format("01/Oct/2025"), line.format("02/Sep/2025")])
+    got = {str(r["window_start"])[:10]: r["count"] for r in streams.log_stream_url_windows(spark, tables, state).collect()}
+    assert got == {"2025-10-01": 2, "2099-01-01": 1, "2025-09-02": 1}
+
+
+def test_two_sources_merge_into_one_target(spark, sf0001, tmp_path):
+    sales = read_table(spark, sf0001, "shop_sales")
+    files = _split_into_files(sales, str(tmp_path), 2)
+    target = str(tmp_path / "target")
+    for k, file in enumerate(files):
+        _arrive([file], str(tmp_path / f"source{k}"))
+        got = merge.merge_stream(spark, str(tmp_path / f"source{k}"), target, str(tmp_path / f"ckpt{k}"))
+    assert got.agg(F.sum("lines")).first()[0] == sales.where("sold_at is not null and category is not null").count()
 
 
 def test_merge_stream_resumes_after_a_stop(spark, sf0001, tmp_path):

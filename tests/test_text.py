@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from fourfold.functions.tokenize import tokens
 from fourfold.operators import text as ops
 
-FIVE_SENTENCES = [
-    "Big Data is the future of technology",
-    "Data Science uses Big Data analytics",
-    "The future is Data driven and Big",
-    "Big Data Analytics is important for business",
-    "Machine Learning needs Big Data",
+SENTENCES = [
+    "Rivers carry sand to the sea",
+    "Sand on the beach meets sand from rivers",
+    "The sea gives sand back",
+    "Wind moves the beach",
+    "Gulls sleep on posts",
 ]
 
 
@@ -45,27 +45,27 @@ def test_empty_blank_and_null_give_no_tokens(spark):
     assert _tokens(spark, None, "unicode") == []
 
 
-def test_five_sentences_golden(spark):
+def test_sentence_counts(spark):
     from fourfold.sources.tables import lines_from_strings
 
-    lines = lines_from_strings(spark, FIVE_SENTENCES)
+    lines = lines_from_strings(spark, SENTENCES)
     counts = {r["word"]: r["count"] for r in ops.word_count(lines, "alnum").collect()}
-    assert counts["data"] == 6 and counts["big"] == 5 and counts["is"] == 3
-    assert counts["the"] == counts["future"] == counts["analytics"] == 2
-    assert len(counts) == 18 and sum(counts.values()) == 32
+    assert counts["sand"] == counts["the"] == 4
+    assert counts["beach"] == counts["on"] == counts["rivers"] == counts["sea"] == 2
+    assert len(counts) == 17 and sum(counts.values()) == 27
     totals = ops.corpus_totals(lines).first()
-    assert (totals["unique_words"], totals["total_words"]) == (18, 32)
+    assert (totals["unique_words"], totals["total_words"]) == (17, 27)
 
 
 def test_repeated_indented_file_counts_fifty_times_in_every_mode(spark):
     rows = []
     for _ in range(50):
-        rows += ["    " + s + "." for s in FIVE_SENTENCES] + ["   "]
+        rows += ["    " + s + "." for s in SENTENCES] + ["   "]
     rows.append("")
     lines = spark.createDataFrame([(s,) for s in rows], "value string")
     for mode in ("alnum", "light", "alpha", "unicode"):
         counts = {r["word"]: r["count"] for r in ops.word_count(lines, mode).collect()}
-        assert counts["data"] == 300 and len(counts) == 18 and sum(counts.values()) == 1600, mode
+        assert counts["sand"] == 200 and len(counts) == 17 and sum(counts.values()) == 1350, mode
 
 
 def test_empty_input_gives_one_row_of_zeros(spark):
@@ -147,22 +147,22 @@ def test_whole_job_reads_text_files_and_writes_reports(spark, tmp_path):
     src.mkdir()
     lines = []
     for _ in range(50):
-        lines += ["    " + s + "." for s in FIVE_SENTENCES] + ["   "]
+        lines += ["    " + s + "." for s in SENTENCES] + ["   "]
     (src / "a.txt").write_text("\n".join(lines[:150]) + "\n", encoding="utf-8")
     (src / "b.txt").write_text("\n".join(lines[150:]) + "\n", encoding="utf-8")
     df = read_lines(spark, str(src), with_file=True)
     assert df.select("file_name").distinct().count() == 2
     out = run_word_count_job(df.select("value"), str(tmp_path / "out"), "alnum", 15)
-    assert [tuple(r) for r in out["totals"].collect()] == [(18, 1600)]
+    assert [tuple(r) for r in out["totals"].collect()] == [(17, 1350)]
 
     def read(folder):
         d = tmp_path / "out" / folder
         return [ln for f in sorted(os.listdir(d)) if f.startswith("part")
                 for ln in (d / f).read_text(encoding="utf-8").splitlines()]
 
-    assert read("text")[:3] == ["data: 300", "big: 250", "is: 150"]
-    assert len(read("top")) == 15 and read("top")[0] == "data: 300"
-    assert read("totals") == ["unique_words: 18, total_words: 1600"]
+    assert read("text")[:3] == ["sand: 200", "the: 200", "beach: 100"]
+    assert len(read("top")) == 15 and read("top")[0] == "sand: 200"
+    assert read("totals") == ["unique_words: 17, total_words: 1350"]
 
 
 def test_tokenisers_match_python_definitions_on_random_text(spark):
