@@ -21,11 +21,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourfold.llm.samples import STEPS
 from fourfold.sources.sinks import materialize, work_dir
 
 #: First bytes of a skippable frame that holds a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
+#: About so many records, and so much of each, train the dictionary.
 SAMPLE_RECORDS = 600
 SAMPLE_BYTES = 16 << 10
 LEVEL = 3
@@ -89,7 +91,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     keyed = rows.withColumn("same", F.when(F.length("payload") >= min_bytes, F.sha1("payload")).otherwise(F.concat(F.lit("page "), F.col("page"))))
     first = keyed.groupBy("same").agg(F.max("page").alias("first"), F.count("*").alias("copies"))
     copies = keyed.select("page", "same").join(first.where("copies > 1"), "same").where("page < first").select("page", "first")
-    sample = rows.orderBy(F.xxhash64("page")).select("page", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload")).limit(SAMPLE_RECORDS).collect()
+    share = min(1.0, SAMPLE_RECORDS / max(1, rows.count()))
+    sample = rows.where(F.pmod(F.xxhash64("page"), F.lit(STEPS)) < int(share * STEPS))
+    sample = sample.select("page", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload")).orderBy("page").collect()
     dictionary = build_dictionary([record(r["page"], r["url"], bytes(r["payload"]), r["page"], payload_digest(bytes(r["payload"])), date) for r in sample])
     shared = spark.sparkContext.broadcast(dictionary)
 
