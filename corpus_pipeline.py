@@ -10,40 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.llm import bpe, jaccard, language, leaks, personal
-from fourfold.llm.jobs import table, token_ranks
+from fourfold.llm.jobs import limit_batches, table, token_ranks
 from fourfold.sources.sinks import materialize, work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in the languages that the labelled ones are written in."""
+    limit_batches(spark)
     labels = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
     return language.keep_known(docs, language.train(labels, docs.select(F.col("doc_id").alias("id"), "text")))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    limit_batches(spark)
     copies = jaccard.similar_texts(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    limit_batches(spark)
     return leaks.without_leaks(docs, table(spark, tables_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put placeholders where documents hold personal data."""
+    limit_batches(spark)
     masked = personal.mask(docs, personal.fit(personal.labelled_examples()))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode documents; ``text`` is what the ids decode to."""
-    ranks = token_ranks()
+    limit_batches(spark)
     kept = ("lang", "source")
-    encoded = bpe.encode(docs, ranks, keep=kept).withColumn("n_tokens", (F.length("token_ids") / 4).cast("long"))
-    decoded = bpe.decode(encoded, ranks, keep=(*kept, "n_tokens", "token_ids"))
-    return decoded.select("doc_id", F.col("decoded").cast("string").alias("text"), *kept, "n_tokens", "token_ids")
+    encoded = bpe.encode(docs, token_ranks(), keep=kept, decoded=True)
+    count = (F.length("token_ids") / 4).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", F.col("decoded").cast("string").alias("text"), *kept, count, "token_ids")
 
 
 STAGES = [

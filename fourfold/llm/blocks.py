@@ -1,6 +1,6 @@
 """Words, hashes and shingles of many texts at once, as numpy arrays.
 
-An Arrow column of texts is cut into blocks of about a megabyte of UTF-8
+An Arrow column of texts is cut into blocks of about half a megabyte of UTF-8
 bytes. Words are runs of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return. A text that is longer than a block makes
 a block of its own; null counts as empty.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 SPACES = b" \t\n\v\f\r"
 ODD = 0x9E3779B97F4A7C15
 ODD_INVERSE = pow(ODD, -1, 1 << 64)
@@ -91,7 +91,7 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         row = last
 
 
-def text_groups(batch: pa.RecordBatch, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def text_groups(batch: pa.RecordBatch, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Slices of a batch (id, text or bytes) with about ``limit`` bytes each."""
     size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
     ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])

@@ -26,7 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Longer pieces are merged with a heap, as padding them would be quadratic.
 LONG_PIECE = 128
 #: Pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -207,24 +207,32 @@ class Encoder:
         return out
 
 
-def encode(texts: DataFrame, ranks_file: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_ids(known: Vocabulary, rows: list[bytes | None]) -> list[bytes]:
+    """The bytes that each row of little-endian 32-bit ids stands for."""
+    token = known.tokens.__getitem__
+    return [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in rows]
+
+
+def encode(texts: DataFrame, ranks_file: bytes, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = (), decoded: bool = False) -> DataFrame:
     """Token ids of every whole text.
 
     Returns ``id_col``, ``token_ids`` (binary: little-endian unsigned 32-bit
-    ids) and the columns named in ``keep``. ``ranks_file`` is the content of a .tiktoken rank file. Null
+    ids) and the columns named in ``keep``; with ``decoded`` also what the
+    ids decode to, made in the same pass as by ``decode``. ``ranks_file`` is the content of a .tiktoken rank file. Null
     and empty texts give no ids; repeated rows are encoded like any other;
     further input columns are ignored.
     """
     shared = texts.sparkSession.sparkContext.broadcast(ranks_file)
     rows = texts.select(texts[id_col].alias("id"), texts[text_col].alias("text"), *[texts[c] for c in keep])
-    more = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
+    more = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in keep) + ", decoded binary" * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary(shared.value))
         for batch in batches:
             for part in text_groups(batch):
                 ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), *part.columns[2:]], names=[id_col, "token_ids", *keep])
+                again = [pa.array(decode_ids(encoder.vocabulary, ids), pa.binary())] if decoded else []
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), *part.columns[2:], *again], names=[id_col, "token_ids", *keep, *["decoded"] * decoded])
 
     return rows.mapInArrow(run, f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, token_ids binary{more}")
 
@@ -239,10 +247,9 @@ def decode(encoded: DataFrame, ranks_file: bytes, id_col: str = "doc_id", ids_co
     more = "".join(f", `{c}` {encoded.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary(shared.value).tokens.__getitem__
         for batch in batches:
             for part in text_groups(batch):
-                texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column(1).to_pylist()]
+                texts = decode_ids(vocabulary(shared.value), part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary()), *part.columns[2:]], names=[id_col, "decoded", *keep])
 
     return rows.mapInArrow(run, f"`{id_col}` {encoded.schema[id_col].dataType.simpleString()}, decoded binary{more}")

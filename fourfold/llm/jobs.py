@@ -12,7 +12,17 @@ from fourfold.llm import bpe, jaccard, language, leaks, pages, passages, persona
 from fourfold.sources.sinks import work_dir
 
 
+#: Texts can be long, so batches sent to Python hold fewer rows than Spark's default.
+ROWS_PER_BATCH = 2000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory that a batch of texts takes in an executor and its Python worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -23,10 +33,13 @@ def token_ranks(folder: str | None = None) -> bytes:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return counts and digests."""
-    ranks = token_ranks()
-    ids = bpe.encode(table(spark, tables_dir, "documents"), ranks)
-    measured = ids.select("*", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"))
-    return bpe.decode(measured, ranks, keep=("n_tokens", "ids_sha256")).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    ids = bpe.encode(table(spark, tables_dir, "documents"), token_ranks(), decoded=True)
+    return ids.select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def fold(parts: int) -> Column:
