@@ -30,6 +30,9 @@ STRICT_PATTERN = (
     rf'^({_NS}+) - - \[([^\]]*)\] "({_NS}+) ({_NS}+) ({_NS}+)" ([0-9]+) ([0-9]+)'
 )
 
+# A strict line that goes on with a quoted referrer and a quoted user agent.
+REFERRED_PATTERN = STRICT_PATTERN + ' "[^"]*" "[^"]*"'
+
 # Lenient extractions, each applied on its own.
 LENIENT_IP = rf"^({_NS}+)"
 LENIENT_TS = r"\[([^\]]*)\]"
@@ -129,7 +132,8 @@ def strict_match(value: Column | str) -> Column:
 
 
 def strict_parts(value: Column | str = "value") -> dict[str, Column]:
-    """The seven strict fields as text, for lines that match ``strict_match``.
+    """The seven strict fields as text, for lines that match ``strict_match``,
+    and ``rest``: the line from its size on.
 
     A matching line has a fixed shape, so its fields are cut out with plain
     string functions instead of one regular-expression pass per field: the
@@ -152,6 +156,7 @@ def strict_parts(value: Column | str = "value") -> dict[str, Column]:
         "protocol": F.substring(proto_quote, 1, F.length(proto_quote) - 1),
         "status": tokens[3],
         "size": F.regexp_extract(tokens[4], "^[0-9]+", 0),
+        "rest": tokens[4],
     }
 
 
@@ -178,6 +183,12 @@ def strict_fields(value: Column | str = "value") -> list[Column]:
     ]
 
 
+def referrer_and_agent(value: Column | str = "value") -> list[Column]:
+    """``referrer`` and ``user_agent`` of lines that match ``REFERRED_PATTERN``."""
+    quoted = F.split(strict_field(value, "rest"), '"', 5)
+    return [quoted[1].alias("referrer"), quoted[3].alias("user_agent")]
+
+
 def lenient_fields(value: Column | str = "value") -> list[Column]:
     """The six independent extractions plus ``hour``; keeps every line."""
     v = _col(value)

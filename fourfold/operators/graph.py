@@ -1,16 +1,12 @@
 """PageRank of URLs over the graph of consecutive requests of each client.
 
-Edges come from each client's requests in (time, url) order. Ordering all
-requests of a client in one window would put a client that makes a third of
-the traffic into one task, so requests are ordered within (client, hour)
-buckets instead, and each bucket's first request is linked to the previous
-bucket's last one through per-bucket summaries, which are small (one row per
-client and hour).
-
-The iteration needs no per-step global sum (see ``pagerank``), so steps are
-chained lazily and saved with a reliable checkpoint every few steps, which
-bounds both the plan size and the recomputation after a lost executor, and
-gives the convergence check.
+Edges come from each client's visits in (time, url) order. Ordering all visits
+of a client in one window would put a client that makes a third of the traffic
+into one task. So repeats within an instant are merged first, visits are
+ordered within (client, few seconds) buckets, and each bucket's first visit is
+linked to the bucket before through per-bucket summaries.
+
+Ranks are iterated over integer node ids; URLs come back in only at the end.
 """
 
 from __future__ import annotations
@@ -19,18 +15,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
-from fourfold.sources.sinks import cut_lineage
+from fourfold.sources.sinks import materialize, work_dir
 
 
-def transition_edges(parsed: DataFrame, bucket_minutes: int = 60) -> DataFrame:
-    """``(src, dst, weight)``: how often a client went from ``src`` to ``dst``.
+def visits(parsed: DataFrame) -> DataFrame:
+    """``(ip, us, url)``: the distinct visits of each client with a valid written time.
 
-    Requests with no valid written time are dropped; consecutive requests
-    with the same URL add no edge.
+    A request repeated in the same instant adds no transition, so one row is enough.
     """
     us = F.unix_micros(lp.written_instant(F.col("ts_raw")))
-    timed = parsed.select("ip", "url", us.alias("us")).where(F.col("us").isNotNull())
-    bucketed = timed.withColumn("bucket", F.floor(F.col("us") / (bucket_minutes * 60_000_000)))
+    merged = parsed.select("ip", us.alias("us"), "url").groupBy("ip", "us", "url").agg(F.count("us").alias("n"))
+    return merged.where(F.col("n") > 0).select("ip", "us", "url")
+
+
+def transition_edges(visited: DataFrame, bucket_seconds: int = 10) -> DataFrame:
+    """``(src, dst, weight)``: how often a client went from ``src`` to ``dst``.
+
+    ``visited`` is ``(ip, us, url)`` without repeats, as ``visits`` gives it.
+    Consecutive visits to the same URL add no edge.
+    """
+    bucketed = visited.withColumn("bucket", F.floor(F.col("us") / (bucket_seconds * 1_000_000)))
     inner_w = Window.partitionBy("ip", "bucket").orderBy("us", "url")
     inner = bucketed.select(
         F.lag("url").over(inner_w).alias("src"), F.col("url").alias("dst")
@@ -53,71 +57,50 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     ``edges`` is ``(src, dst, weight)`` and ``nodes`` is ``(url)``. A node
     passes ``damping`` of its rank along its out-edges in proportion to their
     weight; nodes without out-edges spread theirs evenly over all nodes; the
-    rest is a uniform teleport. Iterates until the L1 change over
-    ``check_every`` steps is below ``tol``; not getting there in ``max_iter`` steps is an error.
-
-    Every node's rank is ``base + w(node)``, where the uniform ``base``
-    (teleport plus spread dangling rank) is carried by one extra row with a
-    null key. The transition table gets edges from that row to every node
-    (weight: the node's total in-probability) and edges from every dangling
-    node into it, so one join and one aggregation per step move both the
-    edge flow and the dangling mass; no step needs a separate global sum.
+    rest is a uniform teleport.
+
+    Teleport and spread rank give every node the same amount, so the ranks are
+    a multiple of the solution of ``x = 1 + damping * inflow(x)``. That is what
+    gets iterated: a step is one join and one aggregation, with no sum over all
+    nodes, and nodes without in-edges (``x = 1``) take no rows. Steps are
+    chained and saved every ``check_every``, until what is left to change is
+    below ``tol`` of the total; not getting there in ``max_iter`` steps is an error.
     """
     spark = edges.sparkSession
-    nodes = cut_lineage(nodes.select("url").distinct(), "pagerank_nodes")
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "url string, rank double")
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    moves = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-    moves = cut_lineage(moves, "pagerank_moves")
-    into = moves.groupBy("dst").agg(F.sum("p").alias("p")).select(
-        F.lit(None).cast("string").alias("src"), "dst", "p"
+
+    def saved(df: DataFrame) -> DataFrame:
+        return materialize(df, work_dir(spark, "pagerank"))
+
+    ids = saved(nodes.select("url").distinct().withColumn("id", F.monotonically_increasing_id()))
+    n = ids.count()
+    named = saved(
+        edges.join(ids.select(F.col("url").alias("src"), F.col("id").alias("s")), "src")
+        .join(ids.select(F.col("url").alias("dst"), F.col("id").alias("d")), "dst")
+        .select("s", "d", "weight")
     )
-    dangling = nodes.join(out_w.select(F.col("src").alias("url")), "url", "left_anti")
-    n_dangling = dangling.count()
-    to_mass = dangling.select(F.col("url").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p"))
-    mass_loop = spark.createDataFrame([(None, None, float(n_dangling))], "src string, dst string, p double")
-    transitions = cut_lineage(moves.unionByName(into).unionByName(to_mass).unionByName(mass_loop), "pagerank_edges")
-
-    def step(w: DataFrame) -> DataFrame:
-        # w: (node, w); node null holds base. Output w for the next step:
-        # damping x inflow for real nodes, the new base for the null row.
-        inflow = (
-            w.join(transitions, w["node"].eqNullSafe(transitions["src"]))
-            .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("p")).alias("inflow"))
-        )
-        return inflow.select(
-            F.col("dst").alias("node"),
-            F.when(F.col("dst").isNull(), F.lit((1.0 - damping) / n) + damping * F.col("inflow") / n)
-            .otherwise(damping * F.col("inflow"))
-            .alias("w"),
+    out = named.groupBy("s").agg(F.sum("weight").alias("out"))
+    moves = saved(named.join(out, "s").select("s", "d", (F.col("weight") / F.col("out")).alias("p")))
+
+    def step(x: DataFrame) -> DataFrame:
+        inflow = F.sum(F.col("p") * F.coalesce("x", F.lit(1.0)))
+        return moves.join(x, moves["s"] == x["id"], "left").groupBy(F.col("d").alias("id")).agg(
+            (1.0 + damping * inflow).alias("x")
         )
 
-    w = spark.createDataFrame([(None, 1.0 / n)], "node string, w double")
-    previous = w
-    for k in range(1, max_iter + 1):
-        w = step(w)
-        if k % check_every == 0 or k == max_iter:
-            w = cut_lineage(w, "pagerank_state")
-            change = (
-                w.alias("a").join(previous.alias("b"), F.col("a.node").eqNullSafe(F.col("b.node")), "full_outer")
-                .select(
-                    F.abs(F.coalesce(F.col("a.w"), F.lit(0.0)) - F.coalesce(F.col("b.w"), F.lit(0.0))).alias("d"),
-                    (F.col("a.node").isNull() & F.col("b.node").isNull()).alias("is_base"),
-                )
-                .agg(F.sum("d").alias("d"), F.sum(F.when(F.col("is_base"), F.col("d"))).alias("base_d"))
-                .first()
-            )
-            previous = w
-            # every node moves by the base change plus its own change
-            if change["d"] is not None and change["d"] + (n - 1) * (change["base_d"] or 0.0) < tol:
-                break
+    x = spark.createDataFrame([], "id bigint, x double")
+    shrink = damping**check_every
+    for _ in range(0, max_iter, check_every):
+        before = x
+        for _ in range(check_every):
+            x = step(x)
+        x = saved(x)
+        moved = x.join(before.withColumnRenamed("x", "old"), "id", "left").agg(
+            F.coalesce(F.sum(F.abs(F.col("x") - F.coalesce("old", F.lit(1.0)))), F.lit(0.0)).alias("change"),
+            F.coalesce(F.sum(F.col("x") - 1.0), F.lit(0.0)).alias("above_one"),
+        ).first()
+        total = n + moved["above_one"]
+        if moved["change"] * shrink / (1 - shrink) <= tol * total:
+            break
     else:
         raise RuntimeError(f"ranks did not settle within {max_iter} steps")
-    base = w.where(F.col("node").isNull()).select("w")
-    ranks = nodes.join(w.where(F.col("node").isNotNull()), nodes["url"] == w["node"], "left").select(
-        "url", (F.coalesce(F.col("w"), F.lit(0.0)) + base.scalar()).alias("rank")
-    )
-    return cut_lineage(ranks, "pagerank_ranks")
+    return ids.join(x, "id", "left").select("url", (F.coalesce("x", F.lit(1.0)) / F.lit(float(total))).alias("rank"))

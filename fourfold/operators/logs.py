@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
-from fourfold.functions.timecols import from_wall_micros, truncate_to_minute
+from fourfold.functions.timecols import from_wall_micros, truncate_to_minute, wall_micros
 from fourfold.operators.keyed import drop_null_group, top_k, top_k_per_group
 
 # Short descriptions of the common HTTP statuses; any other status is
@@ -354,3 +354,81 @@ def log_parse_quality(lines: DataFrame) -> DataFrame:
         .withColumn("rejected", F.col("lines") - F.col("strict_ok"))
         .select("host", "lines", "strict_ok", "with_hour", "empty", "rejected")
     )
+
+
+def top_referrers_and_agents(lines: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
+    """``(report, rank, item, count)``: the ``k`` most frequent referrers
+    ('referrers') and user agents ('user_agents') of the lines that carry both.
+
+    An empty field or ``-`` names nothing and isn't counted. One aggregation
+    counts both reports.
+    """
+    carried = lines.where(F.col(value).rlike(lp.REFERRED_PATTERN)).select(*lp.referrer_and_agent(value))
+    items = carried.select(F.explode(F.array(
+        F.struct(F.lit("referrers").alias("report"), F.col("referrer").alias("item")),
+        F.struct(F.lit("user_agents").alias("report"), F.col("user_agent").alias("item")),
+    )).alias("p")).select("p.*")
+    counts = items.groupBy("report", "item").agg(_count().alias("count")).where(~F.col("item").isin("", "-"))
+    return top_k_per_group(counts, ["report"], k, [F.desc("count"), F.asc("item")]).select(
+        "report", "rank", "item", "count"
+    )
+
+
+def error_incidents(parsed: DataFrame, times_usual: int = 2) -> DataFrame:
+    """Runs of consecutive hours with an unusually high share of errors.
+
+    An hour is bad when its share of 4xx and 5xx answers is more than
+    ``times_usual`` times the share over the whole log; an hour without
+    requests ends a run. Returns ``(incident_start, incident_end, requests,
+    errors, error_rate)``. Everything after the first aggregation works on
+    one row per hour of the log's time span.
+    """
+    hour_us = 3_600_000_000
+    hour = F.floor(F.unix_micros(lp.written_instant("ts_raw")) / hour_us)
+    hours = drop_null_group(
+        parsed.select(hour.alias("h"), "status").groupBy("h").agg(
+            F.count("h").alias("requests"), F.count_if(lp.is_error("status")).alias("errors")
+        ),
+        "requests",
+    )
+    exact = "decimal(18,0)"  # products of two counts may not fit 64 bits
+    whole = Window.partitionBy()
+    share = F.col("errors").cast(exact) * F.sum("requests").over(whole).cast(exact)
+    usual = F.sum("errors").over(whole).cast(exact) * F.col("requests").cast(exact)
+    bad = hours.withColumn("bad", share > usual * times_usual).where("bad")
+    runs = bad.withColumn("run", F.col("h") - F.row_number().over(Window.orderBy("h")))
+    return runs.groupBy("run").agg(
+        from_wall_micros(F.min("h") * hour_us).alias("incident_start"),
+        from_wall_micros((F.max("h") + 1) * hour_us).alias("incident_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+    ).select("incident_start", "incident_end", "requests", "errors",
+             (F.col("errors") / F.col("requests")).alias("error_rate"))
+
+
+def arrival_delays(parsed: DataFrame) -> DataFrame:
+    """Per host: lines and exact 50th, 95th and 99th percentile and largest
+    delay between the written time and the arrival, in whole seconds (rounded up).
+
+    Both times are read off the same clock, so a delay can be negative. Lines
+    are first counted per host and delay, so a busy host costs one row per
+    distinct delay and not one per line.
+    """
+    late = wall_micros("received_at") - F.unix_micros(lp.written_instant("ts_raw"))
+    delays = parsed.select("host", late.alias("late")).select(
+        "host", F.expr("(late + 999999 - pmod(late + 999999, 1000000)) div 1000000").alias("delay")
+    )
+    counts = drop_null_group(delays.groupBy("host", "delay").agg(F.count("delay").alias("n")), "n")
+    by_host = Window.partitionBy("host")
+    ranked = counts.select(
+        "host", "delay", "n",
+        F.sum("n").over(by_host.orderBy("delay")).alias("upto"),
+        F.sum("n").over(by_host).alias("lines"),
+    )
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("lines") * percent, F.col("delay"))).alias(f"p{percent}_s")
+
+    return ranked.groupBy("host").agg(
+        F.max("lines").alias("lines"), reached(50), reached(95), reached(99), F.max("delay").alias("max_s")
+    )

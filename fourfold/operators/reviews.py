@@ -152,3 +152,34 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
+
+
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """The last delivered version of each review of a feed.
+
+    ``feed`` is (feed_no, review_id, product_id, rating, text) with feed_no the
+    order of arrival. Adds ``copies``, the deliveries of the review, and
+    ``first_no``, its first arrival.
+    """
+    version = F.struct("product_id", "rating", "text")
+    return feed.groupBy("review_id").agg(
+        F.max_by(version, "feed_no").alias("v"), F.count(F.lit(1)).alias("copies"), F.min("feed_no").alias("first_no")
+    ).select("review_id", "v.*", "copies", "first_no")
+
+
+def mark_reposts(reviews: DataFrame) -> DataFrame:
+    """Add ``repost_of``: the review that first said the same of the product.
+
+    ``reviews`` is as ``latest_versions`` gives it. Product and text compare
+    exactly; an original, and a text that is null or only spaces, has null.
+    Originals are found by aggregation, and only those posted again are
+    joined back, so a text posted by very many is split like any hot join key.
+    """
+    said = F.trim("text") != ""
+    originals = reviews.where(said).groupBy("product_id", "text").agg(
+        F.min_by("review_id", "first_no").alias("original"), F.count(F.lit(1)).alias("posts")
+    ).where("posts > 1").drop("posts")
+    marked = reviews.join(originals, ["product_id", "text"], "left")
+    return marked.select(
+        *reviews.columns, F.when(F.col("original") != F.col("review_id"), F.col("original")).alias("repost_of")
+    )

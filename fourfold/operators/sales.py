@@ -246,3 +246,58 @@ def daily_category_revenue(sales: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
         )
     )
+
+
+def baskets(sales: DataFrame) -> DataFrame:
+    """``(products, customers)``: each set of product names that some customers
+    have bought over time, and how many customers bought exactly that set.
+
+    Returns, guests and unknown quantities are no purchases. A set is at most
+    as long as the catalogue, however much a customer buys.
+    """
+    bought = sales.where("customer_id IS NOT NULL AND product_name IS NOT NULL AND quantity > 0")
+    sets = bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_name")).alias("products"))
+    return sets.groupBy("products").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def products_bought_together(sets: DataFrame) -> DataFrame:
+    """How many customers bought both products of each pair, and the pair's lift.
+
+    ``sets`` is as ``baskets`` gives it. Pairs are formed once for each set of
+    products, not for each customer. Returns ``(product_a, product_b,
+    customers, customers_a, customers_b, lift)`` with ``product_a`` the lower name.
+    """
+    everyone = sets.agg(F.sum("customers")).scalar()
+    buyers = sets.select(F.explode("products").alias("product"), "customers").groupBy("product").agg(
+        F.sum("customers").alias("buyers")
+    )
+    first = sets.select("customers", "products", F.posexplode("products").alias("i", "product_a"))
+    pairs = first.select(
+        "customers", "product_a", F.explode(F.expr("slice(products, i + 2, size(products))")).alias("product_b")
+    ).groupBy("product_a", "product_b").agg(F.sum("customers").alias("customers"))
+    a = buyers.select(F.col("product").alias("product_a"), F.col("buyers").alias("customers_a"))
+    b = buyers.select(F.col("product").alias("product_b"), F.col("buyers").alias("customers_b"))
+    lift = F.col("customers") / F.col("customers_a") * (everyone / F.col("customers_b"))
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "customers", "customers_a", "customers_b", lift.alias("lift")
+    )
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """``(cohort, months_later, customers, cohort_size, retention)``: of the
+    customers who first bought in a month, how many bought in each later one.
+
+    Each customer is reduced to the set of months in which they bought; the
+    rest works on one row per pair of months.
+    """
+    bought = sales.where("customer_id IS NOT NULL AND sold_at IS NOT NULL AND quantity > 0")
+    month = F.year("sold_at") * 12 + F.month("sold_at") - 1
+    active = bought.groupBy("customer_id").agg(F.collect_set(month).alias("months"))
+    cohorts = active.select(F.array_min("months").alias("first"), F.explode("months").alias("month")).groupBy(
+        "first", (F.col("month") - F.col("first")).alias("months_later")
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    return cohorts.withColumn("cohort_size", size).select(
+        F.expr("make_date(first div 12, first % 12 + 1, 1)").alias("cohort"), "months_later", "customers",
+        "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -9,11 +9,11 @@ task, shuffled by word and merged, so a billion lines cost one shuffle of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourfold.functions.tokenize import alnum_tokens, is_blank, strip_whitespace, tokens
-from fourfold.operators.keyed import top_k
+from fourfold.operators.keyed import top_k, top_k_per_group
 
 
 def words(lines: DataFrame, mode: str = "alnum", text_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -83,22 +83,25 @@ def tfidf_top_terms(lines: DataFrame, k: int = 10, mode: str = "alnum") -> DataF
     per_file = word_count_by_file(lines, mode)
     # N as a scalar subquery: evaluated once, then inlined as a literal.
     n_files = lines.agg(F.count_distinct("file_name")).scalar()
-    # Document frequency and file length as window aggregates over the
-    # (file, word) counts: one exchange by word, then one by file that the
-    # ranking reuses, instead of joining the counts with two aggregates.
-    with_df = per_file.withColumn("df", F.count(F.lit(1)).over(Window.partitionBy("word")))
-    by_file = Window.partitionBy("file_name")
-    scored = with_df.select(
-        "file_name",
-        "word",
-        ((F.col("count") / F.sum("count").over(by_file)) * F.log(n_files / F.col("df"))).alias("tf_idf"),
-    )
-    w = Window.partitionBy("file_name").orderBy(F.desc("tf_idf"), F.asc("word"))
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("file_name", "rank", "word", "tf_idf")
+    # Joined back, not taken in windows: a word that every file holds would be
+    # one window in one task, while a join splits it.
+    files = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    lengths = per_file.groupBy("file_name").agg(F.sum("count").alias("length"))
+    scored = per_file.join(files, "word").join(lengths, "file_name").select(
+        "file_name", "word", ((F.col("count") / F.col("length")) * F.log(n_files / F.col("df"))).alias("tf_idf")
     )
+    best = top_k_per_group(scored, ["file_name"], k, [F.desc("tf_idf"), F.asc("word")])
+    return best.select("file_name", "rank", "word", "tf_idf")
+
+
+def word_index(lines: DataFrame, mode: str = "alnum") -> DataFrame:
+    """``(word, file_name, line_nos)``: where each word occurs.
+
+    ``line_nos`` are the numbers of the lines that hold the word, ascending,
+    each once. A row lists the lines of one file only.
+    """
+    found = lines.select("file_name", "line_no", F.explode(F.array_distinct(tokens("value", mode))).alias("word"))
+    return found.groupBy("word", "file_name").agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
 
 def bigram_count(lines: DataFrame, mode: str = "alnum", text_col: str = "value") -> DataFrame:

@@ -159,6 +159,35 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, date_trunc('minute', t))::INTE
 FROM {_S} WHERE t IS NOT NULL GROUP BY 2 QUALIFY rank <= 10
 """
 
+REFERRER_REPORT_SQL = rf"""
+WITH c AS (SELECT regexp_extract(value, '{_STRICT_RE} "([^"]*)" "([^"]*)"', 8) AS r,
+                  regexp_extract(value, '{_STRICT_RE} "([^"]*)" "([^"]*)"', 9) AS a
+           FROM access_lines WHERE regexp_matches(value, '{_STRICT_RE} "[^"]*" "[^"]*"')),
+i AS (SELECT 'referrers' AS report, r AS item FROM c UNION ALL SELECT 'user_agents', a FROM c)
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY count(*) DESC, item)::INTEGER AS rank,
+       item, count(*)::BIGINT AS count
+FROM i WHERE item NOT IN ('', '-') GROUP BY report, item QUALIFY rank <= 10
+"""
+
+ERROR_INCIDENTS_SQL = f"""
+WITH h AS (SELECT date_trunc('hour', t) AS h, count(*) AS n,
+                  count(*) FILTER (WHERE status BETWEEN 400 AND 599) AS e
+           FROM {_S} WHERE t IS NOT NULL GROUP BY 1),
+b AS (SELECT * FROM h WHERE e * (SELECT sum(n) FROM h) > 2 * n * (SELECT sum(e) FROM h)),
+r AS (SELECT *, h - row_number() OVER (ORDER BY h) * INTERVAL 1 HOUR AS run FROM b)
+SELECT min(h)::TIMESTAMP AS incident_start, (max(h) + INTERVAL 1 HOUR)::TIMESTAMP AS incident_end,
+       sum(n)::BIGINT AS requests, sum(e)::BIGINT AS errors, sum(e) / sum(n) AS error_rate
+FROM r GROUP BY run
+"""
+
+LATE_LINE_DELAY_SQL = f"""
+WITH d AS (SELECT host, ceil((epoch_us(received_at) - epoch_us(t)) / 1000000)::BIGINT AS d
+           FROM {_S} WHERE t IS NOT NULL AND received_at IS NOT NULL)
+SELECT host, count(*)::BIGINT AS lines, quantile_disc(d, 0.5) AS p50_s, quantile_disc(d, 0.95) AS p95_s,
+       quantile_disc(d, 0.99) AS p99_s, max(d) AS max_s
+FROM d GROUP BY host
+"""
+
 IP_SESSIONS_SQL = f"""
 WITH s AS (SELECT ip, t FROM {_S} WHERE t IS NOT NULL),
 g AS (SELECT ip, t, CASE WHEN lag(t) OVER (PARTITION BY ip ORDER BY t) IS NULL
@@ -432,22 +461,41 @@ def report_text(report: DataFrame) -> DataFrame:
     return body.unionByName(heads).coalesce(1).sortWithinPartitions("s", "r").select("value")
 
 
-def access_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole strict log report: top 5 URLs, statuses, top 5 clients, hourly.
+def run_log_report(lines: DataFrame, out_dir: str) -> DataFrame:
+    """The strict log report over a table of lines, written under ``out_dir``
+    (replacing old output) as a text file with a heading per section, then one
+    'item: count' line per row. Returns the report's rows.
 
-    Writes the report as a text file (a heading per section, then one
-    'item: count' line per row) and returns its rows.
+    The counts of every item are stored in ``counts``, so that the four
+    sections read a small table instead of each parsing the log again.
     """
-    out = work_dir(spark, "access_log_report")
-    # The counts are written once, so the four sections read a small table
-    # instead of each re-parsing the log (their filters would otherwise be
-    # pushed below the shared aggregation).
-    counts = materialize(strict_report_counts(_lines(spark, tables_dir)), os.path.join(out, "counts"))
-    report = materialize(rank_report(counts), os.path.join(out, "rows"))
-    write_lines(report_text(report), os.path.join(out, "report"))
+    counts = materialize(strict_report_counts(lines), os.path.join(out_dir, "counts"))
+    report = materialize(rank_report(counts), os.path.join(out_dir, "rows"))
+    write_lines(report_text(report), os.path.join(out_dir, "report"))
     return report
 
 
+def access_log_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole strict log report: top 5 URLs, statuses, top 5 clients, hourly."""
+    return run_log_report(_lines(spark, tables_dir), out_dir or work_dir(spark, "access_log_report"))
+
+
+def referrer_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 10 most frequent referrers and user agents, written as a table."""
+    top = ops.top_referrers_and_agents(_lines(spark, tables_dir))
+    return materialize(top, out_dir or work_dir(spark, "referrer_report"))
+
+
+def error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which more than twice the usual share of requests failed."""
+    return ops.error_incidents(_strict(spark, tables_dir))
+
+
+def late_line_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: how late its lines arrive, to set how long streams must wait."""
+    return ops.arrival_delays(_strict(spark, tables_dir))
+
+
 LENIENT_COUNTS_SPARK_SQL = """
 SELECT url, status, hour, ip, count(*) AS n, grouping_id(url, status, hour, ip) AS g
 FROM logs
@@ -506,14 +554,14 @@ def lenient_reports(counts: DataFrame, k_urls: int = 10) -> dict[str, DataFrame]
             "hourly_unique_ips": typed(unique)}
 
 
-def access_log_spark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def access_log_spark_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole lenient log job: parse every line, expose the parsed lines as
     the SQL view ``logs``, count them in one pass and write the four reports
     as their own Parquet folders (replacing old output).
 
     Returns the union of the reports, read back from the written folders.
     """
-    out = work_dir(spark, "access_log_spark_report")
+    out = out_dir or work_dir(spark, "access_log_spark_report")
     parsed = ops.parse_lenient(_lines(spark, tables_dir)).select("ip", "url", "status", "hour")
     counts = materialize(lenient_report_counts(parsed), os.path.join(out, "counts"))
     parts = [materialize(df, os.path.join(out, name)) for name, df in lenient_reports(counts).items()]
@@ -525,10 +573,8 @@ def access_log_spark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_transition_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of URLs over consecutive requests of each client (damping 0.85)."""
-    parsed = _strict(spark, tables_dir)
-    edges = graph.transition_edges(parsed)
-    nodes = parsed.where(lp.written_instant(F.col("ts_raw")).isNotNull()).select("url")
-    return graph.pagerank(edges, nodes)
+    visits = materialize(graph.visits(_strict(spark, tables_dir)), work_dir(spark, "visits"))
+    return graph.pagerank(graph.transition_edges(visits), visits.select("url"))
 
 
 def client_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

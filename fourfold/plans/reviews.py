@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.functions import sentiment as sx
+from fourfold.functions.tokenize import unicode_tokens
 from fourfold.operators import learn
 from fourfold.operators import reviews as ops
 from fourfold.sources.sinks import materialize, work_dir, write_csv, write_lines
@@ -92,6 +93,24 @@ WHERE list_contains({_sql_list(sx.POSITIVE_WORDS + sx.NEGATIVE_WORDS)}, word)
 GROUP BY word
 """
 
+REVIEW_FEED_LOAD_SQL = """
+WITH v AS (SELECT *, count(*) OVER (PARTITION BY review_id) AS copies,
+                  min(feed_no) OVER (PARTITION BY review_id) AS first_no
+           FROM review_feed QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY feed_no DESC) = 1),
+o AS (SELECT *, first_value(review_id) OVER (PARTITION BY product_id, text ORDER BY first_no) AS original FROM v)
+SELECT review_id, product_id, rating, text, copies::BIGINT AS copies,
+       CASE WHEN trim(text, ' ') <> '' AND original <> review_id THEN original END AS repost_of
+FROM o
+"""
+
+TOP_WORDS_BY_SENTIMENT_FIRST_SEEN_SQL = f"""
+WITH s AS ({SCORED_REVIEWS_SQL.replace("SELECT product_id", "SELECT feed_no, product_id").replace("FROM reviews", "FROM review_feed")}),
+t AS (SELECT sentiment, feed_no, unnest(toks) AS word, generate_subscripts(toks, 1) AS pos FROM s),
+w AS (SELECT sentiment, word, count(*)::BIGINT AS count, min((feed_no, pos)) AS seen FROM t GROUP BY ALL)
+SELECT sentiment, row_number() OVER (PARTITION BY sentiment ORDER BY count DESC, seen)::INTEGER AS rank, word, count
+FROM w QUALIFY rank <= 5
+"""
+
 DUPLICATE_REVIEWS_SQL = """
 SELECT product_id, rating, text, count(*)::BIGINT AS copies FROM reviews GROUP BY ALL HAVING count(*) >= 2
 """
@@ -150,6 +169,20 @@ def duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_reviews(read_table(spark, tables_dir, "reviews"))
 
 
+def top_words_text(top: DataFrame, heading: str = "Sentimento %s:") -> DataFrame:
+    """The most frequent words of each label as text lines: for each label in
+    turn its heading, then 'word: count' by rank."""
+    labels = F.array(*[F.lit(x) for x in (sx.POSITIVE_LABEL, sx.NEGATIVE_LABEL, sx.NEUTRAL_LABEL)])
+    heads = top.sparkSession.range(1).select(F.explode(labels).alias("sentiment")).select(
+        "sentiment", F.lit(0).alias("rank"), F.format_string(heading, "sentiment").alias("value")
+    )
+    lines = top.select("sentiment", "rank", F.format_string("%s: %d", "word", "count").alias("value"))
+    # a few lines: sorted inside one partition
+    return lines.unionByName(heads).coalesce(1).sortWithinPartitions(
+        F.array_position(labels, F.col("sentiment")), "rank"
+    ).select("value")
+
+
 def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
                    negative=sx.NEGATIVE_WORDS, k: int = 5) -> DataFrame:
     """The whole review job over a reviews table; writes under ``out_dir``.
@@ -162,11 +195,11 @@ def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
     * ``top_words.txt``: a heading per label, then ``word: count``;
     * ``rating_agreement.txt``: ``match: n`` and ``mismatch: n``.
 
-    The scored table is written once and every report reads it back, so
-    texts are tokenised once. Returns the scored reviews.
+    The scored table is written once and the reports read it back; only the
+    word report splits the texts again. Returns the scored reviews.
     """
     scored = materialize(score_for_job(reviews, positive, negative), os.path.join(out_dir, "scored_parquet"))
-    write_csv(scored.drop("tokens"), os.path.join(out_dir, "scored_csv"))
+    write_csv(scored, os.path.join(out_dir, "scored_csv"))
 
     dist = ops.sentiment_distribution(scored)
     # the three small reports are sorted inside one partition: no range shuffle
@@ -183,20 +216,8 @@ def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
         ),
         os.path.join(out_dir, "sentiment_by_product.txt"),
     )
-    labels = {sx.POSITIVE_LABEL: 0, sx.NEGATIVE_LABEL: 1, sx.NEUTRAL_LABEL: 2}
-    order = F.create_map(*[x for lbl, i in labels.items() for x in (F.lit(lbl), F.lit(i))])
-    top = ops.top_words_by_sentiment(scored, k)
-    heads = top.select("sentiment").distinct().select(
-        "sentiment", F.lit(0).alias("rank"), F.upper("sentiment").alias("value")
-    )
-    lines = top.select("sentiment", "rank", F.format_string("%s: %d", "word", "count").alias("value"))
-    write_lines(
-        lines.unionByName(heads)
-        .coalesce(1)
-        .sortWithinPartitions(F.coalesce(F.try_element_at(order, F.col("sentiment")), F.lit(9)), "sentiment", "rank")
-        .select("value"),
-        os.path.join(out_dir, "top_words.txt"),
-    )
+    tokenised = scored.withColumn("tokens", unicode_tokens("text"))
+    write_lines(top_words_text(ops.top_words_by_sentiment(tokenised, k)), os.path.join(out_dir, "top_words.txt"))
     agreement = ops.rating_agreement(scored)
     write_lines(
         agreement.coalesce(1)
@@ -204,17 +225,17 @@ def run_review_job(reviews: DataFrame, out_dir: str, positive=sx.POSITIVE_WORDS,
         .select(F.format_string("%s: %d", "agreement", "count").alias("value")),
         os.path.join(out_dir, "rating_agreement.txt"),
     )
-    return scored.drop("tokens")
+    return scored
 
 
 def score_for_job(reviews: DataFrame, positive=sx.POSITIVE_WORDS, negative=sx.NEGATIVE_WORDS) -> DataFrame:
-    """The three review columns with tokens, score and label added."""
-    return ops.score_reviews(reviews.select("product_id", "rating", "text"), positive, negative)
+    """The three review columns with score and label added."""
+    return ops.score_reviews(reviews.select("product_id", "rating", "text"), positive, negative, keep_tokens=False)
 
 
-def review_sentiment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def review_sentiment_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole review job on the reviews table; returns the scored reviews."""
-    out = work_dir(spark, "review_sentiment_job")
+    out = out_dir or work_dir(spark, "review_sentiment_job")
     return run_review_job(_reviews(spark, tables_dir), out).select(
         "product_id", "rating", "text", "score", "sentiment"
     )
@@ -225,3 +246,22 @@ def review_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained on the reviews' star ratings (4-5 favourable, 1-2 not)."""
     reviews = _reviews(spark, tables_dir)
     return learn.review_classifier(reviews).select("product_id", "rating", "text", "predicted")
+
+
+def review_feed_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest version of every review of the feed, with re-posts marked, written as a table."""
+    latest = materialize(
+        ops.latest_versions(read_table(spark, tables_dir, "review_feed")), work_dir(spark, "latest_reviews")
+    )
+    loaded = ops.mark_reposts(latest).drop("first_no")
+    return materialize(loaded, out_dir or work_dir(spark, "review_feed_load"))
+
+
+def top_words_by_sentiment_first_seen(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five most frequent words per label of the review feed; of equally
+    frequent words the one seen first comes first. Also written as a text report."""
+    out = out_dir or work_dir(spark, "top_words_by_sentiment_first_seen")
+    scored = ops.score_reviews(read_table(spark, tables_dir, "review_feed"))
+    top = materialize(ops.top_words_by_sentiment(scored, 5, "feed_no"), os.path.join(out, "rows"))
+    write_lines(top_words_text(top), os.path.join(out, "report"))
+    return top

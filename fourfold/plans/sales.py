@@ -144,6 +144,28 @@ WHERE NOT (qv AND pv)
 
 
 # ------------------------------------------------------------------ helpers
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, product_name FROM shop_sales
+           WHERE customer_id IS NOT NULL AND product_name IS NOT NULL AND quantity > 0),
+n AS (SELECT product_name, count(*) AS n FROM p GROUP BY 1),
+ab AS (SELECT a.product_name AS a, b.product_name AS b, count(*) AS n
+       FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.product_name < b.product_name GROUP BY ALL)
+SELECT a AS product_a, b AS product_b, ab.n::BIGINT AS customers, x.n::BIGINT AS customers_a, y.n::BIGINT AS customers_b,
+       ab.n::DOUBLE * (SELECT count(DISTINCT customer_id) FROM p) / (x.n * y.n) AS lift
+FROM ab JOIN n x ON x.product_name = a JOIN n y ON y.product_name = b
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, date_trunc('month', sold_at)::DATE AS m FROM shop_sales
+           WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL AND quantity > 0),
+c AS (SELECT *, min(m) OVER (PARTITION BY customer_id) AS cohort FROM p),
+s AS (SELECT cohort, count(DISTINCT customer_id) AS size FROM c GROUP BY 1)
+SELECT cohort, datediff('month', cohort, m)::INTEGER AS months_later, count(*)::BIGINT AS customers,
+       any_value(size)::BIGINT AS cohort_size, count(*) / any_value(size) AS retention
+FROM c JOIN s USING (cohort) GROUP BY cohort, m
+"""
+
+
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shop_sales")
 
@@ -218,6 +240,17 @@ def customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.customer_purchase_summary(_sales(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that the same customers buy, with their lift."""
+    sets = materialize(ops.baskets(_sales(spark, tables_dir)), work_dir(spark, "baskets"))
+    return ops.products_bought_together(sets)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By month of first purchase, how many customers buy again in each later month."""
+    return ops.customer_retention(_sales(spark, tables_dir))
+
+
 def approx_median_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: sale lines and approximate median and 95th percentile line revenue."""
     return ops.approx_median_line_value(_sales(spark, tables_dir))
@@ -239,9 +272,9 @@ def reduce_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.reduce_by_key(sales, "category", "line_revenue", lambda v: F.median(v).cast("double"))
 
 
-def dedup_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedup_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct sale rows, written as a table and read back."""
-    out = work_dir(spark, "dedup_sales")
+    out = out_dir or work_dir(spark, "dedup_sales")
     return materialize(ops.dedup_sales(_sales(spark, tables_dir)), out)
 
 
@@ -256,9 +289,9 @@ def load_partitioned(sales: DataFrame, path: str) -> DataFrame:
     return stored.select(*ops.SALE_COLUMNS, "day", "line_revenue")
 
 
-def sales_load_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_load_partitioned(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales with sale date and line revenue, written partitioned by date."""
-    return load_partitioned(_sales(spark, tables_dir), work_dir(spark, "sales_load_partitioned"))
+    return load_partitioned(_sales(spark, tables_dir), out_dir or work_dir(spark, "sales_load_partitioned"))
 
 
 TOP_PRODUCTS_SPARK_SQL = """
@@ -296,9 +329,9 @@ def top_products_from_csv(spark: SparkSession, csv_path: str, out_dir: str, k: i
     return run_top_products_job(read_csv_typed(spark, csv_path, SALES_CSV_SCHEMA), out_dir, k)
 
 
-def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_products_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole top-products job: revenue view, SQL top 10 product names, Parquet output."""
-    return run_top_products_job(_sales(spark, tables_dir), work_dir(spark, "top_products_job"), 10)
+    return run_top_products_job(_sales(spark, tables_dir), out_dir or work_dir(spark, "top_products_job"), 10)
 
 
 # ------------------------------------------------------------- transactions
@@ -319,9 +352,9 @@ def category_revenue_from_csv(spark: SparkSession, csv_path: str, out_dir: str)
     return run_category_revenue_job(read_csv_text(spark, csv_path, list(tx.TXN_COLUMNS)), out_dir)
 
 
-def category_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def category_revenue_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole transactions job: validate, set rejects aside, revenue per category as CSV."""
-    return run_category_revenue_job(_txns(spark, tables_dir), work_dir(spark, "category_revenue_job"))
+    return run_category_revenue_job(_txns(spark, tables_dir), out_dir or work_dir(spark, "category_revenue_job"))
 
 
 def txn_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

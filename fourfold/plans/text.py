@@ -50,6 +50,12 @@ WORD_COUNT_JOB_SQL = WORD_COUNT_SQL
 WORD_COUNT_LIGHT_JOB_SQL = LIGHT_WORD_COUNT_SQL
 WORD_COUNT_ALPHA_JOB_SQL = ALPHA_WORD_COUNT_SQL
 
+WORD_INDEX_SQL = f"""
+SELECT word, file_name, list(DISTINCT line_no ORDER BY line_no) AS line_nos
+FROM (SELECT file_name, line_no, unnest({_ALNUM_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY word, file_name
+"""
+
 TOP_WORDS_SQL = f"""
 SELECT word, count, row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank
 FROM ({WORD_COUNT_SQL})
@@ -194,18 +200,18 @@ def run_word_count_job(lines: DataFrame, out_dir: str, mode: str = "alnum", top:
     return {"counts": ordered, "top": top_words, "totals": totals}
 
 
-def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole alnum word-count job: counts as text and Parquet, top 15, totals.
 
     Returns the full ``(word, count)`` table, count descending.
     """
-    out = work_dir(spark, "word_count_job")
+    out = out_dir or work_dir(spark, "word_count_job")
     return run_word_count_job(_lines(spark, tables_dir), out, "alnum", 15)["counts"]
 
 
-def word_count_light_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_light_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole light-rule word count: text output, top 20; returns all counts."""
-    out = work_dir(spark, "word_count_light_job")
+    out = out_dir or work_dir(spark, "word_count_light_job")
     return run_word_count_job(_lines(spark, tables_dir), out, "light", 20)["counts"]
 
 
@@ -223,17 +229,26 @@ def alpha_word_count_sql(lines: DataFrame, view: str = "documents") -> DataFrame
     return lines.sparkSession.sql(ALPHA_WORD_COUNT_SPARK_SQL.format(view=view))
 
 
-def word_count_alpha_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole alpha-rule word count through the DataFrame and SQL interfaces.
+def run_alpha_word_count(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Alpha-rule word count through the DataFrame and SQL interfaces.
 
     Both forms are written as Parquet (``dataframe`` and ``sql`` folders) and
-    the 20 most frequent words as text (``top``); the DataFrame form is
-    returned, count descending.
+    the 20 most frequent words as text (``top``), replacing old output.
+    Returns ``(word, count)`` as stored.
     """
-    out = work_dir(spark, "word_count_alpha_job")
-    lines = _lines(spark, tables_dir)
-    df_counts = materialize(ops.word_count(lines, "alpha", ordered=False), os.path.join(out, "dataframe"))
-    write_parquet(alpha_word_count_sql(lines), os.path.join(out, "sql"))
-    top = ops.top_words(df_counts, 20).orderBy("rank")
-    write_lines(key_count_lines(top, "word", "count").coalesce(1), os.path.join(out, "top"))
-    return df_counts.orderBy(F.desc("count"), F.asc("word"))
+    counts = materialize(ops.word_count(lines, "alpha", ordered=False), os.path.join(out_dir, "dataframe"))
+    write_parquet(alpha_word_count_sql(lines), os.path.join(out_dir, "sql"))
+    top = ops.top_words(counts, 20).orderBy("rank")
+    write_lines(key_count_lines(top, "word", "count").coalesce(1), os.path.join(out_dir, "top"))
+    return counts
+
+
+def word_count_alpha_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole alpha-rule word count; returns all counts, count descending."""
+    out = out_dir or work_dir(spark, "word_count_alpha_job")
+    return run_alpha_word_count(_lines(spark, tables_dir), out).orderBy(F.desc("count"), F.asc("word"))
+
+
+def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every word, the files and line numbers where it occurs, written as a table."""
+    return materialize(ops.word_index(_lines(spark, tables_dir)), out_dir or work_dir(spark, "word_index"))

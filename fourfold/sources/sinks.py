@@ -91,21 +91,6 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Save ``df`` reliably and return it with a short lineage.
-
-    Uses ``DataFrame.checkpoint`` when the context has a checkpoint folder
-    (``spark.checkpoint.dir``), otherwise writes Parquet under ``work_dir``.
-    Either way a lost executor re-reads saved files instead of recomputing
-    the plan, which keeps iterative jobs from growing ever longer plans.
-    """
-    spark = df.sparkSession
-    checkpoint_base(spark)
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return materialize(df, work_dir(spark, name))
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return a DataFrame reading it back.
 

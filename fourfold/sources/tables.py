@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Schemas of the five raw input tables.
+# Schemas of the raw input tables.
 SCHEMAS = {
     "access_lines": "host string, received_at timestamp_ntz, value string",
     "text_lines": "file_name string, line_no bigint, value string",
     "reviews": "product_id string, rating int, text string",
+    "review_feed": "feed_no bigint, review_id string, product_id string, rating int, text string",
     "retail_txns": "transaction_id string, product string, category string, quantity string, price string",
     "shop_sales": (
         "transaction_id string, product_id string, product_name string, category string, "
@@ -28,39 +29,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cores when its scan has too few partitions.
-
-    Useful for a table stored as a few very large files. Filters on the
-    result are still pushed below the exchange by the optimizer, so it only
-    helps work that is not a filter (tokenising, say).
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = False) -> DataFrame:
-    """Read one named Parquet table from ``tables_dir``, projecting its columns.
-
-    ``parallel`` spreads the rows over all cores when the files give fewer
-    scan partitions than cores (see ``spread``).
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one named Parquet table from ``tables_dir``, projecting its columns."""
     df = spark.read.parquet(table_path(tables_dir, name))
     if name in SCHEMAS:
-        wanted = [f.strip().split(" ")[0] for f in SCHEMAS[name].split(",")]
-        df = df.select(*wanted)
-    return spread(df) if parallel else df
+        df = df.select(*[f.strip().split(" ")[0] for f in SCHEMAS[name].split(",")])
+    return df
 
 
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, with_file: bool = False, line_end: str | None = None) -> DataFrame:
     """One row per line of a text file or folder (``value``).
 
-    With ``with_file`` the source path is added as ``file_name``.
+    With ``with_file`` the source path is added as ``file_name``. Lines end at
+    LF, CR or CRLF, or only at ``line_end`` if given.
     """
-    df = spark.read.text(path)
+    df = spark.read.text(path, lineSep=line_end)
     if with_file:
         df = df.select(F.col("_metadata.file_path").alias("file_name"), "value")
     return df

@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("access_lines", "text_lines", "reviews", "retail_txns", "shop_sales")
+TABLES = ("access_lines", "text_lines", "reviews", "retail_txns", "shop_sales", "review_feed")
 
 
 def data_root() -> str:
@@ -70,6 +70,8 @@ def _norm_value(v):
     if hasattr(v, "isoformat") and not isinstance(v, str):
         text = v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
         return text[:10] if text.endswith(" 00:00:00") else text
+    if getattr(v, "ndim", 0):
+        return str(v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return v.item()
     return v

@@ -17,7 +17,7 @@ def test_transition_edges_follow_each_client_across_hours(spark):
               ("b", 0, "/y"), ("b", 0, "/x"), ("c", 3, "/q")]
     rows = [(line.format(ip=ip, t=base + dt.timedelta(minutes=m), url=u),) for ip, m, u in visits]
     parsed = ops.parse_strict(spark.createDataFrame(rows, "value string"))
-    got = sorted(tuple(r) for r in graph.transition_edges(parsed).collect())
+    got = sorted(tuple(r) for r in graph.transition_edges(graph.visits(parsed)).collect())
     # b's two requests share a time and are ordered by url: /x then /y
     assert got == [("/x", "/y", 2), ("/y", "/z", 1), ("/z", "/x", 1)]
 

@@ -185,12 +185,3 @@ def test_tokenisers_match_python_definitions_on_random_text(spark):
         }
         for mode, toks in want.items():
             assert list(got[i][mode]) == toks, (mode, repr(t))
-
-
-def test_spread_only_adds_partitions_when_too_few(spark):
-    from fourfold.sources.tables import spread
-
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4) is many
