@@ -29,6 +29,8 @@ FRAGMENT_GRAMS = 2 << 20
 LEAST_FRAGMENTS = 64
 #: Bytes of text whose n-grams are packed at a time.
 PACKED_BYTES = 4 << 20
+#: Texts with one n-gram that a task compares with as many others.
+GROUP_TEXTS = 2048
 PACKET = "part int, runs binary, sizes binary, grams binary, ranks binary"
 
 
@@ -172,7 +174,7 @@ def read_texts(batch: pa.RecordBatch) -> tuple[list[np.ndarray], ...]:
 
 
 def cut_prefixes(percent: int, parts: int) -> Callable:
-    """Send each text's rarest n-grams to their fragments.
+    """Send each text's rarest n-grams to their fragments, each with how many are left from it on.
 
     Two similar texts share one of the first n - ceil(n * percent / 100) + 1
     in any common order; those found nowhere else come first and are gone.
@@ -183,66 +185,133 @@ def cut_prefixes(percent: int, parts: int) -> Callable:
             own, ids, n, component = read_texts(batch)
             shared = np.fromiter(map(len, own), np.int64, len(own))
             first = n + (-percent * n // 100) + 1 - (n - shared)
-            heads = [np.sort(g[:k]) for g, k in zip(own, first.tolist())]
-            sizes, grams = np.fromiter(map(len, heads), np.int64, len(heads)), np.concatenate([np.zeros(0, np.uint64), *heads])
+            orders = [np.argsort(g[:k]) for g, k in zip(own, first.tolist())]
+            sizes, grams = np.fromiter(map(len, orders), np.int64, len(orders)), np.concatenate([np.zeros(0, np.uint64), *(g[o] for g, o in zip(own, orders))])
+            left = np.repeat(shared, sizes) - np.concatenate([np.zeros(0, np.int64), *orders])
             part, runs, counts = by_fragment(ids, np.column_stack([n, shared, component]), sizes, grams, parts)
-            yield packets(part, runs, counts, grams)
+            yield packets(part, runs, counts, grams, left)
 
     return run
 
 
-def choose_partners(percent: int, every: bool) -> Callable:
-    """In a fragment, name partners for texts that share a rare n-gram.
+def partner_lists(texts: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> pa.Table:
+    """One row for each text with its partners; a pair is x * len(texts) + y."""
+    x, y = pairs // max(len(texts), 1), pairs % max(len(texts), 1)
+    first = np.flatnonzero(np.diff(x, prepend=-1) != 0)
+    offsets = pa.array(np.append(first, len(x)).astype(np.int32))
+    return pa.table({
+        "id": texts[x[first]],
+        "partners": pa.ListArray.from_arrays(offsets, pa.array(texts[y])),
+        "sizes": pa.ListArray.from_arrays(offsets, pa.array(n[y])),
+    })
 
-    Of each n-gram's texts, all are paired with the one that shares most of
-    its n-grams elsewhere; or, with ``every``, those of different components
-    with each other. Pairs whose sizes rule them out are left out.
+
+def typical_partners(percent: int) -> Callable:
+    """In a fragment, pair each rare n-gram's texts with the one that shares most of its n-grams elsewhere.
+
+    Pairs whose sizes rule them out are left out.
     """
 
     def run(table: pa.Table) -> pa.Table:
         runs, sizes, grams, _ = unpack(table, 4)
         texts, at = np.unique(runs[:, 0], return_index=True)
-        n, shared, component = runs[at, 1], runs[at, 2], runs[at, 3]
+        n, shared = runs[at, 1], runs[at, 2]
         owner = np.searchsorted(texts, np.repeat(runs[:, 0], sizes))
         best = np.empty(len(texts), np.int64)
         best[np.lexsort((texts, -shared / np.maximum(n, 1)))] = np.arange(len(texts))
         order = np.lexsort((best[owner], grams))
+        held, x = grams[order], owner[order]
+        start = np.flatnonzero(np.diff(held, prepend=held[:1] + np.uint64(1)) != 0)
+        y = np.repeat(x[start], np.diff(np.append(start, len(held))))
+        least = np.minimum(shared[x], shared[y])
+        ok = (100 * least >= percent * (n[x] + n[y] - least)) & (x != y)
+        return partner_lists(texts, n, np.unique(x[ok] * len(texts) + y[ok]))
+
+    return run
+
+
+def deal_groups(percent: int) -> Callable:
+    """In a fragment, lay out the texts of each rare n-gram for comparison.
+
+    From the first n-gram that two texts have in common, both must have
+    enough n-grams left to be similar. So each text has a reach there, the
+    largest size of a partner, and n-grams none of whose texts reach another
+    are done. Large groups are cut into blocks, and every two blocks that may
+    hold a pair go to a task of their own. Texts of the most common component
+    are compared only with others.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        runs, sizes, grams, left = unpack(table, 4)
+        here = table.column("part")[0].as_py()
+        owner = np.repeat(np.arange(len(runs)), sizes)
+        order = np.lexsort((runs[owner, 1], grams))
         held, owner = grams[order], owner[order]
+        ids, n, component = runs[owner, 0], runs[owner, 1], runs[owner, 3]
+        reach = (100 + percent) * left[order].astype(np.int64) // percent - n
         start = np.flatnonzero(np.diff(held, prepend=held[:1] + np.uint64(1)) != 0)
         size = np.diff(np.append(start, len(held)))
-        found = [np.zeros(0, np.int64)]
-        fits = lambda x, y: (100 * np.minimum(shared[x], shared[y]) >= percent * (n[x] + n[y] - np.minimum(shared[x], shared[y]))) & (x != y)
-        if not every:
-            x, y = owner, np.repeat(owner[start], size)
-            ok = fits(x, y)
-            found.append(np.unique(x[ok] * len(texts) + y[ok]))
-        else:
-            for a, k in zip(start[size > 1].tolist(), size[size > 1].tolist()):
-                own = owner[a : a + k]
-                groups = component[own]
-                if (groups == groups[0]).all():
-                    continue
-                common = np.bincount(np.unique(groups, return_inverse=True)[1]).argmax()
-                rest = np.flatnonzero(groups != np.unique(groups)[common])
-                for x in own[rest].tolist():
-                    y = own[(component[own] != component[x])]
-                    y = y[fits(np.full(len(y), x), y)]
-                    found.append(np.minimum(x, y) * len(texts) + np.maximum(x, y))
-                if sum(map(len, found[-64:])) > 1 << 20 or len(found) > 4096:
-                    found = [np.unique(np.concatenate(found))]
-        pairs = np.unique(np.concatenate(found))
-        x, y = pairs // max(len(texts), 1), pairs % max(len(texts), 1)
-        first = np.flatnonzero(np.diff(x, prepend=-1) != 0)
-        offsets = pa.array(np.append(first, len(x)).astype(np.int32))
-        return pa.table({
-            "id": texts[x[first]],
-            "partners": pa.ListArray.from_arrays(offsets, pa.array(texts[y])),
-            "sizes": pa.ListArray.from_arrays(offsets, pa.array(n[y])),
-        })
+        met = np.zeros(len(held), bool)
+        met[:-1] = (held[1:] == held[:-1]) & (n[1:] <= reach[:-1])
+        if len(start):
+            open_ = np.logical_or.reduceat(met, start) & (np.minimum.reduceat(component, start) != np.maximum.reduceat(component, start))
+            start, size = start[open_], size[open_]
+        members, parts, marks, unit = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+
+        def send(x: np.ndarray, y: np.ndarray, inside: bool, part: int) -> None:
+            nonlocal unit
+            members.extend((x, y))
+            parts.append(np.full(len(x) + len(y), part))
+            marks.append(4 * unit + np.repeat([2 if inside else 0, 1], [len(x), len(y)]))
+            unit += 1
+
+        for a, k in zip(start.tolist(), size.tolist()):
+            own = np.arange(a, a + k)
+            _, code, many = np.unique(component[a : a + k], return_inverse=True, return_counts=True)
+            common = code == many.argmax()
+            if k <= GROUP_TEXTS:
+                send(own[~common], own[common], True, here)
+                continue
+            cut = lambda texts: [texts[c : c + GROUP_TEXTS] for c in range(0, len(texts), GROUP_TEXTS)]
+            others = cut(own[~common])
+            every = others + cut(own[common])
+            small, far = [n[x].min() for x in every], [reach[x].max() for x in every]
+            for i, x in enumerate(others):
+                for j in range(i, len(every)):
+                    if small[j] <= far[i] and small[i] <= far[j]:
+                        place = blocks.mix(held[a : a + 1] + np.uint64(i << 32 | j))[0]
+                        send(x, every[j] if j > i else own[:0], j == i, int(place) & 0x3FFFFFFF | 0x40000000)
+        at = np.concatenate(members)
+        rows = np.column_stack([ids[at], n[at], reach[at], component[at], np.concatenate(marks)])
+        return pa.Table.from_batches([packets(np.concatenate(parts), rows, np.zeros(len(rows), np.int64), np.zeros(0, np.uint64))])
 
     return run
 
 
+def reached_partners(table: pa.Table) -> pa.Table:
+    """Name the pairs of texts of different components that reach each other; see ``deal_groups``."""
+    found, held = [np.zeros(0, np.int64)], 0
+    runs = [np.frombuffer(r, np.int64).reshape(-1, 5) for r in table.column("runs").to_pylist()]
+    texts, at = np.unique(np.concatenate([r[:, 0] for r in runs]), return_index=True)
+    sizes = np.concatenate([r[:, 1] for r in runs])[at]
+    for packet in runs:
+        index = np.searchsorted(texts, packet[:, 0])
+        _, n, reach, component, mark = packet.T
+        cuts = np.flatnonzero(np.diff(mark >> 2, prepend=-1) != 0)
+        for a, b in zip(cuts.tolist(), np.append(cuts[1:], len(packet)).tolist()):
+            side = mark[a:b] & 3
+            y = a + np.flatnonzero(side != 0)
+            every = a + np.flatnonzero(side != 1)
+            for x in (every[c : c + 256, None] for c in range(0, len(every), 256)):
+                i, j = np.nonzero((n[y] <= reach[x]) & (n[x] <= reach[y]) & (component[x] != component[y]))
+                one, two = index[x[i, 0]], index[y[j]]
+                found.append(np.minimum(one, two) * len(texts) + np.maximum(one, two))
+                held += len(i)
+            if held > 1 << 22 or len(found) > 4096:
+                found, held = [np.unique(np.concatenate(found))], 0
+    return partner_lists(texts, sizes, np.unique(np.concatenate(found)))
+
+
 def cut_pairs(parts: int) -> Callable:
     """Send each text's n-grams to their fragments, its partners with them."""
 
@@ -322,9 +391,13 @@ def sum_overlaps(percent: int) -> Callable:
 
 
 def links_between(texts: DataFrame, percent: int, parts: int, every: bool) -> DataFrame:
-    """Similar pairs among chosen partners; see ``choose_partners``."""
+    """Similar pairs among typical partners or, with ``every``, all pairs between components."""
     heads = texts.mapInArrow(cut_prefixes(percent, parts), PACKET)
-    partners = heads.groupBy("part").applyInArrow(choose_partners(percent, every), "id long, partners array<long>, sizes array<long>")
+    listed = "id long, partners array<long>, sizes array<long>"
+    if every:
+        partners = heads.groupBy("part").applyInArrow(deal_groups(percent), PACKET).groupBy("part").applyInArrow(reached_partners, listed)
+    else:
+        partners = heads.groupBy("part").applyInArrow(typical_partners(percent), listed)
     partners = partners.groupBy("id").agg(F.collect_list("partners").alias("partners"), F.collect_list("sizes").alias("sizes"))
     cut = texts.join(partners, "id", "left").mapInArrow(cut_pairs(parts), PACKET)
     counted = cut.groupBy("part").applyInArrow(partial_overlaps(parts), PACKET)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fourfold.llm import jaccard, leaks, passages, warc
@@ -46,6 +48,32 @@ def test_similar_texts_equals_brute_force(spark):
     assert len({group[k] for k in range(len(ODD), len(ODD) + 60)}) > 1
 
 
+def test_groups_of_a_common_ngram_are_compared_in_blocks(monkeypatch):
+    draw = np.random.default_rng(2)
+    n, component = draw.integers(80, 120, 300), draw.integers(0, 40, 300)
+    component[:150] = 7
+    left = n - draw.integers(0, 25, 300)
+    runs = np.column_stack([np.arange(300), n, left, component])
+    one = np.ones(300, np.int64)
+    table = pa.Table.from_batches([jaccard.packets(0 * one, runs, one, np.full(300, 5, np.uint64), left)])
+    want = {(a, b) for b in range(300) for a in range(b) if component[a] != component[b] and 175 * min(left[a], left[b]) >= 75 * (n[a] + n[b])}
+    for most in (2048, 32):
+        monkeypatch.setattr(jaccard, "GROUP_TEXTS", most)
+        dealt = jaccard.deal_groups(75)(table)
+        assert (dealt.num_rows > 1) == (most == 32)
+        found = [jaccard.reached_partners(dealt.slice(k, 1)).to_pylist() for k in range(dealt.num_rows)]
+        assert {(r["id"], p) for rows in found for r in rows for p in r["partners"]} == want
+
+
+def test_pages_of_one_template_name_no_pairs():
+    # Each page's own fifth comes first; the template's n-grams are common to all.
+    count = 3000
+    runs = np.column_stack([np.arange(count), np.full(count, 100), np.full(count, 100), np.arange(count)])
+    one = np.ones(count, np.int64)
+    table = pa.Table.from_batches([jaccard.packets(0 * one, runs, one, np.full(count, 5, np.uint64), np.full(count, 80))])
+    assert jaccard.deal_groups(75)(table).num_rows == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(5, 5), (7, 6)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -74,8 +102,6 @@ def test_repeated_passages_equal_brute_force(spark, length):
 
 
 def test_suffix_index_levels_shrink_and_find_all():
-    import numpy as np
-
     index, seen, found = passages.SuffixIndex(), [], set()
     draw = np.random.default_rng(1)
     for _ in range(40):
