@@ -11,6 +11,9 @@ arrays that grows by batches: the suffixes of a new batch are sorted,
 merge-scanned against every level of the index, and become a level, which
 merges with levels of its size. Suffixes stand in the order of their first
 ``LENGTH`` bytes' fingerprint, as only matches of that length count.
+
+A common line can be the anchor of a segment in very many texts. The strings
+of such segments are dealt out by their own fingerprints instead.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ GRAM = 32
 #: Bytes of text for each part of the anchors.
 PART_BYTES = 16 << 20
 LEAST_PARTS = 64
+#: Bytes of segments with one anchor that may go to one task.
+ANCHOR_BYTES = 4 << 20
+#: Marks an anchor with more.
+COMMON = 1 << 32
 PACKET = "part int, runs binary, sizes binary, grams binary, ranks binary"
 #: A segment's start and number of strings are kept in one integer.
 WIDTH = 1 << 16
@@ -104,10 +111,11 @@ def cut_segments(length: int, parts: int):
     return run
 
 
-def repeated_segments(parts: int):
+def repeated_segments(length: int, parts: int, most: int):
     """Among segments with one anchor, tell those repeated whole from those that need their text.
 
-    Both go home, with their anchor's part; segments with an anchor of their own are dropped.
+    Both go home, with their anchor, marked if its segments have over ``most``
+    bytes; segments with an anchor of their own are dropped.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -121,7 +129,10 @@ def repeated_segments(parts: int):
         groups = np.flatnonzero(new_anchor)
         kinds = np.add.reduceat(new_whole.astype(np.int64), groups) if len(groups) else groups
         near = np.repeat(kinds > 1, np.diff(np.append(groups, len(order))))
-        state = np.where(again, -1, anchor[order].astype(np.int64))
+        held = np.where(new_whole, sent[order, 1] % WIDTH + length - 1, 0)
+        held = np.add.reduceat(held, groups) if len(groups) else groups
+        name = anchor[order] + np.repeat(np.where(held > most, COMMON, 0), np.diff(np.append(groups, len(order))))
+        state = np.where(again, -1, name)
         keep = again | near
         done = runs[sizes == 0]
         found = np.concatenate([
@@ -130,7 +141,7 @@ def repeated_segments(parts: int):
         ])
         # One segment of each repeated kind still stands for the others in the index.
         lead = sent[order][again & near & new_whole]
-        found = np.concatenate([found, np.column_stack([lead[:, :2], anchor[order][again & near & new_whole]])]) if len(lead) else found
+        found = np.concatenate([found, np.column_stack([lead[:, :2], name[again & near & new_whole]])]) if len(lead) else found
         return pa.Table.from_batches([packets(home(found[:, 0], parts), found, np.zeros(len(found), np.int64), np.zeros(0, np.uint64))])
 
     return run
@@ -146,7 +157,7 @@ def gather(table: pa.Table) -> pa.Table:
 
 
 def send_texts(length: int, parts: int):
-    """Send the bytes of segments that need it to the part of their anchor."""
+    """Send the bytes of segments that need it to the part of their anchor, or deal out their strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,17 +171,47 @@ def send_texts(length: int, parts: int):
                         runs.append((own, place, anchor))
                         held += len(texts[-1])
                 if held > 2 * blocks.BLOCK_BYTES:
-                    yield text_packets(runs, texts, parts)
+                    yield from text_packets(runs, texts, length, parts)
                     runs, texts, held = [], [], 0
             if runs:
-                yield text_packets(runs, texts, parts)
+                yield from text_packets(runs, texts, length, parts)
 
     return run
 
 
-def text_packets(runs: list, texts: list[bytes], parts: int) -> pa.RecordBatch:
+def text_packets(runs: list, texts: list[bytes], length: int, parts: int) -> Iterator[pa.RecordBatch]:
     table = np.array(runs, np.int64)
-    return packets(home(table[:, 2], parts), table, np.fromiter(map(len, texts), np.int64, len(texts)), np.frombuffer(b"".join(texts), np.uint8))
+    common = table[:, 2] >= COMMON
+    for kind, make in ((common, string_packets), (~common, byte_packets)):
+        if kind.any():
+            own = [texts[k] for k in np.flatnonzero(kind).tolist()]
+            yield make(table[kind], np.fromiter(map(len, own), np.int64, len(own)), np.frombuffer(b"".join(own), np.uint8), length, parts)
+
+
+def byte_packets(runs: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int, parts: int) -> pa.RecordBatch:
+    return packets(home(runs[:, 2], parts), runs, sizes, data)
+
+
+def string_packets(runs: np.ndarray, sizes: np.ndarray, data: np.ndarray, length: int, parts: int) -> pa.RecordBatch:
+    """Deal strings out by fingerprint, to parts that follow those of the anchors.
+
+    Of equal strings only one is sent there; all of them, known to be
+    repeated, go to the part of their text.
+    """
+    many = runs[:, 1] % WIDTH
+    start = ragged(np.cumsum(sizes) - sizes, many)
+    prints = blocks.span_hash(blocks.running_hash(data), start, start + length)
+    place, owner = ragged(np.zeros(len(many), np.int64), many), np.repeat(np.arange(len(many)), many)
+    _, one, code, copies = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(copies[code] > 1)
+    string = np.concatenate([one, again])
+    known = np.repeat([0, 1], [len(one), len(again)])
+    part = parts + np.concatenate([fragment(prints[one], parts), home(runs[owner[again], 0], parts)])
+    order = np.lexsort((string, known, part))
+    string, known, part = string[order], known[order], part[order]
+    new = (np.diff(part, prepend=-1) != 0) | (np.diff(known, prepend=-1) != 0) | (np.diff(owner[string], prepend=-1) != 0)
+    cuts = np.flatnonzero(new)
+    return packets(part[cuts], np.column_stack([runs[owner[string[cuts]], :2], known[cuts]]), np.diff(np.append(cuts, len(string))), prints[string], place[string])
 
 
 class SuffixIndex:
@@ -206,10 +247,23 @@ class SuffixIndex:
         return np.concatenate(found)
 
 
+def match_strings(table: pa.Table, parts: int) -> pa.Table:
+    """Find the strings that occur again among those dealt out by fingerprint."""
+    runs, sizes, prints, place = unpack(table, 3, np.uint64)
+    owner = np.repeat(np.arange(len(runs)), sizes)
+    known = runs[owner, 2] == 1
+    hit = np.union1d(np.flatnonzero(known), SuffixIndex().add(prints[~known], np.flatnonzero(~known)))
+    own = runs[owner[hit]]
+    spans = np.column_stack([own[:, 0], (own[:, 1] // WIDTH + place[hit]) * WIDTH + 1, np.full(len(hit), -1)])
+    return pa.Table.from_batches([packets(home(spans[:, 0], parts), spans, np.zeros(len(spans), np.int64), np.zeros(0, np.uint64))])
+
+
 def match_suffixes(length: int, parts: int):
     """In a part, find all strings that occur again, batch by batch."""
 
     def run(table: pa.Table) -> pa.Table:
+        if table.column("part")[0].as_py() >= parts:
+            return match_strings(table, parts)
         index, found, base = SuffixIndex(), [], 0
         every, counts = [np.zeros((0, 3), np.int64)], [np.zeros(0, np.int64)]
         for row in range(table.num_rows):
@@ -251,7 +305,7 @@ def removed_runs(listed: bytes | None, length: int) -> list[tuple[int, int]]:
     return list(zip(start[new].tolist(), end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)].tolist()))
 
 
-def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Cut every repeated passage out of every text.
 
     Returns ``id_col`` (long), ``n_bytes``, ``n_removed``, ``n_spans``
@@ -260,13 +314,14 @@ def remove_repeats(texts: DataFrame, id_col: str = "doc_id", text_col: str = "te
     character. Null and empty texts and those shorter than ``length`` lose
     nothing. All copies of a passage go, the first too. Ids must be distinct
     integers; rows without one are left out, and a row that is there twice
-    repeats itself. Further input columns are ignored.
+    repeats itself. Segments with one anchor and over ``anchor_bytes`` in all
+    are spread over tasks. Further input columns are ignored.
     """
     spark = texts.sparkSession
     rows = texts.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("id is not null")
     parts = max(LEAST_PARTS, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES))
     listed = "id long, segments binary"
-    told = rows.mapInArrow(cut_segments(length, parts), PACKET).groupBy("part").applyInArrow(repeated_segments(parts), PACKET)
+    told = rows.mapInArrow(cut_segments(length, parts), PACKET).groupBy("part").applyInArrow(repeated_segments(length, parts, anchor_bytes), PACKET)
     told = materialize(told.groupBy("part").applyInArrow(gather, listed), work_dir(spark, "segments"))
     sent = rows.join(told, "id").select("text", "id", "segments").mapInArrow(send_texts(length, parts), PACKET)
     matched = sent.groupBy("part").applyInArrow(match_suffixes(length, parts), PACKET).groupBy("part").applyInArrow(gather, listed)

@@ -81,8 +81,8 @@ def test_components_of_a_path_and_a_star(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("length", [40, 200])
-def test_repeated_passages_equal_brute_force(spark, length):
+@pytest.mark.parametrize(("length", "anchor_bytes"), [(40, 1 << 22), (200, 1 << 22), (40, 0), (200, 900)])
+def test_repeated_passages_equal_brute_force(spark, length, anchor_bytes):
     shared, long = words(45, 8), words(300, 9)
     texts = [*ODD, long, edited(long, 4, 1), long[:500], *(words(20, k) + shared + words(15, 90 + k) for k in range(5)), "é" * 300]
     data = [(t or "").encode() for t in texts]
@@ -97,10 +97,23 @@ def test_repeated_passages_equal_brute_force(spark, length):
             if places[d[i : i + length]] > 1:
                 gone.update(range(i, i + length))
         want[k] = (len(d), len(gone), sum(i - 1 not in gone for i in gone), bytes(b for i, b in enumerate(d) if i not in gone))
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(frame(spark, texts), length=length).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeats(frame(spark, texts), length=length, anchor_bytes=anchor_bytes).collect()}
     assert got == want
 
 
+def test_segments_around_a_common_line_are_spread():
+    line = words(30, 8)[:150]
+    texts = pa.table({"id": np.arange(400), "text": [words(60, k)[:180] + line + words(60, 900 + k)[:180] for k in range(400)]})
+    cut = pa.Table.from_batches(passages.cut_segments(200, 1)(iter(texts.to_batches())))
+    told = passages.gather(passages.repeated_segments(200, 1, 20_000)(cut))
+    rows = pa.table({"text": texts["text"].take(told["id"]), "id": told["id"], "segments": told["segments"]})
+    sent = pa.Table.from_batches(passages.send_texts(200, 16)(iter(rows.to_batches())))
+    held = {}
+    for part, grams in zip(sent["part"].to_pylist(), sent["grams"].to_pylist()):
+        held[part] = held.get(part, 0) + len(grams)
+    assert len(held) >= 16 and max(held.values()) < 0.15 * sum(held.values())
+
+
 def test_suffix_index_levels_shrink_and_find_all():
     index, seen, found = passages.SuffixIndex(), [], set()
     draw = np.random.default_rng(1)
