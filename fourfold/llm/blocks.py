@@ -102,10 +102,11 @@ def text_groups(batch: pa.RecordBatch, limit: int = 1 << 21) -> Iterator[pa.Reco
         row = last
 
 
-def find_words(block: Block) -> Words:
+def find_words(block: Block, member: np.ndarray = WORD_BYTE) -> Words:
+    """The runs of ``member`` bytes in each text."""
     data, offsets = block.data, block.offsets
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = WORD_BYTE[data]
+    inside[1:-1] = member[data]
     body = inside[1:-1]
     filled = offsets[:-1][np.diff(offsets) > 0]
     opens = body & ~inside[:-2]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourfold.llm import bpe, jaccard, language, leaks, pages, passages, personal, quality, rules, warc
+from fourfold.llm import bpe, codes, jaccard, language, leaks, mixing, pages, passages, personal, quality, ranking, rules, warc
 from fourfold.sources.sinks import work_dir
 
 
@@ -115,3 +116,27 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur again out of every document."""
     cut = passages.remove_repeats(table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes, with its error and that of all embeddings with its label."""
+    coded, books = codes.compress(table(spark, tables_dir, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.flatten().tolist()).encode()).hexdigest()
+    return codes.group_errors(coded, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.best_texts(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    mixed = mixing.mix(table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
