@@ -36,8 +36,8 @@ REFERRED_PATTERN = STRICT_PATTERN + ' "[^"]*" "[^"]*"'
 # Lenient extractions, each applied on its own.
 LENIENT_IP = rf"^({_NS}+)"
 LENIENT_TS = r"\[([^\]]*)\]"
-LENIENT_METHOD = rf'"({_NS}+)'
-LENIENT_URL = rf'"{_NS}+ ({_NS}+)'
+LENIENT_METHOD = rf'^[^"]*"({_NS}+)'
+LENIENT_URL = rf'^[^"]*"{_NS}+ ({_NS}+)'
 LENIENT_STATUS = r'" ([0-9]{3})'
 LENIENT_SIZE = r'" [0-9]{3} ([0-9]+)'
 
@@ -51,7 +51,7 @@ _DATE_TIME = (
     r"[0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 )
 # The whole time field with a numeric offset, as the strict reports demand.
-WITH_OFFSET_PATTERN = "^" + _DATE_TIME + r" [+-][0-9]{4}$"
+WITH_OFFSET_PATTERN = "^" + _DATE_TIME + r" [+-][0-9]{4}\z"
 # A time field that only has to start with a date-time (lenient reports).
 PREFIX_PATTERN = "^" + _DATE_TIME
 

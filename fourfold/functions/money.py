@@ -18,10 +18,12 @@ PRICE_TYPE = "decimal(17,2)"
 # A number written as digits with an optional leading '-' and an optional
 # fraction, once leading and trailing spaces are removed.
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
-# Validated transaction numbers have up to 18 integer and 9 fractional digits.
-# A longer one stops the job, as it could be neither kept nor rounded in silence.
-EXACT_PATTERN = r"^-?0*[0-9]{1,18}(\.[0-9]{1,9}0*)?\z"
-NUMBER_TEXT_TYPE = "decimal(27,9)"
+# Numbers of this size, nearly all there are, are multiplied as decimals directly.
+SHORT_PATTERN = r"^-?0*[0-9]{1,9}(\.[0-9]{1,9}0*)?\z"
+SHORT_TYPE = "decimal(18,9)"
+# Exact amounts are kept as a whole number and a fraction, which are summed apart.
+WHOLE_TYPE = "decimal(38,0)"
+FRACTION_TYPE = "decimal(29,28)"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,26 +48,49 @@ def is_number_text(text: Column | str) -> Column:
     return F.coalesce(F.trim(_col(text)).rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def number_text(text: Column | str) -> Column:
-    """Trimmed number text as an exact decimal; null when not a number.
+def _whole_and_fraction(number: Column) -> tuple[Column, Column]:
+    whole = F.floor(number).cast(WHOLE_TYPE)
+    return whole, (number - F.floor(number)).cast(FRACTION_TYPE)
 
-    A number with more digits than ``NUMBER_TEXT_TYPE`` holds is an error.
+
+def exact_product(a: Column | str, b: Column | str) -> Column:
+    """The product of two number texts as a struct of ``whole`` and ``fraction``.
+
+    Texts must be trimmed and match ``NUMBER_PATTERN``. Short numbers are
+    multiplied as decimals. Longer ones are multiplied without their points,
+    which is exact while they have up to 38 digits between them; the point is
+    put back into the digits. Beyond that the product is exact to six places.
+    ``whole`` is null where the product has more digits than any decimal.
     """
-    t = F.trim(_col(text))
-    too_long = F.raise_error(F.concat(F.lit("number with too many digits to be exact: "), t)).cast(NUMBER_TEXT_TYPE)
-    return F.when(t.rlike(EXACT_PATTERN), t.cast(NUMBER_TEXT_TYPE)).when(t.rlike(NUMBER_PATTERN), too_long)
+    a, b = _col(a), _col(b)
+    short = _whole_and_fraction(a.try_cast(SHORT_TYPE) * b.try_cast(SHORT_TYPE))
+    digits = F.try_multiply(*(F.replace(x, F.lit("."), F.lit("")).try_cast(WHOLE_TYPE) for x in (a, b)))
+    places = sum((F.length(x) - F.coalesce(F.nullif(F.instr(x, "."), F.lit(0)), F.length(x)) for x in (a, b)), F.lit(0))
+    text = F.abs(digits).cast("string")
+    text = F.concat(F.repeat(F.lit("0"), F.greatest(places + 1 - F.length(text), F.lit(0))), text)
+    sign = F.when(digits < 0, -1).otherwise(1).cast("decimal(1,0)")
+    long_whole = F.substring(text, F.lit(1), F.length(text) - places).try_cast(WHOLE_TYPE)
+    long_fraction = F.concat(F.lit("0."), F.substring(text, F.length(text) - places + 1, places), F.lit("0")).try_cast(FRACTION_TYPE)
+    rest = _whole_and_fraction(F.try_multiply(a.try_cast("decimal(38,18)"), b.try_cast("decimal(38,18)")))
 
+    def choose(k: int, exact: Column, kind: str) -> Column:
+        usual = a.rlike(SHORT_PATTERN) & b.rlike(SHORT_PATTERN)
+        return F.when(usual, short[k]).when(digits.isNotNull(), (sign * exact).cast(kind)).otherwise(rest[k])
 
-def exact_product(a: Column | str, b: Column | str) -> Column:
-    """The product of two validated numbers without rounding, as decimal(38,18).
+    return F.struct(choose(0, long_whole, WHOLE_TYPE).alias("whole"), choose(1, long_fraction, FRACTION_TYPE).alias("fraction"))
+
+
+def exact_sum(amount: Column | str, places: int) -> Column:
+    """Sum structs of ``whole`` and ``fraction``, rounded half-up to ``places``, as decimal(38, places).
 
-    A direct product would need more than 38 digits, so whole and fractional
-    parts are multiplied apart.
+    Null when the total, or any amount in it, has too many digits for that.
     """
-    parts = []
-    for number in (_col(a), _col(b)):
-        whole = F.floor(number).cast("decimal(19,0)")
-        parts.append((whole, (number - whole).cast("decimal(9,9)")))
-    (a1, a2), (b1, b2) = parts
-    terms = [(x * y).cast("decimal(36,18)") for x, y in ((a1, b1), (a1, b2), (a2, b1), (a2, b2))]
-    return (terms[0] + terms[1] + terms[2] + terms[3]).cast("decimal(38,18)")
+    amount = _col(amount)
+    whole, part = F.try_sum(amount["whole"]), F.try_sum(amount["fraction"])
+    whole, part = F.try_add(whole, F.floor(part).cast("decimal(20,0)")), part - F.floor(part)
+    # Rounding away from zero needs a fraction with the sign of the total.
+    below = (whole < 0) & (part > 0)
+    whole = F.when(below, F.try_add(whole, F.lit(1).cast("decimal(1,0)"))).otherwise(whole)
+    part = F.round(F.when(below, part - 1).otherwise(part), places).cast(f"decimal({places + 1},{places})")
+    total = F.try_add(whole.try_cast(f"decimal({38 - places},0)"), part).try_cast(f"decimal(38,{places})")
+    return F.when(F.count(amount["whole"]) == F.count(F.lit(1)), total)

@@ -3,8 +3,8 @@
 Input columns (all text): transaction_id, product, category, quantity,
 price. A number is valid when, trimmed of spaces, it is digits with an
 optional leading '-' and an optional '.' fraction; ``''``, ``N/A``,
-``189,90`` and ``dois`` are not. Valid numbers become exact decimals, so
-revenue is computed and summed without rounding until it is reported.
+``189,90`` and ``dois`` are not. Numbers may have any length; revenue is
+computed and summed without rounding until it is reported.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourfold.functions.money import exact_product, is_number_text, number_text
+from fourfold.functions.money import exact_product, exact_sum, is_number_text
 
 TXN_COLUMNS = ("transaction_id", "product", "category", "quantity", "price")
 
 
 def with_validation(txns: DataFrame) -> DataFrame:
-    """Add ``q`` and ``p`` (exact decimals, null when invalid) and ``reason``.
+    """Add ``reason``.
 
     ``reason`` is null for a valid row, else 'bad_quantity', 'bad_price' or
     'bad_both'.
@@ -31,12 +31,7 @@ def with_validation(txns: DataFrame) -> DataFrame:
         .when(~q_ok, "bad_quantity")
         .otherwise("bad_price")
     )
-    return txns.select(
-        *TXN_COLUMNS,
-        number_text("quantity").alias("q"),
-        number_text("price").alias("p"),
-        reason.alias("reason"),
-    )
+    return txns.select(*TXN_COLUMNS, reason.alias("reason"))
 
 
 def quarantine(txns: DataFrame) -> DataFrame:
@@ -45,21 +40,26 @@ def quarantine(txns: DataFrame) -> DataFrame:
 
 
 def valid(txns: DataFrame) -> DataFrame:
-    """Valid rows with exact ``q``, ``p`` and ``revenue`` = q × p."""
+    """Valid rows with exact ``units`` and ``revenue`` = quantity × price.
+
+    Both are structs for ``exact_sum``.
+    """
+    quantity, price = F.trim("quantity"), F.trim("price")
     return (
         with_validation(txns)
         .where(F.col("reason").isNull())
-        .withColumn("revenue", exact_product("q", "p"))
+        .withColumns({"units": exact_product(quantity, F.lit("1")), "revenue": exact_product(quantity, price)})
     )
 
 
 def category_revenue(txns: DataFrame) -> DataFrame:
     """``(Categoria, Receita_Total)``: exact revenue per category as stored,
-    rounded half-up to two places, revenue descending then category."""
+    rounded half-up to two places, revenue descending then category. A total
+    of more than 36 digits before the point is null."""
     return (
         valid(txns)
         .groupBy(F.col("category").alias("Categoria"))
-        .agg(F.round(F.sum("revenue"), 2).cast("decimal(38,2)").alias("Receita_Total"))
+        .agg(exact_sum("revenue", 2).alias("Receita_Total"))
         .orderBy(F.desc("Receita_Total"), F.asc("Categoria"))
     )
 
@@ -70,8 +70,8 @@ def revenue_by_product(txns: DataFrame) -> DataFrame:
         valid(txns)
         .groupBy("product")
         .agg(
-            F.round(F.sum("q"), 3).cast("decimal(38,3)").alias("units"),
-            F.round(F.sum("revenue"), 2).cast("decimal(38,2)").alias("revenue"),
+            exact_sum("units", 3).alias("units"),
+            exact_sum("revenue", 2).alias("revenue"),
             F.count(F.lit(1)).alias("lines"),
         )
         .orderBy(F.desc("revenue"), F.asc_nulls_first("product"))

@@ -61,8 +61,8 @@ FROM (
   SELECT host, received_at,
          regexp_extract(value, '^({_NS}+)', 1) AS ip,
          regexp_extract(value, '\[([^\]]*)\]', 1) AS ts_raw,
-         regexp_extract(value, '"({_NS}+)', 1) AS method,
-         regexp_extract(value, '"{_NS}+ ({_NS}+)', 1) AS url,
+         regexp_extract(value, '^[^"]*"({_NS}+)', 1) AS method,
+         regexp_extract(value, '^[^"]*"{_NS}+ ({_NS}+)', 1) AS url,
          TRY_CAST(NULLIF(regexp_extract(value, '" ([0-9]{{3}})', 1), '') AS INTEGER) AS status,
          TRY_CAST(NULLIF(regexp_extract(value, '" [0-9]{{3}} ([0-9]+)', 1), '') AS BIGINT) AS size
   FROM access_lines)
@@ -365,7 +365,7 @@ def ip_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 10 most requested URLs with counts estimated from 64-bit URL hashes."""
+    """The 10 most requested URLs with counts estimated in bounded memory."""
     return ops.approx_top_urls(_strict(spark, tables_dir), 10)
 
 

@@ -222,3 +222,21 @@ def test_string_cut_fields_equal_regex_groups(spark):
     for r in rows:
         for name in names:
             assert r["cut_" + name] == r["re_" + name], (name, r)
+
+
+def test_lenient_request_comes_from_the_first_quote(spark):
+    """A damaged request is not replaced by a later quoted field."""
+    lines = [
+        '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000] "GET  /x HTTP/1.1" 200 5 "http://ref" "Agent/1 (x)"',
+        '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000] " GET /x HTTP/1.1" 200 5 "http://ref" "Agent/1 (x)"',
+        '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000] "GET /x HTTP/1.1" 200 5 "http://ref" "Agent/1 (x)"',
+    ]
+    table = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "host int, value string")
+    got = {r["host"]: (r["method"], r["url"]) for r in ops.parse_lenient(table).collect()}
+    assert got == {0: ("GET", ""), 1: ("", ""), 2: ("GET", "/x")}
+
+
+def test_a_line_break_after_the_time_gives_no_hour(spark):
+    line = '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000\n] "GET /x HTTP/1.1" 200 5'
+    parsed = ops.parse_strict(spark.createDataFrame([(line,)], "value string"))
+    assert [r["hour"] for r in parsed.collect()] == [None]

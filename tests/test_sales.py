@@ -187,18 +187,46 @@ def test_category_revenue_matches_python_decimal_on_random_rows(spark):
     assert got == want
 
 
-def test_long_numbers_stay_exact(spark):
+def test_transaction_numbers_of_any_length(spark):
+    """Totals equal Python's exact decimals, whatever the length of the numbers."""
+    import random
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from fourfold.operators import transactions as txns
+
+    draw = random.Random(3)
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    number = lambda: draw.choice(["", "-"]) + digits(draw.randint(1, 17)) + draw.choice(["", "." + digits(draw.randint(1, 2)), "." + digits(draw.randint(1, 14))])
+    rows = [
+        ("a", "3", "0.1234567891"), ("a", "1234567890123456789", "189.90"), ("b", " -0.005 ", "1"), ("c", "1", "0.004999999999999999"),
+        ("d", "0" * 60 + "7", "2.50" + "0" * 5), ("e", "-1", "0.5"), ("e", "1", "0.495"), ("f", "-10", "0.0005"), ("f", "0", "-0"),
+        *[(f"r{k % 7}", number(), number()) for k in range(200)],
+    ]
+    bad = [("a", "2", "N/A"), ("a", "1\n", "3"), ("z", None, "1"), ("z", "1.", ".5")]
+    table = spark.createDataFrame([("t", "p" + c, c, q, p) for c, q, p in rows + bad], "transaction_id string, product string, category string, quantity string, price string")
+    with localcontext() as exact:
+        exact.prec = 200
+        revenue, units = {}, {}
+        for c, q, p in rows:
+            revenue[c] = revenue.get(c, 0) + Decimal(q.strip()) * Decimal(p.strip())
+            units["p" + c] = units.get("p" + c, 0) + Decimal(q.strip())
+        rounded = lambda totals, places: {k: v.quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP) for k, v in totals.items()}
+        revenue, units = rounded(revenue, 2), rounded(units, 3)
+    assert {r["Categoria"]: r["Receita_Total"] for r in txns.category_revenue(table).collect()} == revenue
+    assert {r["product"]: r["units"] for r in txns.revenue_by_product(table).collect()} == units
+    assert txns.quarantine(table).count() == len(bad)
+
+
+def test_transaction_totals_beyond_any_decimal(spark):
+    """A total that no decimal can hold is null and leaves the others alone."""
+    from decimal import Decimal
+
     from fourfold.operators import transactions as txns
 
-    # invented amounts at the edges of what is exact
-    rows = [("1", "1234567890123.00", "a"), ("0.0000001", "10000000.00", "b"), ("-2.5", "0.000000001", "c"), ("1", "5.00\r", "d"), ("1", "5.00\n", "d")]
-    table = spark.createDataFrame([("t", "p", c, q, p) for q, p, c in rows], "transaction_id string, product string, category string, quantity string, price string")
-    got = {r["category"]: r["revenue"] for r in txns.valid(table).collect()}
-    assert got == {"a": Decimal("1234567890123"), "b": Decimal(1), "c": Decimal("-0.0000000025")}
-    assert txns.quarantine(table).count() == 2
-    too_long = table.limit(1).withColumn("price", F.lit("0.0000000000001"))
-    with pytest.raises(Exception, match="too many digits"):
-        txns.valid(too_long).collect()
+    rows = [("big", "9" * 30, "9" * 30), ("big", "1", "1"), ("long", "1", "0." + "3" * 50), ("fine", "2", "2.25")]
+    table = spark.createDataFrame([("t", "p", c, q, p) for c, q, p in rows], "transaction_id string, product string, category string, quantity string, price string")
+    got = {r["Categoria"]: r["Receita_Total"] for r in txns.category_revenue(table).collect()}
+    assert got == {"big": None, "long": Decimal("0.33"), "fine": Decimal("4.50")}
 
 
 def test_unpriced_product_ranks_above_a_negative_one(spark, tmp_path):
