@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 # Schemas of the raw input tables.
 SCHEMAS = {
@@ -37,6 +38,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None where nothing was written yet.
+
+    Only a missing path or a folder without files counts as nothing; a damaged
+    table is an error.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_lines(spark: SparkSession, path: str, with_file: bool = False, line_end: str | None = None) -> DataFrame:
     """One row per line of a text file or folder (``value``).
 

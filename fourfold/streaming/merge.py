@@ -15,10 +15,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fourfold.operators.sales import daily_category_revenue
-from fourfold.sources.tables import SCHEMAS
+from fourfold.sources.tables import SCHEMAS, read_if_written
 from fourfold.streaming.totals import file_stream
 
 KEYS = ("day", "category")
@@ -27,10 +26,7 @@ _TARGET_SCHEMA = "day date, category string, revenue decimal(38,2), lines bigint
 
 
 def _log(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(os.path.join(target_dir, _LOG))
-    except AnalysisException:
-        return None
+    return read_if_written(spark, os.path.join(target_dir, _LOG))
 
 
 def _latest_version(log: DataFrame | None) -> int | None:

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from fourfold.sources.tables import read_if_written
 
 SUMMED_EVERY = 50
 
@@ -49,15 +50,9 @@ class BatchTotals:
         ).partitionBy("upto").parquet(path)
 
     def _rows(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        tables = []
-        for path in (self.summed, self.batches):
-            try:
-                table = spark.read.parquet(path)
-            except AnalysisException:
-                tables.append(None)
-                continue
-            tables.append(table if before is None else table.where(F.col("upto") < before))
-        summed, batches = tables
+        summed, batches = (read_if_written(spark, path) for path in (self.summed, self.batches))
+        if before is not None:
+            summed, batches = (t if t is None else t.where(F.col("upto") < before) for t in (summed, batches))
         last = None if summed is None else summed.agg(F.max("upto")).first()[0]  # one scalar
         if last is not None:
             summed = summed.where(F.col("upto") == last)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fourfold.operators import logs as log_ops
@@ -137,3 +138,16 @@ def test_merge_stream_resumes_after_a_stop(spark, sf0001, tmp_path):
     want = sales_ops.daily_category_revenue(sales).select(
         "day", "category", F.col("revenue").cast("double"), "lines")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_only_missing_sums_count_as_none(spark, tmp_path):
+    from fourfold.sources.tables import read_if_written
+
+    (tmp_path / "empty").mkdir()
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    assert read_if_written(spark, str(tmp_path / "empty")) is None
+    damaged = tmp_path / "damaged"
+    damaged.mkdir()
+    (damaged / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(damaged)).count()
