@@ -31,6 +31,7 @@ STATUS_DESCRIPTIONS = {
 UNKNOWN_STATUS = "Unknown"
 
 SESSION_GAP_MINUTES = 30
+HOUR_US = 3_600_000_000
 
 
 def _passthrough(lines: DataFrame) -> list[str]:
@@ -260,38 +261,48 @@ def peak_minutes(parsed: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.desc("count"), F.asc("minute")]).select("rank", "minute", "count")
 
 
-def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sessions of each client: requests split by more than ``gap_minutes``.
-
-    Every request falls in a fixed bucket of ``gap_minutes``; two requests in
-    one bucket are never more than the gap apart, so a bucket never splits a
-    session. Requests are first collapsed to one row per (client, bucket) by
-    a hash aggregate, which absorbs any hot client on the map side; the
-    ordered scan that finds session breaks then sees at most
-    ``1440 / gap_minutes`` rows per client and day, whatever the traffic.
+def request_buckets(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Requests collapsed to one row per client and ``gap_minutes`` of time.
+
+    Columns: ``ip``, ``bucket``, ``first`` and ``last`` (microseconds),
+    ``n`` and ``errors``. Two requests in one bucket are never more than the
+    gap apart, so a bucket never splits a visit. The hash aggregate absorbs
+    any hot client on the map side.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     # the written time as an instant read in UTC: one parse per line, and
     # microsecond arithmetic on it is wall-clock arithmetic
-    ev = parsed.select("ip", F.unix_micros(lp.written_instant(F.col("ts_raw"))).alias("us"))
-    buckets = drop_null_group(
+    ev = parsed.select("ip", "status", F.unix_micros(lp.written_instant(F.col("ts_raw"))).alias("us"))
+    return drop_null_group(
         ev.groupBy("ip", F.floor(F.col("us") / gap_us).alias("bucket"))
-        .agg(F.min("us").alias("first"), F.max("us").alias("last"), F.count("us").alias("n")),
+        .agg(F.min("us").alias("first"), F.max("us").alias("last"), F.count("us").alias("n"),
+             F.count_if(lp.is_error("status")).alias("errors")),
         "n",
     )
+
+
+def number_visits(buckets: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Add ``visit``, the number of the client's visit that a bucket belongs to.
+
+    The ordered scan that finds the breaks sees at most ``1440 / gap_minutes``
+    rows per client and day, whatever the traffic.
+    """
     w = Window.partitionBy("ip").orderBy("bucket")
     prev_last = F.lag("last").over(w)
-    flagged = buckets.withColumn(
-        "new", F.when(prev_last.isNull() | (F.col("first") - prev_last > gap_us), 1).otherwise(0)
-    )
-    numbered = flagged.withColumn(
-        "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("ip", "session").agg(
+    new = F.when(prev_last.isNull() | (F.col("first") - prev_last > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
+    return buckets.withColumn("new", new).withColumn(
+        "visit", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("new")
+
+
+def ip_sessions(parsed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions of each client: requests split by more than ``gap_minutes``."""
+    numbered = number_visits(request_buckets(parsed, gap_minutes), gap_minutes)
+    return numbered.groupBy("ip", "visit").agg(
         from_wall_micros(F.min("first")).alias("session_start"),
         from_wall_micros(F.max("last")).alias("session_end"),
         F.sum("n").cast("bigint").alias("requests"),
-    ).drop("session")
+    ).drop("visit")
 
 
 def approx_top_urls(parsed: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
@@ -383,14 +394,18 @@ def error_incidents(parsed: DataFrame, times_usual: int = 2) -> DataFrame:
     errors, error_rate)``. Everything after the first aggregation works on
     one row per hour of the log's time span.
     """
-    hour_us = 3_600_000_000
-    hour = F.floor(F.unix_micros(lp.written_instant("ts_raw")) / hour_us)
+    hour = F.floor(F.unix_micros(lp.written_instant("ts_raw")) / HOUR_US)
     hours = drop_null_group(
         parsed.select(hour.alias("h"), "status").groupBy("h").agg(
             F.count("h").alias("requests"), F.count_if(lp.is_error("status")).alias("errors")
         ),
         "requests",
     )
+    return incident_runs(hours, times_usual)
+
+
+def incident_runs(hours: DataFrame, times_usual: int = 2) -> DataFrame:
+    """The incidents among ``hours``: rows of ``h`` (hours since 1970), ``requests`` and ``errors``."""
     exact = "decimal(18,0)"  # products of two counts may not fit 64 bits
     whole = Window.partitionBy()
     share = F.col("errors").cast(exact) * F.sum("requests").over(whole).cast(exact)
@@ -398,14 +413,36 @@ def error_incidents(parsed: DataFrame, times_usual: int = 2) -> DataFrame:
     bad = hours.withColumn("bad", share > usual * times_usual).where("bad")
     runs = bad.withColumn("run", F.col("h") - F.row_number().over(Window.orderBy("h")))
     return runs.groupBy("run").agg(
-        from_wall_micros(F.min("h") * hour_us).alias("incident_start"),
-        from_wall_micros((F.max("h") + 1) * hour_us).alias("incident_end"),
+        from_wall_micros(F.min("h") * HOUR_US).alias("incident_start"),
+        from_wall_micros((F.max("h") + 1) * HOUR_US).alias("incident_end"),
         F.sum("requests").alias("requests"),
         F.sum("errors").alias("errors"),
     ).select("incident_start", "incident_end", "requests", "errors",
              (F.col("errors") / F.col("requests")).alias("error_rate"))
 
 
+def visits_during_incidents(buckets: DataFrame, times_usual: int = 2) -> DataFrame:
+    """Visits with requests inside an incident, from the rows of ``request_buckets``.
+
+    Returns ``(ip, visit_start, visit_end, incident_start, requests,
+    errors)`` with the visit's own requests and errors within the incident.
+    Visits and incidents are cut into hours and joined on the hour, so no
+    visit is compared with an incident at another time. Buckets must lie
+    within one hour, as those of 30 minutes do.
+    """
+    hour = F.floor(F.col("first") / HOUR_US)
+    hours = buckets.groupBy(hour.alias("h")).agg(F.sum("n").alias("requests"), F.sum("errors").alias("errors"))
+    first, after = (F.floor(wall_micros(c) / HOUR_US) for c in ("incident_start", "incident_end"))
+    incidents = incident_runs(hours, times_usual).select("incident_start", F.explode(F.sequence(first, after - 1)).alias("h"))
+    whole = Window.partitionBy("ip", "visit")
+    visits = number_visits(buckets).withColumns({
+        "h": hour, "visit_start": F.min("first").over(whole), "visit_end": F.max("last").over(whole)
+    })
+    return visits.join(incidents, "h").groupBy("ip", "visit_start", "visit_end", "incident_start").agg(
+        F.sum("n").alias("requests"), F.sum("errors").alias("errors")
+    ).withColumns({c: from_wall_micros(c) for c in ("visit_start", "visit_end")})
+
+
 def arrival_delays(parsed: DataFrame) -> DataFrame:
     """Per host: lines and exact 50th, 95th and 99th percentile and largest
     delay between the written time and the arrival, in whole seconds (rounded up).

@@ -198,6 +198,16 @@ SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS r
 FROM n GROUP BY ip, sid
 """
 
+VISITS_DURING_INCIDENTS_SQL = f"""
+WITH s AS (SELECT ip, t, status BETWEEN 400 AND 599 AS e FROM {_S} WHERE t IS NOT NULL),
+g AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM s WINDOW w AS (PARTITION BY ip ORDER BY t)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY t, new DESC ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+v AS (SELECT *, min(t) OVER (PARTITION BY ip, visit) AS visit_start, max(t) OVER (PARTITION BY ip, visit) AS visit_end FROM n)
+SELECT ip, visit_start, visit_end, incident_start, count(*)::BIGINT AS requests, (count(*) FILTER (WHERE e))::BIGINT AS errors
+FROM v JOIN ({ERROR_INCIDENTS_SQL}) i ON t >= incident_start AND t < incident_end
+GROUP BY ALL
+"""
+
 REPEATED_LOG_LINES_SQL = """
 SELECT host, received_at, value, count(*)::BIGINT AS copies
 FROM access_lines GROUP BY ALL HAVING count(*) >= 2
@@ -491,6 +501,12 @@ def error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.error_incidents(_strict(spark, tables_dir))
 
 
+def visits_during_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits hit by a period of instability, with their requests and errors in it."""
+    buckets = materialize(ops.request_buckets(_strict(spark, tables_dir)), work_dir(spark, "visits_during_incidents"))
+    return ops.visits_during_incidents(buckets)
+
+
 def late_line_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server: how late its lines arrive, to set how long streams must wait."""
     return ops.arrival_delays(_strict(spark, tables_dir))
