@@ -443,6 +443,36 @@ def visits_during_incidents(buckets: DataFrame, times_usual: int = 2) -> DataFra
     ).withColumns({c: from_wall_micros(c) for c in ("visit_start", "visit_end")})
 
 
+def daily_visitor_sketches(parsed: DataFrame, accuracy: int = 14) -> DataFrame:
+    """``(day, requests, visitors)``: a mergeable sketch of each day's distinct clients.
+
+    A sketch takes up to 2^``accuracy`` bytes and its estimates are off by
+    about 1 / sqrt(2^``accuracy``), whatever the traffic.
+    """
+    timed = parsed.select("ip", F.to_date(lp.written_time("ts_raw")).alias("day"))
+    return drop_null_group(
+        timed.groupBy("day").agg(F.count("day").alias("requests"), F.hll_sketch_agg("ip", accuracy).alias("visitors")), "requests"
+    )
+
+
+def visitors_by_period(sketches: DataFrame) -> DataFrame:
+    """Requests and estimated distinct clients for every pair of first and last day.
+
+    ``sketches`` may have several rows for a day, as each load adds its own.
+    Every first day adds up the days from it on, one after the other, so a
+    period costs one merge.
+    """
+    days = sketches.groupBy("day").agg(F.sum("requests").alias("requests"), F.hll_union_agg("visitors").alias("visitors"))
+    start = F.lit(sketches.agg(F.min("day")).first()[0]).cast("date")
+    periods = days.withColumn("first_day", F.explode(F.sequence(start, "day")))
+    periods = periods.join(days.select(F.col("day").alias("first_day")), "first_day", "left_semi")
+    so_far = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return periods.select(
+        "first_day", F.col("day").alias("last_day"), F.sum("requests").over(so_far).alias("requests"),
+        F.hll_sketch_estimate(F.hll_union_agg("visitors").over(so_far)).alias("visitors_est"),
+    )
+
+
 def arrival_delays(parsed: DataFrame) -> DataFrame:
     """Per host: lines and exact 50th, 95th and 99th percentile and largest
     delay between the written time and the arrival, in whole seconds (rounded up).

@@ -507,6 +507,18 @@ def visits_during_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.visits_during_incidents(buckets)
 
 
+def add_visitor_days(lines: DataFrame, store_dir: str) -> None:
+    """Add the daily visitor sketches of new log lines to those stored in ``store_dir``."""
+    write_parquet(ops.daily_visitor_sketches(ops.parse_strict(lines)), store_dir, mode="append")
+
+
+def visitors_in_any_period(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Requests and estimated distinct clients in every range of days, from stored daily sketches."""
+    store = store_dir or work_dir(spark, "visitor_days")
+    add_visitor_days(_lines(spark, tables_dir), store)
+    return ops.visitors_by_period(spark.read.parquet(store))
+
+
 def late_line_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server: how late its lines arrive, to set how long streams must wait."""
     return ops.arrival_delays(_strict(spark, tables_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourfold.operators import text as ops
+from fourfold.operators.search import search_lines as find_lines
 from fourfold.sources.sinks import key_count_lines, materialize, work_dir, write_lines, write_parquet
 from fourfold.sources.tables import read_table
 
@@ -56,6 +57,23 @@ FROM (SELECT file_name, line_no, unnest({_ALNUM_TOKENS_SQL}) AS word FROM text_l
 GROUP BY word, file_name
 """
 
+SEARCHES = ("Big Data analytics", "the future of technology")
+
+SEARCH_LINES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, value, {_ALNUM_TOKENS_SQL} AS words FROM text_lines),
+q AS (SELECT query, unnest(string_split(lower(query), ' ')) AS word FROM (VALUES {", ".join(f"('{q}')" for q in SEARCHES)}) v(query)),
+t AS (SELECT file_name, line_no, value, len(words) AS d, unnest(words) AS word FROM l),
+f AS (SELECT file_name, line_no, value, d, word, count(*) AS f FROM t WHERE word IN (SELECT word FROM q) GROUP BY ALL),
+n AS (SELECT word, count(*) AS n FROM f GROUP BY 1),
+c AS (SELECT count(*) AS n, avg(len(words)) AS l FROM l WHERE len(words) > 0),
+s AS (SELECT query, file_name, line_no, value,
+             round(sum(ln(1 + (c.n - n.n + 0.5) / (n.n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * d / c.l)), 6) AS score
+      FROM f JOIN q USING (word) JOIN n USING (word), c GROUP BY ALL)
+SELECT query, row_number() OVER (PARTITION BY query ORDER BY score DESC, file_name, line_no)::INTEGER AS rank,
+       file_name, line_no, value, score
+FROM s QUALIFY rank <= 10
+"""
+
 TOP_WORDS_SQL = f"""
 SELECT word, count, row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank
 FROM ({WORD_COUNT_SQL})
@@ -252,3 +270,8 @@ def word_count_alpha_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 def word_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every word, the files and line numbers where it occurs, written as a table."""
     return materialize(ops.word_index(_lines(spark, tables_dir)), out_dir or work_dir(spark, "word_index"))
+
+
+def search_lines(spark: SparkSession, tables_dir: str, queries: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """The 10 lines that answer each query best, most relevant first."""
+    return find_lines(_lines(spark, tables_dir), queries)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fourfold.operators import logs as ops
 from fourfold.plans import logs as plans
@@ -240,3 +241,29 @@ def test_a_line_break_after_the_time_gives_no_hour(spark):
     line = '1.1.1.1 - - [01/Oct/2025:10:00:00 +0000\n] "GET /x HTTP/1.1" 200 5'
     parsed = ops.parse_strict(spark.createDataFrame([(line,)], "value string"))
     assert [r["hour"] for r in parsed.collect()] == [None]
+
+
+def test_visitors_of_any_period_from_stored_days(spark, sf0001, tmp_path):
+    """Estimates stay near exact counts, and days added later need no old lines."""
+    import collections
+
+    from fourfold.sources.tables import read_table
+
+    lines = read_table(spark, sf0001, "access_lines")
+    by_day = collections.defaultdict(collections.Counter)
+    for r in ops.with_written_time(ops.parse_strict(lines)).where("t is not null").select("ip", "t").collect():
+        by_day[r["t"].date()][r["ip"]] += 1
+    store = str(tmp_path / "days")
+    late = F.crc32(F.col("value").cast("binary")) % 3 == 0
+    plans.add_visitor_days(lines.where(~late), store)
+    plans.add_visitor_days(lines.where(late), store)
+    got = {(r["first_day"], r["last_day"]): r for r in ops.visitors_by_period(spark.read.parquet(store)).collect()}
+    days = sorted(by_day)
+    assert set(got) == {(a, b) for a in days for b in days if a <= b}
+    for (first, last), row in got.items():
+        own = [by_day[d] for d in days if first <= d <= last]
+        exact = len(set().union(*own))
+        assert row["requests"] == sum(c.total() for c in own)
+        assert abs(row["visitors_est"] - exact) <= max(2, 0.05 * exact)
+    again = {(r["first_day"], r["last_day"]): r["visitors_est"] for r in plans.visitors_in_any_period(spark, sf0001).collect()}
+    assert again == {k: r["visitors_est"] for k, r in got.items()}

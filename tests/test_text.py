@@ -185,3 +185,14 @@ def test_tokenisers_match_python_definitions_on_random_text(spark):
         }
         for mode, toks in want.items():
             assert list(got[i][mode]) == toks, (mode, repr(t))
+
+
+def test_search_without_usable_words_and_with_clashing_queries(spark):
+    from fourfold.operators.search import search_lines
+
+    rows = [("f", 1, "Big data, big plans"), ("f", 2, None), ("f", 3, ""), ("g", 1, "data"), ("a", 9, "DATA")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    got = search_lines(lines, ["data", "data", "!?", "nowhere", "big DATA"], k=2).orderBy("query", "rank").collect()
+    assert [(r["query"], r["rank"], r["file_name"], r["line_no"]) for r in got] == [
+        ("big DATA", 1, "f", 1), ("big DATA", 2, "a", 9), ("data", 1, "a", 9), ("data", 2, "g", 1)]
+    assert search_lines(lines, ["!?"]).count() == 0 and search_lines(lines.limit(0), ["data"]).count() == 0
