@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,14 @@ from fourfold.sources.sinks import materialize, work_dir
 WORDS = 5
 PERCENT = 75
 #: Bytes of text, and n-grams of likely copies, for each fragment.
-FRAGMENT_BYTES = 32 << 20
+FRAGMENT_BYTES = 8 << 20
 FRAGMENT_GRAMS = 2 << 20
-LEAST_FRAGMENTS = 64
+LEAST_FRAGMENTS = 16
+#: Texts in which common n-grams are looked for, and how many of them such an n-gram is in.
+SAMPLED_TEXTS = 4000
+COMMON_PERCENT = 1
+#: Rows with one signature are dealt out into as many parts.
+SALTS = 64
 #: Bytes of text whose n-grams are packed at a time.
 PACKED_BYTES = 4 << 20
 #: Texts with one n-gram that a task compares with as many others.
@@ -100,19 +107,56 @@ def grams_of(column: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield own[np.diff(own, prepend=own[:1] + np.uint64(1)) != 0]
 
 
-def cut_texts(words: int, parts: int) -> Callable:
-    """Send each text's n-grams to their fragments, and its size to its home."""
+class Common(NamedTuple):
+    """N-grams of many texts, ascending, and about how many texts have each."""
+
+    grams: np.ndarray
+    texts: np.ndarray
+
+
+def common_grams(rows: DataFrame, words: int) -> Common:
+    """Find the n-grams that many texts have, in a sample of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams_of(batch.column(0), words)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(texts)], names=["gram", "texts"])
+
+    total = rows.count()
+    share = min(1.0, SAMPLED_TEXTS / max(total, 1))
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
+    least = max(2, int(min(total, SAMPLED_TEXTS) * COMMON_PERCENT / 100))
+    found = sample.mapInArrow(run, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).collect()
+    grams = np.array([r["gram"] for r in found], np.int64).view(np.uint64)
+    texts = np.minimum(np.array([r["texts"] for r in found], np.float64) / share, (1 << 31) - 1).astype(np.int32)
+    order = np.argsort(grams)
+    return Common(grams[order], texts[order])
+
+
+def cut_texts(words: int, parts: int, common: Common) -> Callable:
+    """Send each text's n-grams to their fragments, and its size to its home.
+
+    Common n-grams are known to occur elsewhere. They go home at once, so
+    that no fragment has to hold every text with one of them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks.text_groups(whole, PACKED_BYTES)):
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             own = list(grams_of(batch.column(1), words))
-            sizes = np.fromiter(map(len, own), np.int64, len(own))
+            total = np.fromiter(map(len, own), np.int64, len(own))
             grams = np.concatenate([np.zeros(0, np.uint64), *own])
-            part, runs, counts = by_fragment(ids, sizes, sizes, grams, parts)
+            place = np.minimum(np.searchsorted(common.grams, grams), len(common.grams) - 1)
+            known = common.grams[place] == grams if len(common.grams) else np.zeros(len(grams), bool)
+            shared = blocks.count_per_text(known, np.concatenate([[0], np.cumsum(total)]))
+            some = shared > 0
+            if some.any():
+                yield packets(home(ids[some], parts), np.column_stack([ids, total])[some], shared[some], grams[known], common.texts[place[known]])
+            sizes, grams = total - shared, grams[~known]
+            part, runs, counts = by_fragment(ids, total, sizes, grams, parts)
             yield packets(
                 np.concatenate([part, home(ids, parts)]),
-                np.concatenate([runs, np.column_stack([ids, sizes])]),
+                np.concatenate([runs, np.column_stack([ids, total])]),
                 np.concatenate([counts, np.zeros(len(ids), np.int64)]),
                 grams,
             )
@@ -121,10 +165,15 @@ def cut_texts(words: int, parts: int) -> Callable:
 
 
 def shared_grams(parts: int) -> Callable:
-    """In a fragment, keep n-grams of several texts and send them home, with how many texts have each."""
+    """In a fragment, keep n-grams of several texts and send them home, with how many texts have each.
+
+    Packets that have these numbers already are at home and stay as they are.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        runs, sizes, grams, _ = unpack(table, 2)
+        done = pc.greater(pc.binary_length(table.column("ranks")), 0)
+        at_home = table.filter(done)
+        runs, sizes, grams, _ = unpack(table.filter(pc.invert(done)), 2)
         order = np.argsort(grams)
         held = grams[order]
         first = np.flatnonzero(np.diff(held, prepend=held[:1] + np.uint64(1)) != 0)
@@ -133,7 +182,8 @@ def shared_grams(parts: int) -> Callable:
         keep = texts > 1
         left = blocks.count_per_text(keep, np.concatenate([[0], np.cumsum(sizes)]))
         stay = (left > 0) | (sizes == 0)
-        return pa.Table.from_batches([packets(home(runs[stay, 0], parts), runs[stay], left[stay], grams[keep], texts[keep])])
+        sent = packets(home(runs[stay, 0], parts), runs[stay], left[stay], grams[keep], texts[keep])
+        return pa.concat_tables([pa.Table.from_batches([sent]), at_home.select(sent.schema.names).cast(sent.schema)])
 
     return run
 
@@ -404,6 +454,17 @@ def links_between(texts: DataFrame, percent: int, parts: int, every: bool) -> Da
     return counted.groupBy("part").applyInArrow(sum_overlaps(percent), "a long, b long")
 
 
+def equal_texts(likely: DataFrame) -> DataFrame:
+    """The smallest id (``first``) of each signature that several texts have, for each salt among them.
+
+    However many texts are equal, no join or task sees more than a part of
+    them: what is joined on the signature alone is one row for each salt.
+    """
+    salted = likely.groupBy("signature", "salt").agg(F.min("id").alias("first"), F.count("*").alias("texts"))
+    whole = salted.groupBy("signature").agg(F.min("first").alias("first"), F.sum("texts").alias("texts")).where("texts > 1")
+    return salted.select("signature", "salt").join(whole.select("signature", "first"), "signature")
+
+
 def similar_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group texts whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
@@ -424,15 +485,15 @@ def similar_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(LEAST_FRAGMENTS, -(-size // FRAGMENT_BYTES))
     known = (
-        rows.mapInArrow(cut_texts(words, parts), PACKET)
+        rows.mapInArrow(cut_texts(words, parts, common_grams(rows, words)), PACKET)
         .groupBy("part").applyInArrow(shared_grams(parts), PACKET)
         .groupBy("part").applyInArrow(likely_copies(percent), "id long, n long, signature string, grams binary")
     )
     known = materialize(known, work_dir(spark, "grams"))
-    likely = known.where("grams is not null")
-    same = likely.groupBy("signature").agg(F.min("id").alias("id"))
-    members = likely.select("id", "signature").join(same.withColumnRenamed("id", "first"), "signature").select("id", "first")
-    distinct = likely.join(same.select("id"), "id", "left_semi").select("id", "n", "grams")
+    likely = known.where("grams is not null").withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    copies = materialize(equal_texts(likely), work_dir(spark, "same"))
+    again = likely.join(copies, ["signature", "salt"]).where("id != first").select("id")
+    distinct = likely.join(again, "id", "left_anti").select("id", "n", "grams")
     total = distinct.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
     parts = max(1, -(-total // (8 * FRAGMENT_GRAMS)))
     links = materialize(links_between(distinct.withColumn("component", F.col("id")), percent, parts, False), work_dir(spark, "near"))
@@ -440,5 +501,8 @@ def similar_texts(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     placed = distinct.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = links_between(placed, percent, parts, True)
     joined = components(links.union(more))
-    found = members.join(joined.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component"))
+    joined = materialize(joined, work_dir(spark, "groups"))
+    placed = copies.join(joined.withColumnRenamed("id", "first"), "first", "left").select("signature", "salt", F.coalesce("component", "first").alias("component"))
+    alone = joined.join(copies.select(F.col("first").alias("id")), "id", "left_anti")
+    found = likely.join(placed, ["signature", "salt"]).select("id", "component").union(alone.select("id", "component"))
     return known.select("id", "n").join(found, "id", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

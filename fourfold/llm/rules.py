@@ -1,7 +1,7 @@
 """Quality rules: plain counts of a text plus a learned n-gram verdict.
 
 The verdict is a logistic regression over shares of hashed word n-grams and
-byte n-grams, fitted on labelled rows and calibrated on rows kept apart.
+character n-grams, fitted on labelled rows and calibrated on rows kept apart.
 Each Arrow batch is scored by table look-ups against a fixed threshold.
 """
 
@@ -22,10 +22,11 @@ SYMBOLS = blocks.byte_table(b"#*$%&|<>")
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-THRESHOLD = 0.2
+#: On labelled rows kept out of fitting, this loses no good text that the base rules keep.
+THRESHOLD = 0.5
 PER_CLASS = 2000
 SLOTS = 1 << 11
-BYTE_GRAM = 4
+CHAR_GRAM = 4
 WORD_GRAMS = (1, 2)
 PENALTY = 1e-3
 #: Added to the number of n-grams, so that short texts give weak evidence.
@@ -91,20 +92,23 @@ class Verdict(NamedTuple):
 
 
 def grams(column: pa.Array) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """For each block: hashed n-grams and their bounds, words and then bytes."""
+    """For each block: hashed n-grams and their bounds, words and then characters.
+
+    The last ``CHAR_GRAM`` - 1 of a text's character n-grams reach beyond it
+    and don't count.
+    """
     for block in blocks.text_blocks(column):
         words = blocks.find_words(block)
-        hashes = blocks.span_hash(blocks.running_hash(block.data), words.start, words.end)
+        sums = blocks.running_hash(block.data)
+        hashes = blocks.span_hash(sums, words.start, words.end)
         found = []
         for n in WORD_GRAMS:
             codes, bounds = blocks.shingles(hashes, words.bounds, n)
             found.append(((codes >> np.uint64(53)).astype(np.int32), bounds))
-        data = block.data.astype(np.uint32)
-        gram = np.zeros(len(data), np.uint32)
-        for k in range(BYTE_GRAM):
-            gram[: len(data) - k] = (gram[: len(data) - k] << np.uint32(8)) | data[k:]
-        codes = ((gram * np.uint32(2654435761)) >> np.uint32(21)).astype(np.int32)
-        found.append((codes, block.offsets))
+        start = np.flatnonzero((block.data & 0xC0) != 0x80)
+        end = np.append(start[CHAR_GRAM:], np.full(min(CHAR_GRAM, len(start)), len(block.data)))
+        codes = (blocks.span_hash(sums, start, end) >> np.uint64(53)).astype(np.int32)
+        found.append((codes, np.searchsorted(start, block.offsets)))
         yield found
 
 
@@ -124,7 +128,7 @@ def margins(weights: np.ndarray, column: pa.Array) -> np.ndarray:
     for found in grams(column):
         total = np.zeros(len(found[0][1]) - 1)
         for k, (codes, bounds) in enumerate(found):
-            cut = BYTE_GRAM - 1 if k == len(WORD_GRAMS) else 0
+            cut = CHAR_GRAM - 1 if k == len(WORD_GRAMS) else 0
             size = np.maximum(np.diff(bounds) - cut, 0) + STEADY[k]
             total += sums_per_text(weights[k * SLOTS : (k + 1) * SLOTS][codes], bounds, cut) / size
         out.append(total)
@@ -137,7 +141,7 @@ def shares(column: pa.Array) -> np.ndarray:
     for found in grams(column):
         block = np.zeros((len(found[0][1]) - 1, SLOTS * len(found)), np.float32)
         for k, (codes, bounds) in enumerate(found):
-            cut = BYTE_GRAM - 1 if k == len(WORD_GRAMS) else 0
+            cut = CHAR_GRAM - 1 if k == len(WORD_GRAMS) else 0
             for row, a, b in zip(block, bounds[:-1].tolist(), bounds[1:].tolist()):
                 if b - cut > a:
                     row[k * SLOTS : (k + 1) * SLOTS] = np.bincount(codes[a : b - cut], minlength=SLOTS) / (b - cut - a + STEADY[k])

@@ -32,6 +32,7 @@ SAMPLE_RECORDS = 600
 SAMPLE_BYTES = 16 << 10
 LEVEL = 3
 READ_BYTES = 4 << 20
+PIECE_BYTES = 8 << 10
 ARCHIVED_AT = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -119,17 +120,23 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 
 def frames(stream, dictionary: bytes) -> Iterator[bytes]:
-    """The content of each Zstandard frame of an archive after its first."""
+    """The content of each Zstandard frame of an archive after its first.
+
+    Bytes are handed over in small pieces, as what a frame leaves of its last
+    piece is copied.
+    """
     held = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     unpack = zstandard.ZstdDecompressor(dict_data=held)
-    waiting, one, parts = stream.read(READ_BYTES), unpack.decompressobj(), []
-    while waiting:
-        parts.append(one.decompress(waiting))
-        waiting = b""
-        if one.eof:
-            yield b"".join(parts)
-            waiting, one, parts = one.unused_data, unpack.decompressobj(), []
-        waiting = waiting or stream.read(READ_BYTES)
+    one, parts = unpack.decompressobj(), []
+    while block := memoryview(stream.read(READ_BYTES)):
+        at = 0
+        while at < len(block):
+            piece = block[at : at + PIECE_BYTES]
+            parts.append(one.decompress(piece))
+            at += len(piece) - len(one.unused_data)
+            if one.eof:
+                yield b"".join(parts)
+                one, parts = unpack.decompressobj(), []
     if parts:
         raise ValueError("the archive ends inside a record")
 
