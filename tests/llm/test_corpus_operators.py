@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import random
 import re
 
@@ -132,7 +133,7 @@ def test_leaks_found_and_clean_texts_kept(spark):
     long = items[3].split()
     long[0] = "changed"
     texts = [words(50, 1) + " " + items[1].upper() + " " + words(50, 2), items[4], " ".join(long), " ".join(items[3].split()[:15]), words(200, 5), *ODD, "too short"]
-    want = {(0, 1), (1, 4), (2, 3)}
+    want = {(0, 1), (1, 4), (2, 3), (len(texts) - 1, 11)}
     got = leaks.find_leaks(frame(spark, texts), table)
     rows = got.collect()
     assert {(r.doc_id, r.item_id) for r in rows} == want
@@ -144,6 +145,34 @@ def test_leaks_found_and_clean_texts_kept(spark):
     assert leaks.find_leaks(frame(spark, texts), table.limit(0)).count() == 0
 
 
+def test_leaks_equal_comparing_every_window():
+    """Of all windows that are similar enough to an item, nearly all are found, and nothing else is."""
+    items = [words(n, 900 + n) for n in (12, 20, 20, 35, 60, 90)] + ["one", "two words", "here are four words"]
+    plain = lambda text: [" ".join(w) for w in zip(*(text.lower().split()[k:] for k in range(leaks.WORDS)))]
+    texts = [words(30, k) + " " + edited(items[k % 6], k % 5, k) + " " + words(30, 70 + k) for k in range(120)]
+    texts += ["ONE or two  words", "here are\tfour words", "four words here are", "someone"]
+
+    def similar(text: str, item: str) -> bool:
+        have, own = plain(text), collections.Counter(plain(item))
+        if not own:
+            return f" {item} " in f" {' '.join(text.lower().split())} "
+        size = own.total()
+        counts = (collections.Counter(have[a : a + size]) for a in range(max(1, len(have) - size + 1)))
+        return any(100 * (c & own).total() >= leaks.PERCENT * (c | own).total() for c in counts)
+
+    want = {(t, k) for t, text in enumerate(texts) for k, item in enumerate(items) if similar(text, item)}
+    index = leaks.build_index(list(enumerate(items)))
+    got = {(t, k) for t, own in enumerate(leaks.search(index, pa.array(texts))) for k in own}
+    assert got <= want and len(got) >= 0.98 * len(want) and len(want) >= 60
+
+
+def test_fingerprint_blocks_rule_most_windows_out():
+    draw = np.random.default_rng(1)
+    prints = draw.integers(0, 1 << 16, (2000, leaks.BLOCKS), np.uint16)
+    near = (np.bitwise_count(prints[:1000] ^ prints[1000:]) <= leaks.RADIUS // leaks.BLOCKS).any(axis=1)
+    assert near.mean() < 0.2
+
+
 def test_archives_round_trip(spark, tmp_path):
     htmls = ["<p>" + words(200, k) for k in range(30)] + [None, "", "é", "é", "same", "same", "same"]
     rows = [(k, f"http://example.com/{k} é\r\nx" if k % 2 else None, h) for k, h in enumerate(htmls)]
