@@ -17,7 +17,7 @@ from fourfold.plans import logs as log_plans
 from fourfold.plans import reviews as review_plans
 from fourfold.plans import text as text_plans
 from fourfold.sources.sinks import work_dir
-from fourfold.streaming import counts, merge
+from fourfold.streaming import counts, merge, visits
 from fourfold.streaming.totals import table_files
 
 WORD_COUNT_STREAM_SQL = text_plans.WORD_COUNT_SQL
@@ -28,6 +28,11 @@ SELECT time_bucket(INTERVAL 10 MINUTE, t) AS window_start,
        url, count(*)::BIGINT AS count
 FROM ({log_plans.STRICT_LOGS_SQL}) WHERE t IS NOT NULL GROUP BY ALL
 """
+LIVE_SESSIONS_SQL = f"""
+SELECT ip, session_start AS visit_start, session_end AS visit_end, requests,
+       max(session_end) OVER () - session_end > INTERVAL 30 MINUTE AS closed
+FROM ({log_plans.IP_SESSIONS_SQL})
+"""
 REVIEW_STREAM_SENTIMENT_COUNTS_SQL = f"""
 SELECT sentiment, count(*)::BIGINT AS count FROM ({review_plans.SCORED_REVIEWS_SQL}) GROUP BY sentiment
 """
@@ -82,3 +87,11 @@ def upsert_daily_category_revenue(spark: SparkSession, tables_dir: str, state_di
     return merge.merge_stream(
         spark, table_files(tables_dir, "shop_sales"), os.path.join(base, "target"), os.path.join(base, "checkpoint")
     )
+
+
+def live_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Visits of each client over access_lines read as a stream, and whether they are closed."""
+    base = state_dir or work_dir(spark, "live_sessions")
+    return visits.run_visits(
+        spark, table_files(tables_dir, "access_lines"), os.path.join(base, "sink"), os.path.join(base, "checkpoint")
+    )

@@ -151,3 +151,24 @@ def test_only_missing_sums_count_as_none(spark, tmp_path):
     (damaged / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
         read_if_written(spark, str(damaged)).count()
+
+
+def test_visits_close_join_and_survive_restarts(spark, tmp_path):
+    """Late lines join closed visits, reports follow each batch, and a restart reads only new files."""
+    from fourfold.streaming import visits
+
+    source, sink, checkpoint = (str(tmp_path / d) for d in ("in", "sink", "checkpoint"))
+
+    def arrive(*requests: tuple[str, str]) -> dict:
+        lines = [f'{ip} - - [01/Oct/2025:{t}:00 +0000] "GET / HTTP/1.1" 200 5' for ip, t in requests]
+        table = spark.createDataFrame([("h", None, line) for line in lines], "host string, received_at timestamp_ntz, value string")
+        table.coalesce(1).write.mode("append").parquet(source)
+        every = visits.run_visits(spark, source, sink, checkpoint).collect()
+        reported = visits.read_reports(spark, sink).collect()
+        assert sorted(map(tuple, every)) == sorted(map(tuple, reported))
+        return {(r["ip"], f"{r['visit_start']:%H:%M}"): (f"{r['visit_end']:%H:%M}", r["requests"], r["closed"]) for r in every}
+
+    assert arrive(("a", "10:00"), ("b", "10:10")) == {("a", "10:00"): ("10:00", 1, False), ("b", "10:10"): ("10:10", 1, False)}
+    assert arrive(("a", "10:50")) == {("a", "10:00"): ("10:00", 1, True), ("a", "10:50"): ("10:50", 1, False), ("b", "10:10"): ("10:10", 1, True)}
+    assert arrive(("a", "10:25"), ("a", "10:25")) == {("a", "10:00"): ("10:50", 4, False), ("b", "10:10"): ("10:10", 1, True)}
+    assert arrive(("c", "10:40"), ("c", "12:00"))[("a", "10:00")] == ("10:50", 4, True)
