@@ -73,11 +73,11 @@ def exact_product(a: Column | str, b: Column | str) -> Column:
     long_fraction = F.concat(F.lit("0."), F.substring(text, F.length(text) - places + 1, places), F.lit("0")).try_cast(FRACTION_TYPE)
     rest = _whole_and_fraction(F.try_multiply(a.try_cast("decimal(38,18)"), b.try_cast("decimal(38,18)")))
 
-    def choose(k: int, exact: Column, kind: str) -> Column:
-        usual = a.rlike(SHORT_PATTERN) & b.rlike(SHORT_PATTERN)
-        return F.when(usual, short[k]).when(digits.isNotNull(), (sign * exact).cast(kind)).otherwise(rest[k])
+    def amount(whole: Column, fraction: Column) -> Column:
+        return F.struct(whole.cast(WHOLE_TYPE).alias("whole"), fraction.cast(FRACTION_TYPE).alias("fraction"))
 
-    return F.struct(choose(0, long_whole, WHOLE_TYPE).alias("whole"), choose(1, long_fraction, FRACTION_TYPE).alias("fraction"))
+    usual = a.rlike(SHORT_PATTERN) & b.rlike(SHORT_PATTERN)
+    return F.when(usual, amount(*short)).when(digits.isNotNull(), amount(sign * long_whole, sign * long_fraction)).otherwise(amount(*rest))
 
 
 def exact_sum(amount: Column | str, places: int) -> Column:
