@@ -101,7 +101,8 @@ def identify(texts: DataFrame, model: LanguageModel, id_col: str = "doc_id", tex
     """Return ``id_col``, ``lang_pred`` and ``score`` for every row.
 
     Null, empty and letterless texts get ``und`` with score 0, as does every
-    text if the model was fitted on nothing. Equal texts get equal results.
+    text if the model was fitted on nothing. Very long texts are read whole,
+    and equal texts get equal results.
     Further input columns are ignored.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)

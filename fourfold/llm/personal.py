@@ -371,7 +371,8 @@ def find(texts: DataFrame, model: Field, id_col: str = "doc_id", text_col: str =
 
     A span has its kind, start and end in code points (end exclusive), and
     whether a pattern found it. Spans of different kinds may overlap. Null
-    and empty texts have no spans. Further input columns are ignored.
+    and empty texts have no spans, very long ones are searched whole, and
+    equal texts have equal spans. Further input columns are ignored.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     rows = texts.select(texts[id_col].alias("id"), texts[text_col].alias("text"))

@@ -119,7 +119,8 @@ def rate(texts: DataFrame, model: Discriminant | None, id_col: str = "doc_id", t
     """Return ``id_col`` and ``score`` (0 to 1, higher is better) for every row.
 
     Null counts as empty, and an empty text is scored by its statistics like
-    any other. Further input columns are ignored.
+    any other. Very long texts are read whole, and equal texts get equal
+    scores. Further input columns are ignored.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     rows = texts.select(texts[id_col].alias("id"), texts[text_col].alias("text"))

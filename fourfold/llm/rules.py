@@ -206,7 +206,8 @@ def judge(texts: DataFrame, model: Verdict | None, id_col: str = "doc_id", text_
     A text fails the base rules with fewer than ``MIN_WORDS`` words or more
     than ``MAX_REPEATED_PERCENT`` percent of words in repeated windows; so
     null and empty texts fail. Others are kept if ``quality``, the calibrated
-    probability, reaches ``threshold``. Further input columns are ignored.
+    probability, reaches ``threshold``. Very long texts are read whole, and
+    equal texts get equal verdicts. Further input columns are ignored.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     rows = texts.select(texts[id_col].alias("id"), texts[text_col].alias("text"))
