@@ -33,6 +33,12 @@ STRICT_PATTERN = (
 # A strict line that goes on with a quoted referrer and a quoted user agent.
 REFERRED_PATTERN = STRICT_PATTERN + ' "[^"]*" "[^"]*"'
 
+# A request with or without a logged-in user and a size. Groups as above, with
+# the identity and the user after the client.
+REQUEST_PATTERN = (
+    rf'^({_NS}+) ({_NS}+) ({_NS}+) \[([^\]]*)\] "({_NS}+) ({_NS}+) ({_NS}+)" ([0-9]+) ([0-9]+|-)'
+)
+
 # Lenient extractions, each applied on its own.
 LENIENT_IP = rf"^({_NS}+)"
 LENIENT_TS = r"\[([^\]]*)\]"
@@ -93,6 +99,14 @@ def written_time(ts_raw: Column | str) -> Column:
     return F.when(ts.rlike(WITH_OFFSET_PATTERN), _wall_clock(ts))
 
 
+def written_time_utc(ts_raw: Column | str) -> Column:
+    """The strict written time (see ``written_time``) moved to UTC by its offset."""
+    ts = _col(ts_raw)
+    minutes = F.substring(ts, 23, 2).try_cast("int") * 60 + F.substring(ts, 25, 2).try_cast("int")
+    ahead = F.when(F.substring(ts, 22, 1) == "-", -minutes).otherwise(minutes)
+    return F.timestamp_add("MINUTE", -ahead, written_time(ts))
+
+
 def _real_date_time(ts: Column, shape: str) -> Column:
     """True when ``ts`` has the ``shape`` and names a real calendar date.
 
@@ -144,12 +158,16 @@ def strict_parts(value: Column | str = "value") -> dict[str, Column]:
     """
     v = _col(value)
     after_open = F.substring(v, F.instr(v, " - - [") + 6, 1 << 30)
+    return {"ip": F.substring_index(v, " ", 1), **_parts_from_time(after_open)}
+
+
+def _parts_from_time(after_open: Column) -> dict[str, Column]:
+    """The fields of a matching line from its time on, given the text after ``[``."""
     ts_raw = F.substring_index(after_open, "]", 1)
     request = F.substring(after_open, F.length(ts_raw) + 4, 1 << 30)  # after '] "'
     tokens = F.split(request, " ", 5)
     proto_quote = tokens[2]
     return {
-        "ip": F.substring_index(v, " ", 1),
         "ts_raw": ts_raw,
         "method": tokens[0],
         "url": tokens[1],
@@ -183,6 +201,28 @@ def strict_fields(value: Column | str = "value") -> list[Column]:
     ]
 
 
+def request_fields(value: Column | str = "value") -> list[Column]:
+    """The typed fields of a line that matches ``REQUEST_PATTERN``.
+
+    ``-`` as user or size is null, and so is a number too large for its
+    column. The URL is cut at its first ``?`` into path and query.
+    """
+    lead = F.split(_col(value), " ", 4)
+    parts = _parts_from_time(F.substring(lead[3], 2, 1 << 30))
+    url = parts["url"]
+    mark = F.instr(url, "?")
+    return [
+        written_time_utc(parts["ts_raw"]).alias("requested_at"),
+        lead[0].alias("ip"),
+        F.nullif(lead[2], F.lit("-")).alias("user_name"),
+        parts["method"].alias("method"),
+        F.substring_index(url, "?", 1).alias("path"),
+        F.when(mark > 0, F.substring(url, mark + 1, 1 << 30)).alias("query"),
+        parts["status"].try_cast("int").alias("status"),
+        parts["size"].try_cast("bigint").alias("size"),
+    ]
+
+
 def referrer_and_agent(value: Column | str = "value") -> list[Column]:
     """``referrer`` and ``user_agent`` of lines that match ``REFERRED_PATTERN``."""
     quoted = F.split(strict_field(value, "rest"), '"', 5)

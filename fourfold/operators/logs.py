@@ -54,6 +54,22 @@ def quarantine_strict(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(~F.coalesce(lp.strict_match(F.col(value)), F.lit(False)))
 
 
+def parse_requests(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Typed requests, those of logged-in users and without a size included.
+
+    Columns: host and received_at when present, ``line_id`` (SHA-256 of the
+    line), then those of ``logparse.request_fields``.
+    """
+    matching = lines.where(F.col(value).rlike(lp.REQUEST_PATTERN))
+    return matching.select(*_passthrough(lines), F.sha2(value, 256).alias("line_id"), *lp.request_fields(F.col(value)))
+
+
+def quarantine_requests(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The lines that ``parse_requests`` leaves out, unchanged, with their ``line_id``."""
+    rejected = ~F.coalesce(F.col(value).rlike(lp.REQUEST_PATTERN), F.lit(False))
+    return lines.where(rejected).withColumn("line_id", F.sha2(value, 256))
+
+
 def parse_lenient(lines: DataFrame, value: str = "value") -> DataFrame:
     """Typed fields of every line by six independent extractions.
 

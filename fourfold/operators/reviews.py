@@ -8,7 +8,7 @@ pushed-down predicate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import sentiment as sx
@@ -183,3 +183,50 @@ def mark_reposts(reviews: DataFrame) -> DataFrame:
     return marked.select(
         *reviews.columns, F.when(F.col("original") != F.col("review_id"), F.col("original")).alias("repost_of")
     )
+
+
+def recent_ratings(feed: DataFrame, recent: int = 20) -> DataFrame:
+    """``(product_id, earlier_reviews, earlier_mean, recent_mean)``: the latest
+    ``recent`` ratings of each product against all before them.
+
+    ``feed`` is (feed_no, review_id, product_id, rating) with feed_no the order
+    of arrival; the last version of a review counts, if it has a rating.
+    Products without earlier ratings are left out. Only the latest ratings are
+    ranked, and each task passes on no more than ``recent`` of a product; the
+    earlier ones are what is left of the product's totals.
+    """
+    version = F.max(F.struct("feed_no", "product_id", "rating")).alias("v")
+    rated = feed.groupBy("review_id").agg(version).select("v.*").where("rating IS NOT NULL")
+    latest = top_k_per_group(rated, ["product_id"], recent, [F.desc("feed_no")]).groupBy("product_id").agg(
+        F.sum("rating").alias("recent_sum")
+    )
+    totals = rated.groupBy("product_id").agg(F.count("rating").alias("n"), F.sum("rating").alias("total"))
+    earlier = F.col("n") - recent
+    return totals.where(earlier > 0).join(latest, "product_id").select(
+        "product_id", earlier.alias("earlier_reviews"),
+        ((F.col("total") - F.col("recent_sum")) / earlier).alias("earlier_mean"),
+        (F.col("recent_sum") / recent).alias("recent_mean"),
+    )
+
+
+def rating_words(reviews: DataFrame) -> DataFrame:
+    """``(word, favourable, unfavourable, weight)``: how many reviews of four
+    stars and more, and of two and less, hold each word.
+
+    ``weight`` is the log ratio of the two shares, smoothed by half a review:
+    above 0 for words of well-rated reviews. Reviews with three stars or none
+    are left out. A word counts once per review.
+    """
+    good = F.col("rating") >= 4
+    judged = reviews.where(good | (F.col("rating") <= 2)).withColumn("good", good)
+    sizes = judged.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).first()
+    words = judged.select("good", F.explode(F.array_distinct(unicode_tokens("text"))).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count_if("good").alias("favourable"), F.count_if(~F.col("good")).alias("unfavourable")
+    )
+
+    def log_share(count: str, size: int) -> Column:
+        return F.log((F.col(count) + 0.5) / F.lit(size + 1))
+
+    weight = log_share("favourable", sizes["good"]) - log_share("unfavourable", sizes["bad"])
+    return counts.withColumn("weight", F.round(weight, 6))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fourfold.functions import logparse as lp
-from fourfold.operators import graph, learn
+from fourfold.operators import graph, learn, paths
 from fourfold.operators import logs as ops
 from fourfold.operators.keyed import top_k
 from fourfold.sources.sinks import materialize, work_dir, write_lines, write_parquet
-from fourfold.sources.tables import read_table
+from fourfold.sources.tables import read_if_written, read_table
 
 # ---------------------------------------------------------------- DuckDB SQL
 _NS = r"[^\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
@@ -208,6 +208,45 @@ FROM v JOIN ({ERROR_INCIDENTS_SQL}) i ON t >= incident_start AND t < incident_en
 GROUP BY ALL
 """
 
+_REQUEST_RE = (
+    rf'^({_NS}+) ({_NS}+) ({_NS}+) \[([^\]]*)\] "({_NS}+) ({_NS}+) ({_NS}+)" ([0-9]+) ([0-9]+|-)'
+)
+
+ACCESS_LOG_LOAD_SQL = rf"""
+WITH r AS (
+  SELECT host, received_at, regexp_extract(value, '{_REQUEST_RE}',
+           ['ip', 'identity', 'user_name', 'ts', 'method', 'url', 'protocol', 'status', 'size']) AS f
+  FROM (SELECT DISTINCT host, received_at, value FROM access_lines)
+  WHERE regexp_matches(value, '{_REQUEST_RE}'))
+SELECT host, received_at,
+       CASE WHEN regexp_full_match(f.ts, '{_TIME_RE} [+-][0-9]{{4}}')
+            THEN try_strptime(substr(f.ts, 1, 20), '%d/%b/%Y:%H:%M:%S')
+                 - to_minutes((substr(f.ts, 22, 1) || '1')::INTEGER
+                              * (substr(f.ts, 23, 2)::INTEGER * 60 + substr(f.ts, 25, 2)::INTEGER))
+       END AS requested_at,
+       f.ip AS ip, nullif(f.user_name, '-') AS user_name, f.method AS method,
+       regexp_extract(f.url, '^[^?]*') AS path,
+       CASE WHEN contains(f.url, '?') THEN substr(f.url, strpos(f.url, '?') + 1) END AS query,
+       TRY_CAST(f.status AS INTEGER) AS status, TRY_CAST(f.size AS BIGINT) AS size
+FROM r
+"""
+
+VISIT_PATTERNS_SQL = f"""
+WITH r AS (SELECT DISTINCT ip, t, url FROM {_S} WHERE t IS NOT NULL),
+p AS (
+  SELECT *, lag(t) OVER w AS t0, lag(url) OVER w AS url0 FROM r WINDOW w AS (PARTITION BY ip ORDER BY t, url)),
+n AS (SELECT *, t0 IS NULL OR t - t0 > INTERVAL 30 MINUTE AS starts FROM p),
+v AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY ip ORDER BY t, url) AS visit FROM n),
+u AS (
+  SELECT ip, visit, list(url ORDER BY t, url) AS urls
+  FROM v WHERE starts OR url <> url0 GROUP BY ip, visit HAVING count(*) > 1),
+a AS (SELECT ip, visit, urls, unnest(range(1, len(urls))) AS i FROM u),
+b AS (SELECT ip, visit, urls, i, unnest(range(i + 1, len(urls) + 1)) AS j FROM a),
+c AS (SELECT DISTINCT ip, visit, array_to_string(urls[i:j], ' ') AS path, (j - i + 1)::INTEGER AS length FROM b)
+SELECT path, length, count(*) AS visits FROM c GROUP BY path, length
+HAVING visits >= 2 AND visits * 1000 >= (SELECT count(*) FROM u)
+"""
+
 REPEATED_LOG_LINES_SQL = """
 SELECT host, received_at, value, count(*)::BIGINT AS copies
 FROM access_lines GROUP BY ALL HAVING count(*) >= 2
@@ -519,6 +558,55 @@ def visitors_in_any_period(spark: SparkSession, tables_dir: str, store_dir: str
     return ops.visitors_by_period(spark.read.parquet(store))
 
 
+REQUESTS_SCHEMA = (
+    "host string, received_at timestamp_ntz, requested_at timestamp_ntz, ip string, user_name string, "
+    "method string, path string, query string, status int, size bigint"
+)
+
+
+def add_deliveries(rows: DataFrame, path: str) -> None:
+    """Append the rows whose host, arrival and ``line_id`` the table at ``path`` doesn't hold yet.
+
+    The table is partitioned by day of arrival, and only the days that the
+    rows span are searched.
+    """
+    stored = read_if_written(rows.sparkSession, path)
+    if stored is not None:
+        span = rows.agg(F.min("received_at").cast("date").alias("first"), F.max("received_at").cast("date").alias("last")).first()
+        day = F.col("received_day")
+        known = stored.where(day.isNull() | day.between(span["first"], span["last"])).alias("known")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("host", "received_at", "line_id")]
+        rows = rows.alias("new").join(known, same, "left_anti")
+    by_day = rows.withColumn("received_day", F.to_date("received_at")).hint("rebalance", "received_day")
+    by_day.write.mode("append").partitionBy("received_day").parquet(path)
+
+
+def load_requests(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load log lines into the tables ``requests`` and ``quarantine`` under ``out_dir``.
+
+    Each delivery (host, arrival and line) is loaded once, however often it
+    comes in this load or later ones; so a load that broke off can simply be
+    run again. Returns all requests loaded so far.
+    """
+    spark = lines.sparkSession
+    deliveries = materialize(lines.select("host", "received_at", "value").distinct(), work_dir(spark, "deliveries"))
+    requests = os.path.join(out_dir, "requests")
+    add_deliveries(ops.parse_requests(deliveries), requests)
+    add_deliveries(ops.quarantine_requests(deliveries), os.path.join(out_dir, "quarantine"))
+    return spark.read.schema(REQUESTS_SCHEMA).parquet(requests).drop("received_day")
+
+
+def access_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every delivered request once, with times in UTC; other lines are set aside."""
+    return load_requests(_lines(spark, tables_dir), out_dir or work_dir(spark, "access_log_load"))
+
+
+def visit_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The runs of URLs that at least two visits, and one in 1000, have in common."""
+    steps = paths.visit_steps(graph.visits(_strict(spark, tables_dir)))
+    return paths.frequent_paths(materialize(steps, work_dir(spark, "visit_patterns")))
+
+
 def late_line_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server: how late its lines arrive, to set how long streams must wait."""
     return ops.arrival_delays(_strict(spark, tables_dir))

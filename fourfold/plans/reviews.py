@@ -42,6 +42,31 @@ FROM s
 """
 _S = f"({SCORED_REVIEWS_SQL})"
 
+RECENT_RATINGS_SQL = """
+WITH v AS (
+  SELECT product_id, rating, feed_no FROM review_feed
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY feed_no DESC) = 1),
+r AS (
+  SELECT product_id, rating, row_number() OVER (PARTITION BY product_id ORDER BY feed_no DESC) <= 20 AS recent
+  FROM v WHERE rating IS NOT NULL)
+SELECT product_id, count(*) FILTER (NOT recent) AS earlier_reviews,
+       avg(rating) FILTER (NOT recent) AS earlier_mean, avg(rating) FILTER (recent) AS recent_mean
+FROM r GROUP BY product_id HAVING earlier_reviews > 0
+"""
+
+RATING_WORDS_SQL = r"""
+WITH r AS (
+  SELECT rating >= 4 AS good, list_distinct(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+')) AS words
+  FROM reviews WHERE rating >= 4 OR rating <= 2),
+n AS (SELECT count(*) FILTER (good) AS f, count(*) FILTER (NOT good) AS u FROM r),
+w AS (
+  SELECT word, count(*) FILTER (good) AS favourable, count(*) FILTER (NOT good) AS unfavourable
+  FROM (SELECT good, unnest(words) AS word FROM r) GROUP BY word)
+SELECT word, favourable, unfavourable,
+       round(ln((favourable + 0.5) / (f + 1)) - ln((unfavourable + 0.5) / (u + 1)), 6) AS weight
+FROM w, n
+"""
+
 REVIEW_SENTIMENT_JOB_SQL = f"SELECT product_id, rating, text, score, sentiment FROM {_S}"
 
 SENTIMENT_DISTRIBUTION_SQL = f"""
@@ -265,3 +290,13 @@ def top_words_by_sentiment_first_seen(spark: SparkSession, tables_dir: str, out_
     top = materialize(ops.top_words_by_sentiment(scored, 5, "feed_no"), os.path.join(out, "rows"))
     write_lines(top_words_text(top), os.path.join(out, "report"))
     return top
+
+
+def recent_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean of each product's 20 latest ratings against the mean of all before them."""
+    return ops.recent_ratings(read_table(spark, tables_dir, "review_feed"))
+
+
+def rating_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each word marks well-rated or badly rated reviews."""
+    return ops.rating_words(_reviews(spark, tables_dir))

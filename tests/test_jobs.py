@@ -52,3 +52,41 @@ def test_alpha_sql_form_equals_dataframe_form(spark, sf0001):
     a = sorted(map(tuple, text.alpha_word_count_sql(lines).collect()))
     b = sorted(map(tuple, text_ops.word_count(lines, "alpha", ordered=False).collect()))
     assert a == b
+
+
+def test_loading_log_lines_again_adds_nothing(spark, odd, tmp_path):
+    from fourfold.sources.tables import read_table
+
+    lines = read_table(spark, odd, "access_lines")
+    target = str(tmp_path / "log")
+
+    def stored():
+        return [spark.read.parquet(os.path.join(target, name)).count() for name in ("requests", "quarantine")]
+
+    logs.load_requests(lines.where("host < 'web-05'"), target)
+    assert 0 < sum(stored()) < lines.distinct().count()
+    loaded = logs.load_requests(lines, target).count()
+    first = stored()
+    assert first[0] == loaded and sum(first) == lines.distinct().count()
+    logs.load_requests(lines, target)
+    assert stored() == first
+
+
+def test_loaded_requests_keep_users_and_missing_sizes(spark, tmp_path):
+    line = '10.0.0.1 - {user} [31/Dec/2025:23:30:00 {zone}] "GET /a?x=1?y HTTP/1.1" 200 {size}'
+    rows = [("h", None, line.format(user="ana", zone="-0130", size="-")),
+            ("h", None, line.format(user="-", zone="+0530", size="99999999999999999999")),
+            ("h", None, line.format(user="-", zone="0530", size="7") + ' "-" "agent"'), ("h", None, "")]
+    lines = spark.createDataFrame(rows, "host string, received_at timestamp_ntz, value string")
+    got = logs.load_requests(lines, str(tmp_path / "log")).select(
+        "user_name", "path", "query", "size", "requested_at"
+    ).collect()
+    assert {(r[0], r[3], str(r[4])) for r in got} == {
+        ("ana", None, "2026-01-01 01:00:00"), (None, None, "2025-12-31 18:00:00"), (None, 7, "None")
+    }
+    assert {(r[1], r[2]) for r in got} == {("/a", "x=1?y")}
+
+
+def test_a_load_without_requests_is_empty(spark, tmp_path):
+    lines = spark.createDataFrame([], "host string, received_at timestamp_ntz, value string")
+    assert logs.load_requests(lines, str(tmp_path / "log")).count() == 0
