@@ -300,3 +300,8 @@ def recent_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each word marks well-rated or badly rated reviews."""
     return ops.rating_words(_reviews(spark, tables_dir))
+
+
+def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most likely words of each of five topics that reviews are about."""
+    return learn.review_topics(_reviews(spark, tables_dir))

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fourfold.operators import keyed, learn
+from fourfold.operators import keyed, learn, recommend
 from fourfold.operators import sales as ops
 from fourfold.operators import transactions as tx
 from fourfold.sources.sinks import materialize, work_dir, write_csv, write_parquet, write_partitioned
@@ -375,3 +375,8 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: fitted daily revenue and a 28-day forecast."""
     return learn.daily_revenue_forecast(_sales(spark, tables_dir), horizon=28)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every customer, the 10 products to offer next, best first."""
+    return recommend.recommend(recommend.purchases(read_table(spark, tables_dir, "shop_sales")))
