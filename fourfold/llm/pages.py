@@ -45,8 +45,10 @@ SCOPE = frozenset("table td th caption button ul ol dl".split())
 #: Open elements that a start tag ends.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "body": ("head",)}
 TABLE_PARTS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "thead": ("thead", "tbody", "tfoot"), "tbody": ("thead", "tbody", "tfoot"), "tfoot": ("thead", "tbody", "tfoot")}
-#: Characters of padding in one table; beyond, its widest columns are not lined up.
-PADDING = 1 << 20
+#: A longer line in a cell is running text: it doesn't widen its column, and the next cell follows it.
+LONG_LINE = 1000
+#: Characters of text that a task hands over at a time, and one page more.
+HANDED_OVER = 1 << 24
 
 
 def read_attributes(rest: str) -> dict[str, str]:
@@ -293,22 +295,20 @@ class Page:
 def table_lines(rows: list[list[list[str]]]) -> Iterator[str]:
     """Rows of cells as lines whose columns begin at the same place.
 
-    The last column needs no padding. In a table that would take more than
-    ``PADDING``, the widest columns are not padded.
+    Columns are as wide as their widest line of up to ``LONG_LINE`` characters,
+    however many rows there are. The last cell with text on a line needs no padding.
     """
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
         for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell), 0)
-    if widths:
-        widths[-1] = 0
-    height = sum(max(map(len, row), default=0) for row in rows)
-    while sum(widths) * height > PADDING:
-        widths[widths.index(max(widths))] = 0
+            widths[k] = max(widths[k], 0, *(len(line) for line in cell if len(line) <= LONG_LINE))
     for row in rows:
         for at in range(max(map(len, row), default=0)):
-            yield "  ".join((cell[at] if at < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip()
+            line = [cell[at] if at < len(cell) else "" for cell in row]
+            while line and not line[-1].rstrip():
+                line.pop()
+            yield "  ".join([*(text.ljust(w) for text, w in zip(line[:-1], widths)), *line[-1:]]).rstrip()
 
 
 def render(html: str) -> str:
@@ -347,8 +347,12 @@ def page_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([render(h or "") for h in part.column(1).to_pylist()], pa.string())], names=[id_col, "text"])
+            texts, held, first = [], 0, 0
+            for at, html in enumerate(batch.column(1), 1):
+                texts.append(render(html.as_py() or ""))
+                held += len(texts[-1])
+                if held > HANDED_OVER or len(texts) == 500 or at == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(texts, pa.string())], names=[id_col, "text"])
+                    texts, held, first = [], 0, at
 
     return rows.mapInArrow(run, f"`{id_col}` {pages.schema[id_col].dataType.simpleString()}, text string")

@@ -158,3 +158,10 @@ def test_wide_tables_stay_small():
     page = f"<table><tr><td>{'w' * 50_000}<td>a" + "<tr><td>b<td>c<td>d" * 5000 + "</table>"
     text = pages.render(page)
     assert len(text) < 200_000 and text.count("b  c  d") == 5000
+
+
+def test_columns_line_up_however_long_the_table():
+    row = "<tr><td>b<td>c"
+    short, long = (pages.render(f"<table><tr><td>{'w' * 900}<td>a{row * rows}</table>").split("\n") for rows in (1, 1500))
+    assert short == ["w" * 900 + "  a", "b" + " " * 901 + "c"]
+    assert long == short + short[1:] * 1499
