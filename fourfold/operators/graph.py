@@ -51,7 +51,7 @@ def transition_edges(visited: DataFrame, bucket_seconds: int = 10) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 300, check_every: int = 10) -> DataFrame:
+             max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """``(url, rank)``: the PageRank fixed point, ranks summing to 1.
 
     ``edges`` is ``(src, dst, weight)`` and ``nodes`` is ``(url)``. A node
@@ -65,6 +65,10 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     nodes, and nodes without in-edges (``x = 1``) take no rows. Steps are
     chained and saved every ``check_every``, until what is left to change is
     below ``tol`` of the total; not getting there in ``max_iter`` steps is an error.
+
+    Plain steps mostly repeat one slow change, the growth of all ranks together.
+    So the next steps start from the mix of the last two results whose changes
+    cancel out best (Anderson's method), if that leaves less to change.
     """
     spark = edges.sparkSession
 
@@ -87,20 +91,31 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
             (1.0 + damping * inflow).alias("x")
         )
 
-    x = spark.createDataFrame([], "id bigint, x double")
+    # x is what the last steps led to, moved their change; x_old and moved_old are of the steps before
+    state = spark.createDataFrame([], "id bigint, x double, moved double, x_old double, moved_old double")
+    start = F.col("x")
     shrink = damping**check_every
     for _ in range(0, max_iter, check_every):
-        before = x
+        before = state.select("id", start.alias("start"), F.col("x").alias("x_old"), F.col("moved").alias("moved_old"))
+        x = before.select("id", F.col("start").alias("x"))
         for _ in range(check_every):
             x = step(x)
-        x = saved(x)
-        moved = x.join(before.withColumnRenamed("x", "old"), "id", "left").agg(
-            F.coalesce(F.sum(F.abs(F.col("x") - F.coalesce("old", F.lit(1.0)))), F.lit(0.0)).alias("change"),
+        state = saved(x.join(before, "id", "left").select(
+            "id", "x", (F.col("x") - F.coalesce("start", F.lit(1.0))).alias("moved"),
+            F.coalesce("x_old", "x").alias("x_old"), F.coalesce("moved_old", F.lit(0.0)).alias("moved_old"),
+        ))
+        turn = F.col("moved") - F.col("moved_old")
+        sums = state.agg(
+            F.coalesce(F.sum(F.abs("moved")), F.lit(0.0)).alias("change"),
             F.coalesce(F.sum(F.col("x") - 1.0), F.lit(0.0)).alias("above_one"),
+            F.sum(F.col("moved") * turn).alias("along"), F.sum(turn * turn).alias("length"),
         ).first()
-        total = n + moved["above_one"]
-        if moved["change"] * shrink / (1 - shrink) <= tol * total:
+        total = n + sums["above_one"]
+        if sums["change"] * shrink / (1 - shrink) <= tol * total:
             break
+        back = sums["along"] / sums["length"] if sums["length"] else 0.0
+        left = state.agg(F.sum(F.abs(F.col("moved") - back * turn))).first()[0]
+        start = F.col("x") - back * (F.col("x") - F.col("x_old")) if left < sums["change"] else F.col("x")
     else:
         raise RuntimeError(f"ranks did not settle within {max_iter} steps")
-    return ids.join(x, "id", "left").select("url", (F.coalesce("x", F.lit(1.0)) / F.lit(float(total))).alias("rank"))
+    return ids.join(state, "id", "left").select("url", (F.coalesce("x", F.lit(1.0)) / F.lit(float(total))).alias("rank"))

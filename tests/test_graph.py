@@ -43,3 +43,14 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for u in nodes:
         assert abs(got[u] - r[idx[u]]) < 1e-8
+
+
+def test_ranks_settle_in_few_steps(spark):
+    rng = np.random.default_rng(3)
+    edges = [(f"/{a}", f"/{b}", 1) for a in range(60) for b in rng.choice(60, 8, replace=False).tolist() if a != b]
+    nodes = spark.createDataFrame([(f"/{a}",) for a in range(60)], "url string")
+    ranks = graph.pagerank(spark.createDataFrame(edges, "src string, dst string, weight bigint"), nodes, max_iter=60).collect()
+    rank = {r["url"]: r["rank"] for r in ranks}
+    out = {a: [d for s, d, _ in edges if s == a] for a in rank}
+    for url in rank:
+        assert abs(rank[url] - 0.15 / 60 - 0.85 * sum(rank[a] / len(out[a]) for a in rank if url in out[a])) < 1e-9
