@@ -10,6 +10,7 @@ enough cells are visited to hold nearly all of these neighbours.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,14 @@ CELL_VECTORS = 1000
 SAMPLED_PER_CELL = 64
 #: Numbers in the sample, which the driver holds; they limit how many cells there are.
 SAMPLED_NUMBERS = 1 << 23
-#: Stored vectors and searching vectors that one task compares.
-PART_STORED = 4096
-PART_SEARCHING = 32_768
+#: Most stored vectors and searching vectors that one task compares, and most numbers in either.
+PART_STORED = 1 << 17
+PART_SEARCHING = 1 << 17
+PART_NUMBERS = 1 << 23
+#: Smaller collections are cut into as many parts on either side.
+PARTS = 8
+#: Stored vectors that are compared at a time.
+COMPARED = 4096
 #: Components of unit vectors are told apart in steps of 1 / GRID when looking for copies.
 GRID = 1 << 21
 ROUNDS = 8
@@ -80,18 +86,13 @@ def nearest_cells(units: np.ndarray, found: np.ndarray, visits: int) -> np.ndarr
     return out
 
 
-def best_in(queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, stored_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of (query, stored vector, similarity): each query's ``k`` best without itself."""
-    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for a in range(0, len(queries), 512):
-        alike = queries[a : a + 512] @ stored.T
-        alike[query_ids[a : a + 512, None] == stored_ids[None]] = -np.inf
-        many = min(k, len(stored))
-        best = np.argpartition(-alike, many - 1, axis=1)[:, :many]
-        value = np.take_along_axis(alike, best, axis=1)
-        row, place = np.nonzero(value > -np.inf)
-        parts.append((a + row, best[row, place], value[row, place]))
-    return tuple(np.concatenate(c) for c in zip(*parts))
+def best_in(queries: np.ndarray, query_ids: np.ndarray, stored: np.ndarray, stored_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query the places and similarities of the up to ``k`` best stored vectors; itself counts as -inf."""
+    alike = queries @ stored.T
+    alike[query_ids[:, None] == stored_ids[None]] = -np.inf
+    many = min(k, len(stored))
+    best = np.argpartition(-alike, many - 1, axis=1)[:, :many]
+    return best, np.take_along_axis(alike, best, axis=1)
 
 
 def neighbours_of(tested: np.ndarray, ids: np.ndarray, size: int, k: int) -> Callable:
@@ -101,8 +102,10 @@ def neighbours_of(tested: np.ndarray, ids: np.ndarray, size: int, k: int) -> Cal
         for batch in batches:
             units = batch.column("unit").to_pylist()
             if units:
-                query, place, alike = best_in(tested, ids, matrix(units, size), batch.column("row").to_numpy(), k)
-                yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(alike), pa.array([units[p] for p in place.tolist()], pa.binary())], names=["query", "similarity", "unit"])
+                best, alike = best_in(tested, ids, matrix(units, size), batch.column("row").to_numpy(), k)
+                query, rank = np.nonzero(alike > -np.inf)
+                found = pa.array([units[p] for p in best[query, rank].tolist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(alike[query, rank]), found], names=["query", "similarity", "unit"])
 
     return run
 
@@ -121,31 +124,91 @@ def visits_needed(rows: DataFrame, sample: list, found: np.ndarray, size: int, k
     return int(np.quantile(np.nonzero(order == home)[1], recall, method="higher")) + 1
 
 
-def visit_cells(found: np.ndarray, size: int, visits: int) -> Callable:
-    """Store each vector in its own cell, and let it search the nearest ones."""
+class Layout(NamedTuple):
+    """Where the vectors of each cell are stored: in ``parts`` parts from ``first`` on.
+
+    Small cells share a part with similar ones; large cells have several.
+    """
+
+    first: np.ndarray
+    parts: np.ndarray
+
+
+def lay_out(found: np.ndarray, members: np.ndarray, most: int) -> Layout:
+    """Fill parts of up to ``most`` vectors with whole cells, similar ones side by side."""
+    first, parts = np.zeros(len(found), np.int64), np.maximum(1, -(-members // most))
+    part, held = 0, 0
+    for cell in np.argsort(found @ np.linalg.svd(found, full_matrices=False)[2][0], kind="stable").tolist():
+        if held and held + members[cell] > most:
+            part, held = part + 1, 0
+        first[cell] = part
+        held += members[cell]
+        if parts[cell] > 1:
+            part, held = part + int(parts[cell]), 0
+    return Layout(first, parts)
+
+
+def home_cells(found: np.ndarray, size: int) -> Callable:
+    """The number of vectors in each cell, for each batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cell, members = np.unique(nearest_cells(matrix(batch.column("unit").to_pylist(), size), found, 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(members)], names=["cell", "members"])
+
+    return run
+
+
+def visit_parts(found: np.ndarray, size: int, visits: int, layout: Layout) -> Callable:
+    """Store each vector in a part of its own cell, and name the parts of the cells nearest to it.
+
+    ``reach`` is the similarity to the centre of the last cell to visit.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cells = nearest_cells(matrix(batch.column("unit").to_pylist(), size), found, visits)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1, dtype=np.int32) * visits), pa.array(cells.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("unit"), lists], names=["row", "unit", "cells"])
+                units = matrix(batch.column("unit").to_pylist(), size)
+                cells = nearest_cells(units, found, visits)
+                home = cells[:, 0]
+                own = layout.first[home] + batch.column("row").to_numpy() % layout.parts[home]
+                reach = np.einsum("ij,ij->i", units, found[cells[:, -1]])
+                several = np.flatnonzero(layout.parts > 1)
+                visited = []
+                for row in cells:
+                    more = [np.arange(layout.first[c], layout.first[c] + layout.parts[c]) for c in np.intersect1d(row, several)]
+                    visited.append(np.unique(np.concatenate([layout.first[row], *more])))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row"), batch.column("unit"), pa.array(home), pa.array(reach), pa.array(own), pa.array(visited, pa.list_(pa.int64()))],
+                    names=["row", "unit", "cell", "reach", "own", "visited"],
+                )
 
     return run
 
 
-def compare(size: int, k: int) -> Callable:
-    """In one part of a cell, the best stored vectors for each searching one."""
+def compare(found: np.ndarray, size: int, k: int) -> Callable:
+    """In one part, the best stored vectors for each searching one among the cells it reaches."""
 
     def run(table: pa.Table) -> pa.Table:
-        stored = table.filter(table.column("stored"))
-        queries = table.filter(pc.invert(table.column("stored")))
-        found = [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())]
-        if stored.num_rows and queries.num_rows:
-            ids, others = queries.column("row").to_numpy(), stored.column("row").to_numpy()
-            query, place, alike = best_in(matrix(queries.column("unit").to_pylist(), size), ids, matrix(stored.column("unit").to_pylist(), size), others, k)
-            found = [pa.array(ids[query]), pa.array(others[place]), pa.array(alike)]
-        return pa.Table.from_arrays(found, names=["row", "other", "similarity"])
+        stored = table.filter(pc.is_valid(table.column("cell")))
+        queries = table.filter(pc.is_null(table.column("cell")))
+        ids, others, cell = queries.column("row").to_numpy(), stored.column("row").to_numpy(), stored.column("cell").to_numpy()
+        units, targets, reach = matrix(queries.column("unit").to_pylist(), size), matrix(stored.column("unit").to_pylist(), size), queries.column("reach").to_numpy()
+        # the k best so far of each searching vector, in any order
+        best, alike = np.zeros((len(ids), k), np.int64), np.full((len(ids), k), -np.inf)
+        for c in np.unique(cell).tolist():
+            here = np.flatnonzero(cell == c)
+            for held in (here[a : a + COMPARED] for a in range(0, len(here), COMPARED)):
+                near = np.flatnonzero(units @ found[c] >= reach - 1e-9)
+                for some in (near[a : a + 512] for a in range(0, len(near), 512)):
+                    place, value = best_in(units[some], ids[some], targets[held], others[held], k)
+                    value = np.concatenate([alike[some], value], axis=1)
+                    top = np.argpartition(-value, k - 1, axis=1)[:, :k]
+                    best[some] = np.take_along_axis(np.concatenate([best[some], others[held][place]], axis=1), top, axis=1)
+                    alike[some] = np.take_along_axis(value, top, axis=1)
+        query, rank = np.nonzero(alike > -np.inf)
+        return pa.table({"row": ids[query], "other": best[query, rank], "similarity": alike[query, rank]})
 
     return run
 
@@ -159,22 +222,24 @@ def search_cells(rows: DataFrame, size: int, k: int, recall: float) -> DataFrame
     sample = rows.where(drawn).limit(2 * SAMPLED_PER_CELL * cells).collect() if cells > 1 else []
     found = centres(matrix([r["unit"] for r in sample], size), cells, k + 1) if sample else np.ones((1, size))
     visits = visits_needed(rows, sample, found, size, k, recall) if len(found) > 1 else 1
+    # A vector is sent once to each part that holds cells it visits, however many these are.
     spark = rows.sparkSession
-    placed = materialize(rows.mapInArrow(visit_cells(found, size, visits), "row long, unit binary, cells array<long>"), work_dir(spark, "cells"))
-    # Large cells are cut into parts, each of whose pairs of parts is a task of its own.
-    seen = placed.select(F.posexplode("cells").alias("place", "cell")).groupBy("cell").agg(
-        F.ceil(F.sum(F.when(F.col("place") == 0, 1).otherwise(0)) / PART_STORED).alias("stores"), F.ceil(F.count("*") / PART_SEARCHING).alias("searches")
-    )
-    parts = materialize(seen.where("stores > 0"), work_dir(spark, "cells"))
-    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
-    part = lambda n: F.pmod(F.xxhash64("row"), n)
-    stored = placed.withColumn("cell", F.col("cells")[0]).join(parts, "cell").select(
-        "cell", part(F.col("stores")).alias("a"), spread(F.col("searches")).alias("b"), "row", "unit", F.lit(True).alias("stored")
+    most = lambda limit: max(1, min(limit, PART_NUMBERS // size, -(-count // PARTS)))
+    members = np.zeros(len(found), np.int64)
+    for r in rows.mapInArrow(home_cells(found, size), "cell long, members long").groupBy("cell").agg(F.sum("members").alias("members")).collect():
+        members[r["cell"]] = r["members"]
+    layout = lay_out(found, members, most(PART_STORED))
+    schema = "row long, unit binary, cell long, reach double, own long, visited array<long>"
+    placed = materialize(rows.mapInArrow(visit_parts(found, size, visits, layout), schema), work_dir(spark, "cells"))
+    seen = placed.select(F.explode("visited").alias("part")).groupBy("part").agg(F.ceil(F.count("*") / most(PART_SEARCHING)).alias("searches"))
+    seen = materialize(seen, work_dir(spark, "cells"))
+    stored = placed.withColumnRenamed("own", "part").join(seen, "part").select(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("searches") - 1)).alias("share"), "row", "unit", "cell", F.lit(None).cast("double").alias("reach")
     )
-    searching = placed.select("row", "unit", F.explode("cells").alias("cell")).join(parts, "cell").select(
-        "cell", spread(F.col("stores")).alias("a"), part(F.col("searches")).alias("b"), "row", "unit", F.lit(False).alias("stored")
+    searching = placed.select("row", "unit", "reach", F.explode("visited").alias("part")).join(seen, "part").select(
+        "part", F.pmod(F.xxhash64("row"), "searches").alias("share"), "row", "unit", F.lit(None).cast("long").alias("cell"), "reach"
     )
-    return stored.unionByName(searching).groupBy("cell", "a", "b").applyInArrow(compare(size, k), "row long, other long, similarity double")
+    return stored.unionByName(searching).groupBy("part", "share").applyInArrow(compare(found, size, k), "row long, other long, similarity double")
 
 
 def nearest_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", k: int = NEAREST, recall: float = RECALL) -> DataFrame:

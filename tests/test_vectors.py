@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+import pyarrow as pa
 
 from fourfold.operators import vectors as ops
 from fourfold.plans import vectors as plans
@@ -55,3 +56,17 @@ def test_job_on_stored_vectors(spark, odd):
     usable = {r.vec_id: np.array(r.embedding, float) for r in rows if r.embedding and None not in r.embedding}
     usable = {k: v for k, v in usable.items() if np.isfinite(v).all() and v.any()}
     assert check(plans.nearest_vectors(spark, odd).collect(), usable, 10) >= 0.9
+
+
+def test_a_vector_goes_to_few_parts_however_many_cells_it_visits():
+    units = np.random.default_rng(2).normal(size=(8000, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found = ops.centres(units, 200, 1)
+    home = ops.nearest_cells(units, found, 1)[:, 0]
+    layout = ops.lay_out(found, np.bincount(home, minlength=len(found)), 1000)
+    batch = pa.RecordBatch.from_pydict({"row": np.arange(8000), "unit": [u.tobytes() for u in units]})
+    (placed,) = ops.visit_parts(found, 16, 150, layout)(iter([batch]))
+    assert max(map(len, placed["visited"].to_pylist())) <= 10
+    assert np.bincount(placed["own"].to_numpy()).max() <= 1000
+    cells = ops.nearest_cells(units, found, 150)
+    assert all(set(layout.first[c].tolist()) == set(v) for c, v in zip(cells, placed["visited"].to_pylist()))
