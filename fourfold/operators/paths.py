visit_patterns: send each request to its client once

Symptom: visit_patterns shuffled ten times as much as it read.
Evidence: The visits were parsed and merged twice. They were cut into ten-second buckets, most with a single request, so the one-row summaries were as large as the visits and were shuffled four times. Visits were then matched with themselves to find pairs of URLs.
Fix: Visits are stored once. Only clients with 100,000 requests or more are cut into buckets; the list of these clients has at most 10,000 rows and is broadcast. Each step carries the URL before it, so pairs need no join, and URLs are first ruled out by their number of requests.
Effect: at 1 GB of input CPU 1298 -> 750 s, shuffle 4.55 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.02 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 5645 -> 2727 s, shuffle 26.68 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 6.83 GB, longest task 53 -> 34 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1268 -> 748 s, shuffle 4.55 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.02 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -10,47 +10,68 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourfold.operators.logs import SESSION_GAP_MINUTES
 from fourfold.sources.sinks import materialize, work_dir
 
 
-def visit_steps(visited: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, bucket_seconds: int = 10) -> DataFrame:
-    """``(ip, visit, pos, url)``: the URLs of each visit in order, without those
-    that only repeat the one before.
+def visit_steps(visited: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, bucket_seconds: int = 10,
+                busy_from: int = 100_000) -> DataFrame:
+    """``(ip, visit, pos, before, url)``: the URLs of each visit in order, without
+    those that only repeat the one before. ``before`` is null where a visit starts.
 
     ``visited`` is ``(ip, us, url)`` without repeats, as ``graph.visits`` gives
-    it. ``pos`` counts through all visits of a client. Requests are ordered
-    within (client, few seconds) buckets, which are then put in line through
-    one summary row each; so a busy client is spread over many tasks.
+    it, and is read several times. ``pos`` counts through all visits of a client.
+
+    Most clients' requests are ordered in one piece. Those of a client with
+    ``busy_from`` requests or more are cut into buckets of a few seconds, which
+    are then put in line through one summary row each; so a busy client is
+    spread over many tasks.
     """
-    spark = visited.sparkSession
     in_bucket = Window.partitionBy("ip", "bucket").orderBy("us", "url")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = Window.partitionBy("ip").orderBy("bucket")
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
     here = F.struct("us", "url")
-    bucketed = visited.withColumn("bucket", F.floor(F.col("us") / (bucket_seconds * 1_000_000)))
-    ends = bucketed.groupBy("ip", "bucket").agg(F.max(here).alias("last"))
-    carried = ends.select("ip", "bucket", F.lag("last").over(buckets).alias("carried"))
-    before = F.coalesce(F.lag(here).over(in_bucket), F.col("carried"))
-    starts = F.col("before").isNull() | (F.col("us") - F.col("before.us") > gap_minutes * 60 * 1_000_000)
-    linked = bucketed.join(carried, ["ip", "bucket"]).withColumn("before", before).withColumn("starts", starts)
-    steps = materialize(
-        linked.where(F.col("starts") | (F.col("url") != F.col("before.url"))).select("ip", "bucket", "us", "url", "starts"),
-        work_dir(spark, "visit_steps"),
+    # taken apart, so that no second copy of a request goes along to be ordered
+    before = F.struct(F.lag("us").over(in_bucket).alias("us"), F.lag("url").over(in_bucket).alias("url"))
+
+    def starts(request: Column, last: Column) -> Column:
+        return last.isNull() | (request["us"] - last["us"] > gap_minutes * 60 * 1_000_000)
+
+    def moves(request: Column, last: Column) -> Column:
+        return starts(request, last) | (request["url"] != last["url"])
+
+    # a short list at any size: clients beyond it have less than one in 10,000 requests each
+    busy = visited.groupBy("ip").count().where(F.col("count") >= busy_from).orderBy(F.desc("count"), "ip").limit(10_000)
+    bucket = F.when(F.col("count").isNotNull(), F.floor(F.col("us") / (bucket_seconds * 1_000_000)))
+    first, last, carried = F.col("first"), F.col("last"), F.col("carried")
+    # steps and visits leave out a bucket's first request: what it is depends on the bucket before
+    ordered = (
+        visited.join(F.broadcast(busy), "ip", "left")
+        .select("ip", F.coalesce(bucket, F.lit(0)).alias("bucket"), "us", "url")
+        .withColumn("last", F.when(before["us"].isNotNull(), before))
+        .withColumn("steps", F.count_if(last.isNotNull() & moves(here, last)).over(so_far))
+        .withColumn("visits", F.count_if(last.isNotNull() & starts(here, last)).over(so_far))
     )
+    summaries = ordered.groupBy("ip", "bucket").agg(
+        F.min(here).alias("first"), F.max(here).alias("end"), F.max("steps").alias("steps"), F.max("visits").alias("visits")
+    ).withColumn("carried", F.lag("end").over(buckets))
 
-    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
-    sizes = steps.groupBy("ip", "bucket").agg(F.count(F.lit(1)).alias("steps"), F.count_if("starts").alias("visits"))
-    offsets = sizes.select(
-        "ip", "bucket", F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("steps_before"),
-        F.coalesce(F.sum("visits").over(earlier), F.lit(0)).alias("visits_before"),
+    def up_to_first(inside: str, at_first: Column) -> Column:
+        one = F.when(at_first, 1).otherwise(0)
+        return F.coalesce(F.sum(F.col(inside) + one).over(earlier), F.lit(0)) + one
+
+    offsets = summaries.select(
+        "ip", "bucket", "carried", up_to_first("steps", moves(first, carried)).alias("steps_before"),
+        up_to_first("visits", starts(first, carried)).alias("visits_before"),
     )
-    return steps.join(offsets, ["ip", "bucket"]).select(
-        "ip", (F.col("visits_before") + F.count_if("starts").over(so_far)).alias("visit"),
-        (F.col("steps_before") + F.row_number().over(in_bucket)).alias("pos"), "url",
+    linked = ordered.join(offsets, ["ip", "bucket"]).withColumn("last", F.coalesce(last, carried))
+    return linked.where(moves(here, last)).select(
+        "ip", (F.col("visits_before") + F.col("visits")).alias("visit"), (F.col("steps_before") + F.col("steps")).alias("pos"),
+        F.when(~starts(here, last), last["url"]).alias("before"), "url",
     )
 
 
@@ -63,35 +84,46 @@ def frequent_paths(steps: DataFrame, at_least: int = 2, one_in: int = 1000) -> D
     """
     spark = steps.sparkSession
     folder = work_dir(spark, "frequent_paths")
-    with_paths = steps.groupBy("ip", "visit").count().where("count > 1").count()
+    moves = steps.where("before IS NOT NULL")
+    with_paths = moves.select("ip", "visit").distinct().count()
     least = max(at_least, -(-with_paths // one_in))
 
     def store(paths: DataFrame, length: int) -> DataFrame:
         numbered = paths.withColumn("length", F.lit(length)).withColumn("id", F.monotonically_increasing_id())
         return materialize(numbered, os.path.join(folder, f"length={length}", "paths"))
 
-    def frequent(found: DataFrame, *path: str) -> DataFrame:
-        once = found.groupBy(*path, "ip", "visit").agg(F.lit(1).alias("one"))
-        return once.groupBy(*path).agg(F.count("one").alias("visits")).where(F.col("visits") >= least)
+    def store_runs(runs: DataFrame, length: int) -> DataFrame:
+        return materialize(runs, os.path.join(folder, f"length={length}", "runs"))
 
-    paths = store(frequent(steps, "url").select("url", F.col("url").alias("path"), "visits"), 1)
-    found = steps.join(paths.select("url", "id"), "url").select("ip", "visit", "pos", "id")
-    result = paths.where("false")
-    length = 1
-    while not paths.isEmpty():
-        length += 1
-        following = found.select("ip", "visit", (F.col("pos") - 1).alias("pos"), F.col("id").alias("next"))
-        runs = materialize(
-            found.join(following, ["ip", "visit", "pos"]), os.path.join(folder, f"length={length}", "runs")
-        )
+    # a URL requested less often than this can't be in enough visits; the pairs are counted by visit
+    urls = steps.groupBy("url").agg(F.count(F.lit(1)).alias("requests")).where(F.col("requests") >= least)
+    paths = store(urls.select("url", F.col("url").alias("path")), 1)
+    runs = store_runs(
+        moves.join(paths.select("url", F.col("id").alias("next")), "url")
+        .join(paths.select(F.col("url").alias("before"), "id"), "before").select(
+            "ip", "visit", (F.col("pos") - 1).alias("pos"), "id", "next"
+        ),
+        2,
+    )
+    result = None
+    length = 2
+    while True:
+        once = runs.groupBy("id", "next", "ip", "visit").agg(F.lit(1).alias("one"))
+        frequent = once.groupBy("id", "next").agg(F.count("one").alias("visits")).where(F.col("visits") >= least)
         first = paths.select("id", "path")
         last = paths.select(F.col("id").alias("next"), "url")
-        longer = frequent(runs, "id", "next").join(first, "id").join(last, "next")
         paths = store(
-            longer.select(F.col("id").alias("first"), "next", "url", F.concat_ws(" ", "path", "url").alias("path"), "visits"),
+            frequent.join(first, "id").join(last, "next").select(
+                F.col("id").alias("first"), "next", "url", F.concat_ws(" ", "path", "url").alias("path"), "visits"
+            ),
             length,
         )
+        longest = paths.select("path", "length", "visits")
+        result = longest if result is None else result.unionByName(longest)
+        if paths.isEmpty():
+            return result
         ids = paths.select(F.col("first").alias("id"), "next", F.col("id").alias("longer"))
         found = runs.join(ids, ["id", "next"]).select("ip", "visit", "pos", F.col("longer").alias("id"))
-        result = result.select("path", "length", "visits").unionByName(paths.select("path", "length", "visits"))
-    return result.select("path", "length", "visits")
+        following = found.select("ip", "visit", (F.col("pos") - 1).alias("pos"), F.col("id").alias("next"))
+        length += 1
+        runs = store_runs(found.join(following, ["ip", "visit", "pos"]), length)

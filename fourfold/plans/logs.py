@@ -603,8 +603,8 @@ def access_log_load(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def visit_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The runs of URLs that at least two visits, and one in 1000, have in common."""
-    steps = paths.visit_steps(graph.visits(_strict(spark, tables_dir)))
-    return paths.frequent_paths(materialize(steps, work_dir(spark, "visit_patterns")))
+    visits = materialize(graph.visits(_strict(spark, tables_dir)), work_dir(spark, "visits"))
+    return paths.frequent_paths(materialize(paths.visit_steps(visits), work_dir(spark, "visit_patterns")))
 
 
 def late_line_delay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from fourfold.operators.paths import frequent_paths, visit_steps
 
 MINUTE_US = 60_000_000
@@ -25,12 +27,13 @@ def _plain(requests, gap_minutes, least):
     return sorted((" ".join(path), len(path), n) for path, n in held.items() if n >= least)
 
 
-def _paths(spark, requests, **options):
+def _paths(spark, requests, busy_from=100_000, **options):
     visited = spark.createDataFrame(requests, "ip string, us bigint, url string").distinct()
-    return sorted(map(tuple, frequent_paths(visit_steps(visited), **options).collect()))
+    return sorted(map(tuple, frequent_paths(visit_steps(visited, busy_from=busy_from), **options).collect()))
 
 
-def test_paths_of_any_length_match_a_plain_count(spark):
+@pytest.mark.parametrize("busy_from", [1, 35, 100_000])  # all clients cut into buckets, some, none
+def test_paths_of_any_length_match_a_plain_count(spark, busy_from):
     rng = random.Random(5)
     requests = []
     for client in range(12):
@@ -42,7 +45,9 @@ def test_paths_of_any_length_match_a_plain_count(spark):
     requests += requests[:50]
     expected = _plain(requests, 30, 2)
     assert max(length for _, length, _ in expected) >= 5
-    assert _paths(spark, requests) == expected
+    per_client = Counter(ip for ip, _, _ in set(requests)).values()
+    assert min(per_client) < 35 <= max(per_client)
+    assert _paths(spark, requests, busy_from) == expected
 
 
 def test_a_path_needs_its_share_of_visits(spark):
@@ -54,3 +59,28 @@ def test_a_path_needs_its_share_of_visits(spark):
 def test_no_requests_give_no_paths(spark):
     assert _paths(spark, []) == []
     assert _paths(spark, [("c", 0, "/a")]) == []
+
+
+def test_requests_without_a_client_make_no_visit(spark):
+    requests = [(ip, t, url) for ip in ("c", "d", None) for t, url in enumerate(["x", "y", "z"])]
+    assert _paths(spark, requests) == [("x y", 2, 2), ("x y z", 3, 2), ("y z", 2, 2)]
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_requests_are_shuffled_once(spark, no_small_tables, tmp_path):
+    requests = [(f"c{i}", t * MINUTE_US, f"p{t}") for i in range(5) for t in range(20)]
+    spark.createDataFrame(requests, "ip string, us bigint, url string").write.parquet(str(tmp_path / "visits"))
+    steps = visit_steps(spark.read.parquet(str(tmp_path / "visits")))
+    assert len(steps.collect()) == 100
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # the requests, read again for the summaries; the summaries to their client and back
+    assert len(shuffles) == 4
+    assert sum("ReusedExchange" in line for line in shuffles) == 1
