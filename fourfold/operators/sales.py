duplicate_transactions: shuffle hashes in place of whole rows

Symptom: duplicate_transactions shuffled four times as much as it read.
Evidence: All ten columns were shuffled to count the distinct rows of each transaction: 72 of 80 MB. The result holds only their number.
Fix: Rows are grouped by their id and two 64-bit hashes over all columns and over which of them are null. Two different rows of one id would be taken for equal only if all 128 bits agree; the columns themselves are no longer compared.
Effect: at 1 GB of input CPU 165 -> 193 s, shuffle 0.82 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 633 -> 523 s, shuffle 5.35 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 213 -> 187 s, shuffle 0.82 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -167,10 +167,15 @@ def revenue_share_by_category(sales: DataFrame) -> DataFrame:
 def duplicate_transactions(sales: DataFrame) -> DataFrame:
     """``(transaction_id, rows, distinct_rows)`` for ids on two or more rows.
 
-    Rows are first reduced to distinct whole rows (nulls equal) with their
-    multiplicity, so the id-level count needs no distinct aggregation.
+    Rows are first reduced to distinct rows (nulls equal) with their
+    multiplicity, so the id-level count needs no distinct aggregation. A row is
+    told from others of its id by 128 bits of hashes over all its columns, so
+    the columns themselves are not shuffled.
     """
-    distinct_rows = sales.groupBy(*SALE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # a hash passes over nulls, so which columns are null is hashed too
+    row = [*SALE_COLUMNS, *(F.isnull(c) for c in SALE_COLUMNS)]
+    hashes = [F.xxhash64(F.lit(seed), *row).alias(f"hash{seed}") for seed in (1, 2)]
+    distinct_rows = sales.groupBy("transaction_id", *hashes).agg(F.count(F.lit(1)).alias("n"))
     return (
         distinct_rows.groupBy("transaction_id")
         .agg(F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

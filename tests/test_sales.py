@@ -76,6 +76,25 @@ def test_duplicates_and_dedup(sales):
     assert ops.dedup_sales(sales).count() == 6
 
 
+def test_duplicates_differ_in_any_column_and_in_nulls(spark, sales):
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sales.select(*ops.SALE_COLUMNS).schema)
+    when = dt.datetime(2025, 1, 1, 0, 0, 0, 1)
+    row = ("T", "P", "N", "C", 1, 0.0, "S", "R", when, "K")
+    others = ["P2", "N2", "C2", 2, 0.5, "S2", "R2", when.replace(microsecond=2), "K2"]
+    changed = [row[:i] + (v,) + row[i + 1:] for i, v in enumerate(others, 1)]
+    nulls = [row[:i] + (None,) + row[i + 1:] for i in range(1, 10)]
+    # the same text in the next column, equal zeros, equal not-a-numbers, no id
+    moved = [("M", "x", None, *row[3:]), ("M", None, "x", *row[3:])]
+    equal = [("Z", *row[1:5], v, *row[6:]) for v in (0.0, -0.0)] + [("Q", *row[1:5], float("nan"), *row[6:])] * 2
+    rows = [row, row, *changed, *nulls, *moved, *equal, (None, *row[1:]), (None, *row[1:]), ("one", *row[1:])]
+    found = ops.duplicate_transactions(spark.createDataFrame(rows, types))
+    assert {r["transaction_id"]: (r["rows"], r["distinct_rows"]) for r in found.collect()} == {
+        "T": (20, 19), "M": (2, 2), "Z": (2, 1), "Q": (2, 1), None: (2, 1)
+    }
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffles and not any("product_name" in line or "customer_id" in line for line in shuffles)
+
+
 def test_ranks(sales):
     top = ops.top_products_per_category(sales, 3).collect()
     assert [(r["category"], r["rank"], r["product_name"]) for r in sorted(top, key=lambda r: (r["category"], r["rank"]))] == [
